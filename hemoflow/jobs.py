@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemoflow.operators import marts, results, staging
+from hemoflow.operators import analytics, marts, results, staging
 from hemoflow.sources.tables import read_tables
 
 
@@ -67,3 +67,59 @@ def mart_user_health_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def latest_biomarker_values(spark: SparkSession, path: str) -> DataFrame:
     return marts.latest_biomarker_values(read_tables(spark, path))
+
+
+def lab_biomarker_statistics(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.lab_biomarker_statistics(read_tables(spark, path))
+
+
+def monthly_biomarker_statistics(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.monthly_biomarker_statistics(read_tables(spark, path))
+
+
+def unit_variants_by_type(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.unit_variants_by_type(read_tables(spark, path))
+
+
+def abnormal_rate_by_type(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.abnormal_rate_by_type(read_tables(spark, path))
+
+
+def consecutive_abnormal_runs(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.consecutive_abnormal_runs(read_tables(spark, path))
+
+
+def test_interval_statistics(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.test_interval_statistics(read_tables(spark, path))
+
+
+def upload_delay_by_lab(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.upload_delay_by_lab(read_tables(spark, path))
+
+
+def status_backlog_by_lab(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.status_backlog_by_lab(read_tables(spark, path))
+
+
+def duplicate_results(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.duplicate_results(read_tables(spark, path))
+
+
+def catalog_usage(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.catalog_usage(read_tables(spark, path))
+
+
+def rolling_90_day_mean(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.rolling_90_day_mean(read_tables(spark, path))
+
+
+def series_linear_trend(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.series_linear_trend(read_tables(spark, path))
+
+
+def lab_name_variants(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.lab_name_variants(read_tables(spark, path))
+
+
+def approx_distinct_users_by_type_month(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.approx_distinct_users_by_type_month(read_tables(spark, path))
