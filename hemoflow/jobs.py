@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemoflow.operators import analytics, marts, results, staging
+from hemoflow.operators import analytics, distribution, marts, quality, results, staging
 from hemoflow.sources.tables import read_tables
 
 
@@ -123,3 +123,55 @@ def lab_name_variants(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_distinct_users_by_type_month(spark: SparkSession, path: str) -> DataFrame:
     return analytics.approx_distinct_users_by_type_month(read_tables(spark, path))
+
+
+def reference_intervals(spark: SparkSession, path: str) -> DataFrame:
+    return distribution.reference_intervals(read_tables(spark, path))
+
+
+def approx_reference_intervals(spark: SparkSession, path: str) -> DataFrame:
+    return distribution.approx_reference_intervals(read_tables(spark, path))
+
+
+def learned_flag_thresholds(spark: SparkSession, path: str) -> DataFrame:
+    return distribution.learned_flag_thresholds(read_tables(spark, path))
+
+
+def check_unique_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_unique_keys(read_tables(spark, path))
+
+
+def check_not_null(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_not_null(read_tables(spark, path))
+
+
+def check_relationships(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_relationships(read_tables(spark, path))
+
+
+def check_accepted_values(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_accepted(read_tables(spark, path))
+
+
+def check_result_codes_strict(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_result_codes(read_tables(spark, path).biomarkers, strict=True)
+
+
+def check_confidence_range(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_confidence_range(read_tables(spark, path))
+
+
+def check_value_present(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_value_present(read_tables(spark, path))
+
+
+def check_lengths(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_lengths(read_tables(spark, path))
+
+
+def check_decimal_fit(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_decimal_fit(read_tables(spark, path))
+
+
+def source_test_report(spark: SparkSession, path: str) -> DataFrame:
+    return quality.source_test_report(read_tables(spark, path))
