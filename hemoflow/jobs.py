@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemoflow.operators import analytics, distribution, marts, quality, results, staging
+from hemoflow.operators import (analytics, curation, distribution, lookups, marts, quality,
+                                results, staging)
 from hemoflow.sources.tables import read_tables
 
 
@@ -175,3 +176,68 @@ def check_decimal_fit(spark: SparkSession, path: str) -> DataFrame:
 
 def source_test_report(spark: SparkSession, path: str) -> DataFrame:
     return quality.source_test_report(read_tables(spark, path))
+
+
+def users_by_email(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return lookups.users_by_email(t.users, t.erasure_requests)
+
+
+def attach_loinc(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return lookups.attach_loinc(t)
+
+
+def results_in_category(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return lookups.results_in_category(t, "Lipid Panel")
+
+
+def biomarker_series(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return lookups.biomarker_series(t, [1, 45])
+
+
+def results_of_recent_uploads(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return lookups.results_of_recent_uploads(t, 100)
+
+
+def match_aliases(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return lookups.match_aliases(t)
+
+
+def match_mappings(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return lookups.match_mappings(t)
+
+
+def unverified_mappings(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return lookups.unverified_mappings(t)
+
+
+def standardize_names(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return lookups.standardize_names(t)
+
+
+def user_biomarker_series(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return lookups.user_biomarker_series(t, t.test_updates)
+
+
+def ambiguous_raw_names(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return curation.ambiguous_raw_names(t)
+
+
+def mapping_code_mismatches(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return curation.mapping_code_mismatches(t)
+
+
+def alias_collisions(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return curation.alias_collisions(t)
