@@ -62,3 +62,9 @@ def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (spaces, tabs)."""
     col = F.col(c) if isinstance(c, str) else c
     return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
+def trim_lower(c: Column | str) -> Column:
+    """Surrounding white space removed and lower-cased (Unicode rules); inner
+    spacing is kept."""
+    return F.lower(strip_ws(c))

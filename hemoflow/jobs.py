@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemoflow.operators import (analytics, curation, distribution, lookups, marts, quality,
-                                results, staging)
+from hemoflow.operators import (analytics, curation, distribution, graph, lookups, marts,
+                                quality, results, staging)
 from hemoflow.sources.tables import read_tables
 
 
@@ -241,3 +241,13 @@ def mapping_code_mismatches(spark: SparkSession, path: str) -> DataFrame:
 def alias_collisions(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     return curation.alias_collisions(t)
+
+
+def duplicate_user_clusters(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return graph.duplicate_user_clusters(t)
+
+
+def raw_name_clusters(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return graph.raw_name_clusters(t)
