@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hemoflow.operators import (analytics, curation, distribution, graph, lookups, marts,
-                                quality, results, staging)
+                                quality, reports, results, staging)
 from hemoflow.sources.tables import read_tables
 
 
@@ -251,3 +251,13 @@ def duplicate_user_clusters(spark: SparkSession, path: str) -> DataFrame:
 def raw_name_clusters(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     return graph.raw_name_clusters(t)
+
+
+def backdated_uploads(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return reports.backdated_uploads(t)
+
+
+def trends_as_of(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return marts.trends_as_of(t, "2024-01-01 00:00:00")

@@ -114,3 +114,16 @@ def latest_biomarker_values(t: Tables) -> DataFrame:
             .select("user_id", "biomarker_type_id", "biomarker_name", "test_date",
                     "value_numeric", "unit", "result_status", "previous_value",
                     "change_from_previous", "readings"))
+
+
+def trends_as_of(t: Tables, cutoff: str) -> DataFrame:
+    """The trends mart as it stood with only the reports uploaded and the
+    results created at or before ``cutoff`` (a timestamp literal).
+
+    Accounts, statuses and deletions are taken as they are now.  Both
+    filters reach the Parquet scans.
+    """
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    tests = t.blood_tests.where(F.col("uploaded_at") <= at)
+    results = t.biomarkers.where(F.col("created_at") <= at)
+    return trends_frame(t, results=results, tests=tests).select(*TRENDS_COLUMNS)
