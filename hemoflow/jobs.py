@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemoflow.operators import (analytics, curation, distribution, graph, lookups, marts,
                                 quality, reports, results, staging)
+from hemoflow.plans import feeds
+from hemoflow.sources.store import dataset_store
 from hemoflow.sources.tables import read_tables
 
+# Run time used by jobs that stamp rows, so reruns are reproducible.
+RUN_TIME = "2027-01-10 00:00:00"
+
 
 def stg_users(spark: SparkSession, path: str) -> DataFrame:
     return staging.stg_users(read_tables(spark, path).users)
@@ -261,3 +266,20 @@ def backdated_uploads(spark: SparkSession, path: str) -> DataFrame:
 def trends_as_of(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     return marts.trends_as_of(t, "2024-01-01 00:00:00")
+
+
+def apply_test_updates(spark: SparkSession, path: str) -> DataFrame:
+    return feeds.apply_test_updates(read_tables(spark, path), dataset_store(spark, path), RUN_TIME)
+
+
+def apply_erasure_requests(spark: SparkSession, path: str) -> DataFrame:
+    return feeds.apply_erasure_requests(read_tables(spark, path), dataset_store(spark, path))
+
+
+def retire_biomarker_types(spark: SparkSession, path: str) -> DataFrame:
+    return feeds.retire_biomarker_types(read_tables(spark, path), dataset_store(spark, path))
+
+
+def ingest_extracted_results(spark: SparkSession, path: str) -> DataFrame:
+    return feeds.ingest_extracted_results(read_tables(spark, path), dataset_store(spark, path),
+                                          RUN_TIME)
