@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemoflow.operators import (analytics, curation, distribution, graph, lookups, marts,
                                 quality, reports, results, staging)
-from hemoflow.plans import feeds
+from hemoflow.plans import feeds, refresh, views
 from hemoflow.sources.store import dataset_store
 from hemoflow.sources.tables import read_tables
 
@@ -283,3 +283,15 @@ def retire_biomarker_types(spark: SparkSession, path: str) -> DataFrame:
 def ingest_extracted_results(spark: SparkSession, path: str) -> DataFrame:
     return feeds.ingest_extracted_results(read_tables(spark, path), dataset_store(spark, path),
                                           RUN_TIME)
+
+
+def refresh_marts(spark: SparkSession, path: str) -> DataFrame:
+    return refresh.refresh_marts(read_tables(spark, path), dataset_store(spark, path))
+
+
+def incremental_trends_refresh(spark: SparkSession, path: str) -> DataFrame:
+    return refresh.incremental_trends_refresh(read_tables(spark, path), dataset_store(spark, path))
+
+
+def publish_views(spark: SparkSession, path: str) -> DataFrame:
+    return views.publish_views(spark, path)
