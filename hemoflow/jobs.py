@@ -269,28 +269,33 @@ def trends_as_of(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_test_updates(spark: SparkSession, path: str) -> DataFrame:
-    return feeds.apply_test_updates(read_tables(spark, path), dataset_store(spark, path), RUN_TIME)
+    store = dataset_store(spark, path, "apply_test_updates")
+    return feeds.apply_test_updates(read_tables(spark, path), store, RUN_TIME)
 
 
 def apply_erasure_requests(spark: SparkSession, path: str) -> DataFrame:
-    return feeds.apply_erasure_requests(read_tables(spark, path), dataset_store(spark, path))
+    store = dataset_store(spark, path, "apply_erasure_requests")
+    return feeds.apply_erasure_requests(read_tables(spark, path), store)
 
 
 def retire_biomarker_types(spark: SparkSession, path: str) -> DataFrame:
-    return feeds.retire_biomarker_types(read_tables(spark, path), dataset_store(spark, path))
+    store = dataset_store(spark, path, "retire_biomarker_types")
+    return feeds.retire_biomarker_types(read_tables(spark, path), store)
 
 
 def ingest_extracted_results(spark: SparkSession, path: str) -> DataFrame:
-    return feeds.ingest_extracted_results(read_tables(spark, path), dataset_store(spark, path),
-                                          RUN_TIME)
+    store = dataset_store(spark, path, "ingest_extracted_results")
+    return feeds.ingest_extracted_results(read_tables(spark, path), store, RUN_TIME)
 
 
 def refresh_marts(spark: SparkSession, path: str) -> DataFrame:
-    return refresh.refresh_marts(read_tables(spark, path), dataset_store(spark, path))
+    store = dataset_store(spark, path, "refresh_marts")
+    return refresh.refresh_marts(read_tables(spark, path), store)
 
 
 def incremental_trends_refresh(spark: SparkSession, path: str) -> DataFrame:
-    return refresh.incremental_trends_refresh(read_tables(spark, path), dataset_store(spark, path))
+    store = dataset_store(spark, path, "incremental_trends_refresh")
+    return refresh.incremental_trends_refresh(read_tables(spark, path), store)
 
 
 def publish_views(spark: SparkSession, path: str) -> DataFrame:

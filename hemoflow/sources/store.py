@@ -92,11 +92,36 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*runs)
 
 
-def dataset_store(spark: SparkSession, dataset_path: str, root: str | None = None) -> TableStore:
-    """The store holding job outputs and state for the dataset read from
-    ``dataset_path``: a folder under ``root`` (default: the session's shared
-    work folder) named after the dataset path."""
+# Bump when the layout or meaning of stored job state changes, so state
+# written by an older release is never read back by a newer one.
+STATE_FORMAT = 1
+
+
+def input_digest(spark: SparkSession, dataset_path: str) -> str:
+    """A short digest of the files directly under ``dataset_path`` (names,
+    sizes and modification times) and the state format."""
+    import hashlib
+
+    fs, path, _ = _fs(spark, dataset_path)
+    parts = [f"format={STATE_FORMAT}"]
+    if fs.exists(path):
+        for status in sorted(fs.listStatus(path), key=lambda st: st.getPath().getName()):
+            parts.append(f"{status.getPath().getName()}:{status.getLen()}:"
+                         f"{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def dataset_store(spark: SparkSession, dataset_path: str, job: str,
+                  root: str | None = None) -> TableStore:
+    """The store holding one job's outputs and state for the dataset read
+    from ``dataset_path``.
+
+    It lives under ``root`` (default: the session's shared work folder), in a
+    folder named after the dataset path, the job and a digest of the input
+    files, so separate jobs never see each other's state, and a rerun on
+    unchanged input finds the state of the earlier run.
+    """
     from hemoflow.session import work_dir
     base = (root or work_dir(spark)).rstrip("/")
     tag = re.sub(r"[^A-Za-z0-9._-]+", "_", dataset_path.strip("/")) or "dataset"
-    return TableStore(spark, f"{base}/hemoflow/{tag}")
+    return TableStore(spark, f"{base}/hemoflow/{tag}/{job}/{input_digest(spark, dataset_path)}")
