@@ -13,6 +13,8 @@ from hemoflow.operators import (analytics, curation, distribution, graph, lookup
                                 quality, reports, results, staging)
 from hemoflow.plans import feeds, refresh, views
 from hemoflow.sources.store import dataset_store
+from hemoflow.streaming import jobs as streams
+from hemoflow.streaming.runner import stream_table
 from hemoflow.sources.tables import read_tables
 
 # Run time used by jobs that stamp rows, so reruns are reproducible.
@@ -300,3 +302,39 @@ def incremental_trends_refresh(spark: SparkSession, path: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, path: str) -> DataFrame:
     return views.publish_views(spark, path)
+
+
+def stream_user_summary(spark: SparkSession, path: str) -> DataFrame:
+    store = dataset_store(spark, path, "stream_user_summary")
+    return streams.stream_user_summary(read_tables(spark, path),
+                                       stream_table(spark, path, "biomarkers"), store)
+
+
+def stream_latest_values(spark: SparkSession, path: str) -> DataFrame:
+    store = dataset_store(spark, path, "stream_latest_values")
+    return streams.stream_latest_values(read_tables(spark, path),
+                                        stream_table(spark, path, "biomarkers"), store)
+
+
+def stream_abnormal_alerts(spark: SparkSession, path: str) -> DataFrame:
+    store = dataset_store(spark, path, "stream_abnormal_alerts")
+    return streams.stream_abnormal_alerts(read_tables(spark, path),
+                                          stream_table(spark, path, "biomarkers"), store)
+
+
+def stream_test_status(spark: SparkSession, path: str) -> DataFrame:
+    store = dataset_store(spark, path, "stream_test_status")
+    return streams.stream_test_status(read_tables(spark, path),
+                                      stream_table(spark, path, "test_updates"), store)
+
+
+def stream_daily_uploads_by_lab(spark: SparkSession, path: str) -> DataFrame:
+    store = dataset_store(spark, path, "stream_daily_uploads_by_lab")
+    return streams.stream_daily_uploads_by_lab(read_tables(spark, path),
+                                               stream_table(spark, path, "blood_tests"), store)
+
+
+def stream_extracted_ingest(spark: SparkSession, path: str) -> DataFrame:
+    store = dataset_store(spark, path, "stream_extracted_ingest")
+    return streams.stream_extracted_ingest(read_tables(spark, path),
+                                           stream_table(spark, path, "extracted_results"), store)
