@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hemoflow.operators import (analytics, curation, distribution, graph, lookups, marts,
-                                quality, reports, results, staging)
+                                quality, reports, results, staging, suggest)
 from hemoflow.plans import feeds, refresh, views
 from hemoflow.sources.store import dataset_store
 from hemoflow.streaming import jobs as streams
@@ -338,3 +338,7 @@ def stream_extracted_ingest(spark: SparkSession, path: str) -> DataFrame:
     store = dataset_store(spark, path, "stream_extracted_ingest")
     return streams.stream_extracted_ingest(read_tables(spark, path),
                                            stream_table(spark, path, "extracted_results"), store)
+
+
+def suggest_mappings(spark: SparkSession, path: str) -> DataFrame:
+    return suggest.suggest_mappings(read_tables(spark, path))

@@ -245,10 +245,19 @@ def lab_name_variants(t: Tables) -> DataFrame:
                     F.col("_top.n").alias("top_variant")))
 
 
-def approx_distinct_users_by_type_month(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Per type and draw month: exact result count and a HyperLogLog estimate
-    of distinct users (relative standard error ``rsd``)."""
+def approx_distinct_users_by_type_month(t: Tables, lg_k: int = 14) -> DataFrame:
+    """Per type and draw month: exact result count and a HyperLogLog sketch
+    estimate of distinct users.
+
+    The sketches (2^lg_k buckets; about 0.8% relative standard error at 14)
+    merge map-side, so each group ships one fixed-size sketch per task
+    however many rows it has.  Small groups are held as exact hash lists
+    inside the sketch, so they are counted without the bias of a plain
+    register estimate.
+    """
     enriched = enriched_results(t).withColumn("month", F.trunc("test_date", "month"))
     return (enriched.groupBy("biomarker_type_id", "month")
             .agg(F.count(F.lit(1)).alias("results"),
-                 F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")))
+                 F.hll_sketch_agg("user_id", lg_k).alias("_sketch"))
+            .select("biomarker_type_id", "month", "results",
+                    F.hll_sketch_estimate("_sketch").cast("double").alias("users_estimate")))

@@ -62,11 +62,50 @@ def reference_intervals(t: Tables, min_rows: int = 120) -> DataFrame:
             .select(*[q[c] for c in GROUP], "n", "users", "p025", "p500", "p975"))
 
 
+def rank_window_quantiles(values: DataFrame, group: tuple[str, ...], value: str,
+                          quantiles: dict[str, float], slack: float = 0.01) -> DataFrame:
+    """Per group, for each quantile q a data value v whose count of values
+    at or below it lies within [(q - slack) n, (q + slack) n + 1], the one
+    nearest q n; when ties leave no such value, the smallest value reaching
+    q n (the inverse distribution function).  Also ``n``.
+
+    Works on the per-value histogram like :func:`exact_quantiles`."""
+    hist = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    part = Window.partitionBy(*group)
+    running = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = (hist.withColumn("_upto", F.sum("_c").over(running))
+            .withColumn("n", F.sum("_c").over(part)))
+    aggs = []
+    for name, q in quantiles.items():
+        target = F.lit(q) * F.col("n")
+        inside = ((F.col("_upto") >= F.lit(q - slack) * F.col("n"))
+                  & (F.col("_upto") <= F.lit(q + slack) * F.col("n") + 1))
+        aggs += [F.min(F.when(inside, F.struct(F.abs(F.col("_upto") - target).alias("d"),
+                                               F.col(value).alias("v")))).alias(f"_{name}_in"),
+                 F.min(F.when(F.col("_upto") >= target, F.col(value))).alias(f"_{name}_cdf")]
+    picked = hist.groupBy(*group, "n").agg(*aggs)
+    return picked.select(*group, "n", *[
+        F.coalesce(F.col(f"_{name}_in.v"), F.col(f"_{name}_cdf")).cast("double").alias(name)
+        for name in quantiles])
+
+
 def approx_reference_intervals(t: Tables, min_rows: int = 20,
-                               accuracy: int = 10_000) -> DataFrame:
-    """Sketch-based percentiles (rank error about n / ``accuracy``) of numeric
-    visible results per type and unit, for groups of ``min_rows`` or more."""
+                               method: str = "histogram", accuracy: int = 10_000) -> DataFrame:
+    """Estimated 2.5th, 50th and 97.5th percentiles of numeric visible results
+    per type and unit, for groups of ``min_rows`` or more, with rank error
+    within 1% of n.
+
+    ``histogram`` (the default) picks from each group's per-value histogram
+    a value whose rank lies in the allowed window, which also holds when
+    many values tie; ``sketch`` uses Spark's mergeable quantile sketch
+    (rank error about n / ``accuracy``; a tie block straddling the window
+    can push it outside).
+    """
     numeric = enriched_results(t, numeric_only=True)
+    if method == "histogram":
+        q = rank_window_quantiles(numeric.select(*GROUP, "value_numeric"), GROUP,
+                                  "value_numeric", QUANTILES)
+        return q.where(F.col("n") >= min_rows).select(*GROUP, "n", *QUANTILES)
     probs = F.array(*[F.lit(q) for q in QUANTILES.values()])
     g = (numeric.groupBy(*GROUP)
          .agg(F.count(F.lit(1)).alias("n"),

@@ -1,0 +1,65 @@
+"""The starter catalog: 19 common blood-test types in three panels.
+
+Values are the standard ones a new deployment starts from: LOINC code,
+display name, typical unit, aliases and the LOINC long name, in catalog
+order (ids 1-19).
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hemoflow.schema import BIOMARKER_TYPES
+
+CBC, METABOLIC, LIPID = "Complete Blood Count", "Metabolic Panel", "Lipid Panel"
+
+# (loinc_code, display_name, category, typical_unit, aliases, loinc_long_name)
+SEED_TYPES = [
+    ("718-7", "Hemoglobin", CBC, "g/dL", ["Hgb", "HGB", "Hb", "Hemoglobin"],
+     "Hemoglobin [Mass/volume] in Blood"),
+    ("789-8", "RBC Count", CBC, "million/cmm", ["RBC", "Red Blood Cells", "Erythrocytes"],
+     "Erythrocytes [#/volume] in Blood"),
+    ("4544-3", "Hematocrit", CBC, "%", ["Hct", "HCT", "Packed Cell Volume"],
+     "Hematocrit [Volume Fraction] of Blood"),
+    ("787-2", "MCV", CBC, "fL", ["Mean Corpuscular Volume"], "MCV [Entitic volume]"),
+    ("785-6", "MCH", CBC, "pg", ["Mean Corpuscular Hemoglobin"], "MCH [Entitic mass]"),
+    ("786-4", "MCHC", CBC, "g/dL", ["Mean Corpuscular Hemoglobin Concentration"],
+     "MCHC [Mass/volume]"),
+    ("6690-2", "WBC Count", CBC, "/cmm", ["WBC", "White Blood Cells", "Leukocytes"],
+     "Leukocytes [#/volume] in Blood"),
+    ("770-8", "Neutrophils", CBC, "%", ["Neutrophils", "Neut"],
+     "Neutrophils/100 leukocytes in Blood"),
+    ("736-9", "Lymphocytes", CBC, "%", ["Lymphocytes", "Lymph"],
+     "Lymphocytes/100 leukocytes in Blood"),
+    ("713-8", "Eosinophils", CBC, "%", ["Eosinophils", "Eos"],
+     "Eosinophils/100 leukocytes in Blood"),
+    ("5905-5", "Monocytes", CBC, "%", ["Monocytes", "Mono"],
+     "Monocytes/100 leukocytes in Blood"),
+    ("704-7", "Basophils", CBC, "%", ["Basophils", "Baso"],
+     "Basophils/100 leukocytes in Blood"),
+    ("777-3", "Platelet Count", CBC, "/cmm", ["Platelets", "PLT"],
+     "Platelets [#/volume] in Blood"),
+    ("32623-1", "MPV", CBC, "fL", ["Mean Platelet Volume"],
+     "Platelet mean volume [Entitic volume] in Blood"),
+    ("2345-7", "Glucose", METABOLIC, "mg/dL", ["Blood Glucose", "Blood Sugar", "Glu"],
+     "Glucose [Mass/volume] in Serum or Plasma"),
+    ("2093-3", "Total Cholesterol", LIPID, "mg/dL", ["Cholesterol", "Total Chol", "Chol"],
+     "Cholesterol [Mass/volume] in Serum or Plasma"),
+    ("2571-8", "Triglycerides", LIPID, "mg/dL", ["TG", "Trig"],
+     "Triglyceride [Mass/volume] in Serum or Plasma"),
+    ("2085-9", "HDL Cholesterol", LIPID, "mg/dL", ["HDL", "Good Cholesterol"],
+     "Cholesterol in HDL [Mass/volume] in Serum or Plasma"),
+    ("13457-7", "LDL Cholesterol", LIPID, "mg/dL", ["LDL", "Bad Cholesterol"],
+     "Cholesterol in LDL [Mass/volume] in Serum or Plasma"),
+]
+
+
+def seed_biomarker_types(spark: SparkSession, created_at: dt.datetime | None = None) -> DataFrame:
+    """The starter catalog as a ``biomarker_types`` DataFrame (ids 1-19)."""
+    at = created_at or dt.datetime(2024, 1, 1)
+    rows = [(i, code, long_name, name, category, unit, aliases, None, at, at)
+            for i, (code, name, category, unit, aliases, long_name)
+            in enumerate(SEED_TYPES, start=1)]
+    return spark.createDataFrame(rows, BIOMARKER_TYPES.schema)
