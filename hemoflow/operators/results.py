@@ -3,10 +3,12 @@
 ``enriched_results`` is the workhorse: results joined to their report, the
 report's account and the catalog.  Joins run results -> catalog (broadcast,
 the catalog is a bounded dimension) -> reports (shuffle on ``test_id``) ->
-accounts (shuffle on ``user_id``, or broadcast when Spark measures the
-accounts side as small).  Repeated copies of a result are removed right after
-the report join, where rows are already clustered by ``test_id``, so the
-de-duplication adds no shuffle of its own.
+accounts (shuffle on ``user_id``, or broadcast when Spark measures a side as
+small).  Repeated copies of a result are removed after hash-partitioning the
+results on ``test_id``: the report join needs exactly that partitioning, so
+the exchange is shared, and the de-duplication runs after it without a
+map-side combine (copies are rare, so combining before the shuffle would
+hash every row for almost nothing).
 """
 
 from __future__ import annotations
@@ -32,17 +34,21 @@ RESULT_COLUMNS = ["biomarker_id", "test_id", "biomarker_type_id", "value_numeric
 def enriched_results(t: Tables, *, numeric_only: bool = False, any_status: bool = False,
                      results: DataFrame | None = None, tests: DataFrame | None = None,
                      user_cols: tuple[str, ...] = ("email", "first_name", "last_name"),
-                     catalog_name: str = "biomarker_name") -> DataFrame:
+                     catalog_name: str = "biomarker_name", dedupe: bool = True) -> DataFrame:
     """Distinct visible results with report, account and catalog details.
 
     A result is visible when its report is live and (unless ``any_status``)
     processed, the report's account is live, and its type is in the catalog.
     ``numeric_only`` keeps results with a number, filtering at the scan.
-    Carries ``biomarker_id`` so callers can order same-day readings.
+    Carries ``biomarker_id`` so callers can order same-day readings.  With
+    ``dedupe=False`` repeated copies of a result are kept (for callers that
+    drop them in their own window, see :func:`drop_adjacent_copies`).
     """
     res = (results if results is not None else t.biomarkers).select(*RESULT_COLUMNS)
     if numeric_only:
         res = res.where(F.col("value_numeric").isNotNull())
+    if dedupe and not res.isStreaming:
+        res = res.repartition("test_id").distinct()
     rep = tests if tests is not None else t.blood_tests
     rep = (rep.where(F.col("deleted_at").isNull()) if any_status else visible_tests(rep))
     rep = rep.select("test_id", "user_id", "test_date", "lab_name")
@@ -51,7 +57,6 @@ def enriched_results(t: Tables, *, numeric_only: bool = False, any_status: bool
     accounts = live_users(t.users).select("user_id", *user_cols)
     joined = (res.join(types, "biomarker_type_id")
               .join(rep, "test_id")
-              .dropDuplicates(["test_id", "biomarker_id"])
               .join(accounts, "user_id"))
     return joined.withColumn("result_status", result_status())
 
