@@ -21,10 +21,12 @@ QUANTILES = {"p025": 0.025, "p500": 0.5, "p975": 0.975}
 
 
 def exact_quantiles(values: DataFrame, group: tuple[str, ...], value: str,
-                    quantiles: dict[str, float]) -> DataFrame:
+                    quantiles: dict[str, float], hist: DataFrame | None = None) -> DataFrame:
     """Linearly interpolated quantiles (position 1 + q(n - 1) among the sorted
-    values) per group, plus ``n``.  ``values`` has one row per observation."""
-    hist = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    values) per group, plus ``n``.  ``values`` has one row per observation;
+    ``hist`` may instead give the per-value counts (column ``_c``)."""
+    if hist is None:
+        hist = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
     part = Window.partitionBy(*group)
     running = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hist = (hist.withColumn("_upto", F.sum("_c").over(running))
@@ -55,8 +57,16 @@ def reference_intervals(t: Tables, min_rows: int = 120) -> DataFrame:
     """Exact 2.5th, 50th and 97.5th percentiles of numeric visible results
     per type and unit, for groups with at least ``min_rows`` results."""
     numeric = enriched_results(t, numeric_only=True).select(*GROUP, "value_numeric", "user_id")
-    q = exact_quantiles(numeric, GROUP, "value_numeric", QUANTILES)
-    users = numeric.groupBy(*GROUP).agg(F.count_distinct("user_id").alias("users"))
+    # one pass over the joined results feeds both the value histogram and the
+    # (group, user) pairs: grouping sets expand each row once per set
+    sets = (numeric.groupingSets([[*GROUP, "value_numeric"], [*GROUP, "user_id"]],
+                                 *GROUP, "value_numeric", "user_id")
+            .agg(F.count(F.lit(1)).alias("_c"), F.grouping_id().alias("_set")))
+    by_value = F.col("_set") == 1
+    hist = sets.where(by_value).select(*GROUP, "value_numeric", "_c")
+    users = (sets.where(~by_value).groupBy(*GROUP)
+             .agg(F.count(F.lit(1)).alias("users")))
+    q = exact_quantiles(None, GROUP, "value_numeric", QUANTILES, hist=hist)
     return (q.where(F.col("n") >= min_rows)
             .join(users, [q[c].eqNullSafe(users[c]) for c in GROUP])
             .select(*[q[c] for c in GROUP], "n", "users", "p025", "p500", "p975"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemoflow.operators.lookups import catalog_aliases, extracted_names, name_candidates
+from hemoflow.session import work_dir
 from hemoflow.sources.tables import Tables
 
 # Full-width ASCII forms U+FF01..U+FF5E and their ASCII counterparts U+0021..U+007E.
@@ -60,8 +61,9 @@ def suggest_types(t: Tables, names: DataFrame, vocab: DataFrame | None = None) -
     """Best catalog type for each name in ``names`` (column raw_name):
     raw_name, biomarker_type_id, confidence, matched_reference, source,
     runner_up_type_id and margin (confidence minus the best other type's)."""
+    work_dir(t.spark)
     vocab = vocab if vocab is not None else vocabulary(t)
-    refs = vocab.withColumn("ref_id", F.xxhash64("ref_text", "biomarker_type_id"))
+    refs = vocab.withColumn("ref_id", F.xxhash64("ref_text", "biomarker_type_id")).checkpoint()
     ref_grams = trigrams(refs.select("ref_id", "ref_text"), "ref_id", "ref_text")
     n_refs = F.lit(refs.count())
     idf = (ref_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
@@ -120,7 +122,8 @@ def suggest_mappings(t: Tables) -> DataFrame:
     """The review queue of proposed mappings: every unresolved extracted
     name with its best-matching type, the type's display name and a
     confidence; names sharing no trigram with the vocabulary get no type."""
-    names = unresolved_names(t)
+    work_dir(t.spark)
+    names = unresolved_names(t).checkpoint()
     suggestions = suggest_types(t, names)
     display = t.catalog("biomarker_type_id", "display_name")
     return (names.join(suggestions, "raw_name", "left")

@@ -18,6 +18,7 @@ from hemoflow.functions.expressions import strip_ws
 from hemoflow.operators.changes import ConstraintViolation, assign_ids
 from hemoflow.operators.ingest import standardize_lines
 from hemoflow.schema import BIOMARKERS, BLOOD_TESTS
+from hemoflow.session import work_dir
 from hemoflow.sources.store import TableStore
 from hemoflow.sources.tables import Tables
 
@@ -105,7 +106,10 @@ def apply_erasure_requests(t: Tables, store: TableStore) -> DataFrame:
     erased_before = store.read_or("erased_accounts", spark.createDataFrame([], ERASED_SCHEMA))
     requests = (t.erasure_requests.join(ledger.select("request_id"), "request_id", "left_anti")
                 .select("request_id", "requested_at", strip_ws("email").alias("_key")))
-    live = requests.join(users.select("user_id", "email"), F.col("_key") == F.col("email"))
+    work_dir(spark)
+    requests = requests.checkpoint()
+    live = requests.join(users.select("user_id", "email"),
+                         F.col("_key") == F.col("email")).checkpoint()
     gone = requests.join(erased_before, F.sha2(F.col("_key"), 256) == F.col("email_sha256"))
     order = F.struct("requested_at", "request_id")
     first = (live.groupBy("user_id").agg(F.min(order).alias("_first"))
@@ -132,7 +136,8 @@ def apply_erasure_requests(t: Tables, store: TableStore) -> DataFrame:
                         F.coalesce("tests_removed", F.lit(0)).cast("long").alias("tests_removed"),
                         F.coalesce("results_removed", F.lit(0)).cast("long")
                         .alias("results_removed")))
-    erased_users = first.select("user_id").distinct()
+    outcomes = outcomes.checkpoint()
+    erased_users = first.select("user_id").distinct().checkpoint()
     removed_tests = tests.join(erased_users, "user_id", "left_semi").select("test_id")
     store.write("erased_accounts", erased_before.unionByName(
         users.join(erased_users, "user_id", "left_semi")
@@ -190,7 +195,8 @@ def ingest_extracted_results(t: Tables, store: TableStore, now: str) -> DataFram
     the outcome of every counted line.
     """
     spark = t.spark
-    lines = standardize_lines(t, t.extracted_results)
+    work_dir(spark)
+    lines = standardize_lines(t, t.extracted_results).checkpoint()
     done = store.read_appended("ingest_runs", INGEST_SCHEMA)
     fresh = lines.join(done.select("line_id"), "line_id", "left_anti")
     stamp = F.lit(now).cast("timestamp_ntz")
@@ -201,7 +207,7 @@ def ingest_extracted_results(t: Tables, store: TableStore, now: str) -> DataFram
     others = fresh.where(F.col("outcome") != "loaded").withColumn(
         "biomarker_id", F.lit(None).cast("long"))
     batch = (loaded.unionByName(others).withColumn("created_at", stamp)
-             .select(*INGEST_SCHEMA.fieldNames()))
+             .select(*INGEST_SCHEMA.fieldNames()).checkpoint())
     too_wide = batch.where((F.col("outcome") == "loaded") & (
         (F.length("unit") > 20) | (F.length("flag") > 20) | (F.length("value_text") > 100)
         | (F.length("value_operator") > 2)))

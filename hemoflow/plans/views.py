@@ -8,6 +8,8 @@ state the same rules as the DataFrame functions of the same names.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 VIEW_NAMES = ("stg_users", "stg_blood_tests", "stg_biomarkers", "stg_biomarker_types",
@@ -79,8 +81,10 @@ def view_definitions(path: str) -> dict[str, str]:
 
 
 def publish_views(spark: SparkSession, path: str) -> DataFrame:
-    """Register the seven views and report the rows each yields now."""
+    """Register the seven views and report the rows each yields now (the
+    seven counts run as concurrent Spark jobs)."""
     for name, sql in view_definitions(path).items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
-    counts = [(name, spark.table(name).count()) for name in VIEW_NAMES]
+    with ThreadPoolExecutor(max_workers=len(VIEW_NAMES)) as pool:
+        counts = list(pool.map(lambda name: (name, spark.table(name).count()), VIEW_NAMES))
     return spark.createDataFrame(counts, "view_name string, row_count bigint")

@@ -16,6 +16,9 @@ from hemoflow.schema import SPECS
 # The catalog is a dimension bounded by the size of the coding standard it
 # follows (about 100,000 codes); above this many rows it is joined by shuffle.
 CATALOG_BROADCAST_ROWS = 200_000
+# Result of the catalog size check per catalog file, so jobs over the same
+# dataset check it once per process.
+_CATALOG_CHECKED: dict[str, bool] = {}
 
 
 class Tables:
@@ -31,6 +34,7 @@ class Tables:
         self.spark = spark
         self.path = path.rstrip("/") if path else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._frames_given = set(self._frames)
         self._catalog_small: bool | None = None
 
     @classmethod
@@ -67,8 +71,16 @@ class Tables:
         row count is within the checked bound."""
         df = self.biomarker_types.select(*cols) if cols else self.biomarker_types
         if self._catalog_small is None:
-            self._catalog_small = (self.biomarker_types.limit(CATALOG_BROADCAST_ROWS + 1).count()
-                                   <= CATALOG_BROADCAST_ROWS)
+            key = (f"{self.path}/biomarker_types.parquet"
+                   if self.path and "biomarker_types" not in self._frames_given else None)
+            if key in _CATALOG_CHECKED:
+                self._catalog_small = _CATALOG_CHECKED[key]
+            else:
+                self._catalog_small = (
+                    self.biomarker_types.limit(CATALOG_BROADCAST_ROWS + 1).count()
+                    <= CATALOG_BROADCAST_ROWS)
+                if key:
+                    _CATALOG_CHECKED[key] = self._catalog_small
         return F.broadcast(df) if self._catalog_small else df
 
 
