@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # let Spark remove checkpoint files of datasets that are no longer used
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
