@@ -342,3 +342,15 @@ def stream_extracted_ingest(spark: SparkSession, path: str) -> DataFrame:
 
 def suggest_mappings(spark: SparkSession, path: str) -> DataFrame:
     return suggest.suggest_mappings(read_tables(spark, path))
+
+
+def series_unit_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.series_unit_conflicts(read_tables(spark, path))
+
+
+def flag_spelling_report(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.flag_spelling_report(read_tables(spark, path))
+
+
+def reprocessed_results(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.reprocessed_results(read_tables(spark, path))

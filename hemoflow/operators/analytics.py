@@ -261,3 +261,50 @@ def approx_distinct_users_by_type_month(t: Tables, lg_k: int = 14) -> DataFrame:
                  F.hll_sketch_agg("user_id", lg_k).alias("_sketch"))
             .select("biomarker_type_id", "month", "results",
                     F.hll_sketch_estimate("_sketch").cast("double").alias("users_estimate")))
+
+
+def series_unit_conflicts(t: Tables) -> DataFrame:
+    """Series (user, type) whose numeric visible readings use more than one
+    unit spelling: the trends mart subtracts across them, so their changes
+    need review before charting."""
+    numeric = enriched_results(t, numeric_only=True)
+    per_unit = (numeric.groupBy(*SERIES, "unit")
+                .agg(F.count(F.lit(1)).alias("_n"), F.min("test_date").alias("_first"),
+                     F.max("test_date").alias("_last")))
+    return (per_unit.groupBy(*SERIES)
+            .agg(F.count(F.lit(1)).alias("unit_count"),
+                 F.array_sort(F.collect_list(F.coalesce("unit", F.lit("(none)"))))
+                 .alias("units"),
+                 F.sum("_n").alias("readings"),
+                 F.min("_first").alias("first_test_date"),
+                 F.max("_last").alias("last_test_date"))
+            .where(F.col("unit_count") > 1))
+
+
+def flag_spelling_report(t: Tables) -> DataFrame:
+    """Every flag spelling on visible results, how often it occurs, the
+    label the marts give it, and whether it is one of the intended codes;
+    shows which spellings the exact matching reads as normal."""
+    from hemoflow.schema import FLAGS
+    enriched = enriched_results(t)
+    return (enriched.groupBy("flag", "result_status")
+            .agg(F.count(F.lit(1)).alias("result_count"),
+                 F.count_distinct("biomarker_type_id").alias("type_count"))
+            .withColumn("intended_code", F.coalesce(F.col("flag").isin(*FLAGS), F.lit(False)))
+            .select("flag", "result_status", "intended_code", "result_count", "type_count"))
+
+
+def reprocessed_results(t: Tables, days: int = 30) -> DataFrame:
+    """Distinct results created more than ``days`` days after their report
+    was uploaded (re-read or reprocessed), with the delay; these enter
+    as-of rebuilds later than their report."""
+    res = distinct_results(t.biomarkers.select("biomarker_id", "test_id", "biomarker_type_id",
+                                               "created_at"))
+    tests = t.blood_tests.where(F.col("uploaded_at").isNotNull()).select(
+        "test_id", "user_id", "lab_name", "uploaded_at")
+    delay = (F.expr("timestampdiff(MICROSECOND, uploaded_at, created_at)")
+             / F.lit(86_400_000_000.0))
+    return (res.join(tests, "test_id").withColumn("delay_days", delay)
+            .where(F.col("delay_days") > days)
+            .select("biomarker_id", "test_id", "user_id", "lab_name", "biomarker_type_id",
+                    "uploaded_at", "created_at", "delay_days"))
