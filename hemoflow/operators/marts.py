@@ -105,13 +105,24 @@ def mart_biomarker_statistics(t: Tables) -> DataFrame:
 
 
 def summary_of(enriched: DataFrame) -> DataFrame:
+    """Per-user summary of visible results.
+
+    Distinct reports and types are counted with two-level aggregates (first
+    per user and report, or user and type, then per user).  Every level
+    groups by ``user_id``, so all of them run on the partitioning the account
+    join produced; ``count_distinct`` would expand rows and lose it.
+    """
     keys = ["user_id", "first_name", "last_name", "email"]
-    return (enriched.groupBy(*keys)
-            .agg(F.count_distinct("test_id").alias("total_tests"),
-                 F.max("test_date").alias("latest_test_date"),
-                 F.count_distinct("biomarker_type_id").alias("unique_biomarkers_tracked"),
-                 F.sum(is_flagged().cast("long")).alias("abnormal_results_count"))
-            .select(*SUMMARY_COLUMNS))
+    per_test = (enriched.groupBy(*keys, "test_id")
+                .agg(F.max("test_date").alias("_date"),
+                     F.sum(is_flagged().cast("long")).alias("_flagged")))
+    per_user = (per_test.groupBy(*keys)
+                .agg(F.count(F.lit(1)).alias("total_tests"),
+                     F.max("_date").alias("latest_test_date"),
+                     F.sum("_flagged").alias("abnormal_results_count")))
+    per_type = (enriched.groupBy("user_id", "biomarker_type_id").agg(F.count(F.lit(1)).alias("_r"))
+                .groupBy("user_id").agg(F.count(F.lit(1)).alias("unique_biomarkers_tracked")))
+    return per_user.join(per_type, "user_id").select(*SUMMARY_COLUMNS)
 
 
 def mart_user_health_summary(t: Tables) -> DataFrame:

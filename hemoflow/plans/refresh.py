@@ -1,11 +1,12 @@
 """Rebuilding the analytics marts.
 
-``refresh_marts`` computes the joined visible results once, checkpoints
-them to the shared checkpoint folder (cutting lineage and keeping the
-``user_id`` clustering the account join produced), then derives the three
-marts from that copy: every mart window and grouping includes ``user_id``,
-so none of them shuffles the joined rows again.  Each mart is written as a
-new committed version; readers switch to it only once it is complete.
+``refresh_marts`` computes the joined visible results once and persists
+them (memory, spilling to disk; a lost block is recomputed from lineage).
+Adaptive execution is told not to re-partition the cached plan, so the copy
+keeps the ``user_id`` clustering of the account join; every mart window and
+grouping includes ``user_id``, so none of the three marts shuffles the
+joined rows again.  Each mart is written as a new committed version;
+readers switch to it only once it is complete.
 
 ``incremental_trends_refresh`` keeps a fingerprint of every series (row
 count and a sum of row hashes over everything a trend row depends on).  A
@@ -15,6 +16,9 @@ appeared or vanished, and carries the other series' stored rows over.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -29,11 +33,11 @@ from hemoflow.sources.tables import Tables
 MARTS = ("mart_biomarker_trends", "mart_biomarker_statistics", "mart_user_health_summary")
 
 
-def build_marts(t: Tables) -> dict[str, DataFrame]:
-    """The three marts from one shared, checkpointed copy of the joined
-    visible results."""
-    work_dir(t.spark)
-    enriched = enriched_results(t).checkpoint()
+KEEP_CACHE_PARTITIONING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+
+def marts_from(enriched: DataFrame) -> dict[str, DataFrame]:
+    """The three marts derived from joined visible results."""
     numeric = enriched.where(F.col("value_numeric").isNotNull())
     return {
         "mart_biomarker_trends": with_trend_columns(numeric).select(*TRENDS_COLUMNS),
@@ -42,12 +46,37 @@ def build_marts(t: Tables) -> dict[str, DataFrame]:
     }
 
 
+@contextmanager
+def shared_join(t: Tables):
+    """The joined visible results, computed once and cached with their
+    partitioning kept, for the duration of the block."""
+    spark = t.spark
+    previous = spark.conf.get(KEEP_CACHE_PARTITIONING, None)
+    spark.conf.set(KEEP_CACHE_PARTITIONING, "false")
+    enriched = enriched_results(t).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        enriched.count()
+        yield enriched
+    finally:
+        enriched.unpersist()
+        if previous is None:
+            spark.conf.unset(KEEP_CACHE_PARTITIONING)
+        else:
+            spark.conf.set(KEEP_CACHE_PARTITIONING, previous)
+
+
+def build_marts(t: Tables) -> dict[str, DataFrame]:
+    """The three marts, each computed on its own (no shared cache)."""
+    return marts_from(enriched_results(t))
+
+
 def refresh_marts(t: Tables, store: TableStore) -> DataFrame:
     """Replace the three marts in full and report the rows each received."""
     counts = []
-    for name, df in build_marts(t).items():
-        written = store.write(name, df)
-        counts.append((name, written.count()))
+    with shared_join(t) as enriched:
+        for name, df in marts_from(enriched).items():
+            written = store.write(name, df)
+            counts.append((name, written.count()))
     return t.spark.createDataFrame(counts, "mart string, row_count bigint")
 
 

@@ -65,10 +65,10 @@ def jdbc_sync(spark: SparkSession, url: str, properties: dict[str, str],
               num_partitions: int = 64) -> DataFrame:
     """Read the raw tables from the database, rebuild the marts and write
     them back; returns (mart, row_count)."""
-    from hemoflow.plans.refresh import build_marts
+    from hemoflow.plans.refresh import marts_from, shared_join
     counts = []
-    for name, df in build_marts(read_sources_jdbc(spark, url, properties,
-                                                  num_partitions)).items():
-        write_table_jdbc(df, url, name, properties)
-        counts.append((name, df.count()))
+    with shared_join(read_sources_jdbc(spark, url, properties, num_partitions)) as enriched:
+        for name, df in marts_from(enriched).items():
+            write_table_jdbc(df, url, name, properties)
+            counts.append((name, df.count()))
     return spark.createDataFrame(counts, "mart string, row_count bigint")
