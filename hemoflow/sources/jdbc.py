@@ -3,7 +3,7 @@
 Raw tables are read in parallel: the key's range is read first, then Spark
 issues ``num_partitions`` range queries on the key, each a task.  Marts are
 written back with batched inserts from every partition.  Any JDBC driver on
-the classpath works; the reference deployment is PostgreSQL.  The array
+the classpath works; the operational store is typically PostgreSQL.  The array
 column ``common_aliases`` needs a driver that maps SQL arrays (PostgreSQL's
 does).
 """

@@ -29,11 +29,15 @@ def test_job_matches_sql(spark, folder, con, name):
     assert same_rows(got, rel.fetchall())
 
 
-@pytest.mark.parametrize("name", ["mart_biomarker_trends", "mart_biomarker_statistics",
-                                  "mart_user_health_summary", "check_unique_keys",
-                                  "standardize_names", "ingest_extracted_results"])
-def test_odd_rows(spark, data_root, name):
+@pytest.fixture(scope="module")
+def odd_con(data_root):
+    return duck(str(data_root / "odd"))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_odd_rows(spark, data_root, odd_con, name):
+    """The same on the small copy with NULLs, repeated rows and repeated keys."""
     folder = str(data_root / "odd")
     df = getattr(jobs, name)(spark, folder)
-    rel = duck(folder).execute(available()[name].read_text())
+    rel = odd_con.execute(available()[name].read_text())
     assert same_rows([tuple(r) for r in df.collect()], rel.fetchall())

@@ -32,6 +32,7 @@ def test_defaults_fill_only_omitted_columns(spark):
 
 
 def test_insert_assigns_new_keys_and_checks(spark, state):
+    # made-up accounts for the test
     batch = spark.createDataFrame([("new-a@example.test", "h"), ("new-b@example.test", "h")],
                                   "email string, password_hash string")
     out = changes.insert_rows(state, "users", batch, NOW, last_id=100, order_by=["email"])
