@@ -57,3 +57,25 @@ def work_dir(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hemoflow-work-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def sizing_conf(input_bytes: int, total_cores: int,
+                target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partitioning settings for a dataset of ``input_bytes`` on a cluster
+    with ``total_cores`` task slots.
+
+    Shuffles start with enough partitions that each holds about
+    ``target_partition_bytes`` of the largest table (and at least two per
+    core), and adaptive execution merges the small ones afterwards, so a
+    partition fits in executor memory at any scale; input splits are sized
+    to the same target.  At 100 TB on 1,000 executors of 8 cores this gives
+    about 400,000 initial shuffle partitions and 256 MB input splits.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
