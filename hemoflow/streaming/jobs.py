@@ -155,54 +155,61 @@ def stream_extracted_ingest(t: Tables, lines: DataFrame, store: TableStore) -> D
         "value_text", "unit", "flag", "outcome")
 
 
-SUMMARY_LOG_SCHEMA = _schema(("kind", STR), ("user_id", LONG), ("test_id", LONG),
-                             ("biomarker_type_id", LONG), ("first_name", STR),
+SUMMARY_LOG_SCHEMA = _schema(("kind", STR), ("user_id", LONG), ("first_name", STR),
                              ("last_name", STR), ("email", STR), ("test_date", DATE),
-                             ("flagged", LONG))
+                             ("flagged", LONG), ("batch", LONG))
 
 
 def stream_user_summary(t: Tables, results: DataFrame, store: TableStore) -> DataFrame:
     """The per-user summary kept current as results arrive.
 
-    Repeated result ids are dropped by the stream's de-duplication state.
-    Each batch logs, per user, its new (user, report) and (user, type) pairs
-    (pairs already logged are anti-joined away) and its flagged-result
-    count; the summary is the sum of those increments, which equals the
-    full rebuild whatever the batching.
+    Three streaming queries read the results: one drops repeated result ids
+    and logs each batch's flagged-result counts per user, one drops repeated
+    (user, report) pairs and logs the new reports, one drops repeated (user,
+    type) pairs and logs the new types.  The de-duplication state lives in
+    Spark's state store (checkpointed, spilling to disk), so a batch costs
+    work in proportion to its own rows; the summary is the sum of the logged
+    increments and equals the full rebuild whatever the batching.  Each
+    query reads the result stream on its own, with its own checkpoint.
     """
-    log = BatchLog(store, "user_summary", SUMMARY_LOG_SCHEMA)
-    rows = _visible(t, results).dropDuplicates(["biomarker_id"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = log.read()
-        tests = (batch.select("user_id", "test_id", "test_date").distinct()
-                 .join(seen.where(F.col("kind") == "test").select("user_id", "test_id"),
-                       ["user_id", "test_id"], "left_anti"))
-        types = (batch.select("user_id", "biomarker_type_id").distinct()
-                 .join(seen.where(F.col("kind") == "type").select("user_id",
-                                                                  "biomarker_type_id"),
-                       ["user_id", "biomarker_type_id"], "left_anti"))
-        people = (batch.groupBy("user_id", "first_name", "last_name", "email")
-                  .agg(F.sum(is_flagged().cast("long")).alias("flagged")))
-        out = (tests.select(F.lit("test").alias("kind"), "user_id", "test_id", "test_date")
-               .unionByName(types.select(F.lit("type").alias("kind"), "user_id",
-                                         "biomarker_type_id"), allowMissingColumns=True)
-               .unionByName(people.select(F.lit("user").alias("kind"), "user_id", "first_name",
-                                          "last_name", "email", "flagged"),
-                            allowMissingColumns=True))
-        log.commit(batch_id, out)
-
-    run_until_caught_up(rows, store, "user_summary", handle)
-    logged = log.read()
-    people = (logged.where(F.col("kind") == "user")
-              .groupBy("user_id", "first_name", "last_name", "email")
-              .agg(F.sum("flagged").alias("abnormal_results_count")))
-    tests = (logged.where(F.col("kind") == "test").groupBy("user_id")
-             .agg(F.count(F.lit(1)).alias("total_tests"),
-                  F.max("test_date").alias("latest_test_date")))
-    types = (logged.where(F.col("kind") == "type").groupBy("user_id")
-             .agg(F.count(F.lit(1)).alias("unique_biomarkers_tracked")))
-    return (people.join(tests, "user_id").join(types, "user_id")
+    def run(kind: str, rows: DataFrame) -> None:
+        log = BatchLog(store, f"user_summary_{kind}", SUMMARY_LOG_SCHEMA)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            log.commit(batch_id, batch.withColumn("batch", F.lit(batch_id).cast("long")))
+
+        run_until_caught_up(rows, store, f"user_summary_{kind}", handle)
+
+    people = (_visible(t, results).dropDuplicates(["biomarker_id"])
+              .select(F.lit("user").alias("kind"), "user_id", "first_name", "last_name", "email",
+                      F.lit(None).cast("date").alias("test_date"),
+                      is_flagged().cast("long").alias("flagged")))
+    tests = (_visible(t, results).select("user_id", "test_id", "test_date")
+             .dropDuplicates(["user_id", "test_id"])
+             .select(F.lit("test").alias("kind"), "user_id",
+                     *[F.lit(None).cast("string").alias(c)
+                       for c in ("first_name", "last_name", "email")],
+                     "test_date", F.lit(1).cast("long").alias("flagged")))
+    types = (_visible(t, results).select("user_id", "biomarker_type_id")
+             .dropDuplicates(["user_id", "biomarker_type_id"])
+             .select(F.lit("type").alias("kind"), "user_id",
+                     *[F.lit(None).cast("string").alias(c)
+                       for c in ("first_name", "last_name", "email")],
+                     F.lit(None).cast("date").alias("test_date"),
+                     F.lit(1).cast("long").alias("flagged")))
+    for kind, rows in (("results", people), ("tests", tests), ("types", types)):
+        run(kind, rows)
+    logged = {k: BatchLog(store, f"user_summary_{k}", SUMMARY_LOG_SCHEMA).read()
+              for k in ("results", "tests", "types")}
+    per_user = (logged["results"].groupBy("user_id", "first_name", "last_name", "email")
+                .agg(F.sum("flagged").alias("abnormal_results_count")))
+    per_test = (logged["tests"].groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("total_tests"),
+                     F.max("test_date").alias("latest_test_date")))
+    per_type = (logged["types"].groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("unique_biomarkers_tracked")))
+    return (per_user.join(per_test, "user_id").join(per_type, "user_id")
             .select("user_id", "first_name", "last_name", "email", "total_tests",
                     "latest_test_date", "unique_biomarkers_tracked",
                     "abnormal_results_count"))
