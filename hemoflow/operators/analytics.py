@@ -169,10 +169,10 @@ def duplicate_results(t: Tables) -> DataFrame:
 def catalog_usage(t: Tables) -> DataFrame:
     """Per catalog type, used or not: results, users, mappings and the last
     draw date of its results (no visibility filter)."""
-    res = t.biomarkers.select("biomarker_id", "test_id", "biomarker_type_id")
+    res = (t.biomarkers.select("biomarker_id", "test_id", "biomarker_type_id")
+           .repartition("test_id").distinct())
     tests = t.blood_tests.select("test_id", "user_id", "test_date")
     used = (res.join(tests, "test_id", "left")
-            .dropDuplicates(["test_id", "biomarker_id"])
             .groupBy("biomarker_type_id")
             .agg(F.count(F.lit(1)).alias("result_count"),
                  F.count_distinct("user_id").alias("user_count"),

@@ -46,7 +46,9 @@ def results_in_category(t: Tables, category: str) -> DataFrame:
     type's display name; no visibility filter."""
     types = t.catalog("biomarker_type_id", "display_name", "category").where(
         F.col("category") == category).drop("category")
-    return (distinct_results(t.biomarkers).join(types, "biomarker_type_id")
+    in_panel = t.biomarkers.join(types.select("biomarker_type_id"), "biomarker_type_id",
+                                 "left_semi")
+    return (distinct_results(in_panel).join(types, "biomarker_type_id")
             .select("biomarker_id", "test_id", "biomarker_type_id", "display_name",
                     "value_numeric", "value_text", "unit", "flag"))
 
