@@ -354,3 +354,11 @@ def flag_spelling_report(spark: SparkSession, path: str) -> DataFrame:
 
 def reprocessed_results(spark: SparkSession, path: str) -> DataFrame:
     return analytics.reprocessed_results(read_tables(spark, path))
+
+
+def current_abnormal_readings(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.current_abnormal_readings(read_tables(spark, path))
+
+
+def large_changes(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.large_changes(read_tables(spark, path))

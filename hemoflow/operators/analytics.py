@@ -308,3 +308,32 @@ def reprocessed_results(t: Tables, days: int = 30) -> DataFrame:
             .where(F.col("delay_days") > days)
             .select("biomarker_id", "test_id", "user_id", "lab_name", "biomarker_type_id",
                     "uploaded_at", "created_at", "delay_days"))
+
+
+def current_abnormal_readings(t: Tables) -> DataFrame:
+    """Series whose newest numeric reading the lab flagged exactly high or
+    low: the abnormal values a user has right now, with the previous
+    reading for context."""
+    trends = trends_frame(t)
+    return (trends.where((F.col("test_sequence") == 1)
+                         & F.col("result_status").isin(ABOVE, BELOW))
+            .select(*SERIES, "biomarker_name", "test_date", "value_numeric", "unit", "flag",
+                    "result_status", "previous_value", "change_from_previous"))
+
+
+def large_changes(t: Tables, min_relative_change: float = 0.5) -> DataFrame:
+    """Readings that moved by at least ``min_relative_change`` of the
+    previous value (in either direction) within a series of the same unit,
+    for clinical review; readings after a zero or a unit change are left
+    out, since a relative change is undefined there."""
+    trends = trends_frame(t)
+    w = Window.partitionBy(*SERIES).orderBy("test_sequence")
+    prev_unit = F.lead("unit").over(w)
+    relative = F.col("change_from_previous").cast("double") / F.abs(F.col("previous_value"))
+    return (trends.withColumn("_prev_unit", prev_unit)
+            .where(F.col("previous_value").isNotNull() & (F.col("previous_value") != 0)
+                   & F.col("unit").eqNullSafe(F.col("_prev_unit")))
+            .withColumn("relative_change", relative)
+            .where(F.abs(F.col("relative_change")) >= min_relative_change)
+            .select(*SERIES, "test_sequence", "test_date", "value_numeric", "previous_value",
+                    "change_from_previous", "relative_change", "unit"))
