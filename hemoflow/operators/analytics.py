@@ -156,10 +156,10 @@ def duplicate_results(t: Tables) -> DataFrame:
     """Results recorded more than once on one report under different ids
     with the same value (NULL equal to NULL).
 
-    Both the copy removal and the grouping contain ``test_id``, so one
-    shuffle on it serves both.
+    Copies of one result collapse map-side first; the grouping then combines
+    map-side too, so neither step gathers a large group in one task.
     """
-    res = t.biomarkers.select("biomarker_id", *DUPLICATE_KEYS).repartition("test_id")
+    res = t.biomarkers.select("biomarker_id", *DUPLICATE_KEYS)
     return (res.distinct().groupBy(*DUPLICATE_KEYS)
             .agg(F.count(F.lit(1)).alias("result_ids"),
                  F.min("biomarker_id").alias("first_biomarker_id"))
@@ -169,8 +169,7 @@ def duplicate_results(t: Tables) -> DataFrame:
 def catalog_usage(t: Tables) -> DataFrame:
     """Per catalog type, used or not: results, users, mappings and the last
     draw date of its results (no visibility filter)."""
-    res = (t.biomarkers.select("biomarker_id", "test_id", "biomarker_type_id")
-           .repartition("test_id").distinct())
+    res = t.biomarkers.select("biomarker_id", "test_id", "biomarker_type_id").distinct()
     tests = t.blood_tests.select("test_id", "user_id", "test_date")
     used = (res.join(tests, "test_id", "left")
             .groupBy("biomarker_type_id")

@@ -9,7 +9,7 @@ outcome: ``loaded`` or the first problem that stops it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemoflow.functions.expressions import strip_ws
@@ -24,11 +24,17 @@ MAX_UNIT, MAX_FLAG, MAX_TEXT = 20, 20, 100
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:
-    """The newest reading of each (test_id, line_no); exact repeated rows
-    collapse as they tie on every column."""
-    w = Window.partitionBy("test_id", "line_no").orderBy(F.col("extracted_at").desc(),
-                                                         F.col("line_id").desc())
-    return lines.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    """The newest reading of each (test_id, line_no): latest ``extracted_at``,
+    ties to the higher ``line_id`` (exact repeated rows tie on everything).
+
+    A max-by aggregate, combined map-side, so a line read very many times
+    costs one row per task in the shuffle."""
+    values = [c for c in lines.columns if c not in ("test_id", "line_no", "extracted_at",
+                                                    "line_id")]
+    return (lines.groupBy("test_id", "line_no")
+            .agg(F.max(F.struct("extracted_at", "line_id", *values)).alias("_m"))
+            .select("test_id", "line_no", "_m.*")
+            .select(*lines.columns))
 
 
 def _blank_to_null(c: str) -> F.Column:

@@ -47,6 +47,8 @@ def drop_adjacent_copies(rows: DataFrame) -> DataFrame:
     Copies share report, date and result id, so in series order they sit
     next to each other; dropping each row equal in id to its predecessor
     needs no aggregate, and the windows computed next reuse the same sort.
+    For inputs known to hold few copies of any one result; otherwise remove
+    copies before the shuffle (``enriched_results`` does).
     """
     w = newest_first()
     return (rows.withColumn("_prev_id", F.lag("biomarker_id").over(w))
@@ -74,8 +76,8 @@ def with_trend_columns(numeric: DataFrame, copies: bool = False) -> DataFrame:
 def trends_frame(t: Tables, results: DataFrame | None = None,
                  tests: DataFrame | None = None) -> DataFrame:
     """Trend rows carrying the internal ids (test_id, biomarker_id)."""
-    numeric = enriched_results(t, numeric_only=True, results=results, tests=tests, dedupe=False)
-    return with_trend_columns(numeric, copies=True)
+    numeric = enriched_results(t, numeric_only=True, results=results, tests=tests)
+    return with_trend_columns(numeric)
 
 
 def mart_biomarker_trends(t: Tables) -> DataFrame:

@@ -4,11 +4,10 @@
 report's account and the catalog.  Joins run results -> catalog (broadcast,
 the catalog is a bounded dimension) -> reports (shuffle on ``test_id``) ->
 accounts (shuffle on ``user_id``, or broadcast when Spark measures a side as
-small).  Repeated copies of a result are removed after hash-partitioning the
-results on ``test_id``: the report join needs exactly that partitioning, so
-the exchange is shared, and the de-duplication runs after it without a
-map-side combine (copies are rare, so combining before the shuffle would
-hash every row for almost nothing).
+small).  Repeated copies of a result are removed first, with a map-side
+combine: whatever the number of copies of one result, each task ships at
+most one of them, so even a result copied into a large share of all rows
+never gathers in one task.
 """
 
 from __future__ import annotations
@@ -48,7 +47,7 @@ def enriched_results(t: Tables, *, numeric_only: bool = False, any_status: bool
     if numeric_only:
         res = res.where(F.col("value_numeric").isNotNull())
     if dedupe and not res.isStreaming:
-        res = res.repartition("test_id").distinct()
+        res = res.distinct()
     rep = tests if tests is not None else t.blood_tests
     rep = (rep.where(F.col("deleted_at").isNull()) if any_status else visible_tests(rep))
     rep = rep.select("test_id", "user_id", "test_date", "lab_name")
@@ -91,12 +90,17 @@ def user_test_history(tests: DataFrame, user_ids: DataFrame | None = None) -> Da
 
 
 def user_latest_tests(tests: DataFrame) -> DataFrame:
-    """Each user's newest live report, whatever its status."""
+    """Each user's newest live report (latest draw date, then highest report
+    id), whatever its status.
+
+    A max-by aggregate rather than a window: it combines map-side, so a user
+    with a very large number of reports costs one row per task in the
+    shuffle.
+    """
     live = tests.where(F.col("deleted_at").isNull())
-    return (live.select("user_id", "test_id", "test_date", "lab_name", "uploaded_at")
-            .withColumn("_rank", F.row_number().over(_newest_first("user_id")))
-            .where(F.col("_rank") == 1)
-            .drop("_rank"))
+    return (live.groupBy("user_id")
+            .agg(F.max(F.struct("test_date", "test_id", "lab_name", "uploaded_at")).alias("_m"))
+            .select("user_id", "_m.test_id", "_m.test_date", "_m.lab_name", "_m.uploaded_at"))
 
 
 def recent_uploads(tests: DataFrame, k: int = 100) -> DataFrame:

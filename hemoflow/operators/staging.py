@@ -48,11 +48,10 @@ def distinct_results(results: DataFrame) -> DataFrame:
     """One row per ``biomarker_id``.
 
     Rows repeated under one id are exact copies of one result (the feed can
-    deliver a row twice), so removing equal rows is exact.  Rows are hashed
-    on the id first and de-duplicated after the exchange: copies are rare,
-    so a map-side combine would hash every row for almost nothing.
+    deliver a row twice), so removing equal rows is exact.  The distinct
+    combines map-side, so many copies of one result never meet in one task.
     """
-    return results.repartition("biomarker_id").distinct()
+    return results.distinct()
 
 
 def stg_biomarkers(results: DataFrame, text_fallback: bool = False) -> DataFrame:
