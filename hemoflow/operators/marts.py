@@ -107,24 +107,32 @@ def mart_biomarker_statistics(t: Tables) -> DataFrame:
 
 
 def summary_of(enriched: DataFrame) -> DataFrame:
-    """Per-user summary of visible results.
-
-    Distinct reports and types are counted with two-level aggregates (first
-    per user and report, or user and type, then per user).  Every level
-    groups by ``user_id``, so all of them run on the partitioning the account
-    join produced; ``count_distinct`` would expand rows and lose it.
+    """Per-user summary of visible results, in one pass.
+
+    Rows are first combined per (user, report, type); a window per (user,
+    report) and one per (user, type) mark the first row of each report and
+    of each type, and a final per-user aggregate counts the marks.  Every
+    step is keyed by ``user_id``, so all run on the partitioning of the
+    account join, and the join is computed once (``count_distinct`` would
+    expand rows and lose that partitioning; separate per-report and per-type
+    branches would each repeat the join).
     """
     keys = ["user_id", "first_name", "last_name", "email"]
-    per_test = (enriched.groupBy(*keys, "test_id")
-                .agg(F.max("test_date").alias("_date"),
-                     F.sum(is_flagged().cast("long")).alias("_flagged")))
-    per_user = (per_test.groupBy(*keys)
-                .agg(F.count(F.lit(1)).alias("total_tests"),
-                     F.max("_date").alias("latest_test_date"),
-                     F.sum("_flagged").alias("abnormal_results_count")))
-    per_type = (enriched.groupBy("user_id", "biomarker_type_id").agg(F.count(F.lit(1)).alias("_r"))
-                .groupBy("user_id").agg(F.count(F.lit(1)).alias("unique_biomarkers_tracked")))
-    return per_user.join(per_type, "user_id").select(*SUMMARY_COLUMNS)
+    pairs = (enriched.groupBy(*keys, "test_id", "biomarker_type_id")
+             .agg(F.max("test_date").alias("_date"),
+                  F.sum(is_flagged().cast("long")).alias("_flagged")))
+    first_of_test = F.row_number().over(
+        Window.partitionBy("user_id", "test_id").orderBy("biomarker_type_id")) == 1
+    first_of_type = F.row_number().over(
+        Window.partitionBy("user_id", "biomarker_type_id").orderBy("test_id")) == 1
+    marked = (pairs.withColumn("_new_test", first_of_test.cast("long"))
+              .withColumn("_new_type", first_of_type.cast("long")))
+    return (marked.groupBy(*keys)
+            .agg(F.sum("_new_test").alias("total_tests"),
+                 F.max("_date").alias("latest_test_date"),
+                 F.sum("_new_type").alias("unique_biomarkers_tracked"),
+                 F.sum("_flagged").alias("abnormal_results_count"))
+            .select(*SUMMARY_COLUMNS))
 
 
 def mart_user_health_summary(t: Tables) -> DataFrame:
