@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hemoflow.operators.results import enriched_results
 from hemoflow.schema import HIGH_FLAGS, LOW_FLAGS
+from hemoflow.session import work_dir
 from hemoflow.sources.tables import Tables
 
 GROUP = ("biomarker_type_id", "unit")
@@ -59,9 +60,14 @@ def reference_intervals(t: Tables, min_rows: int = 120) -> DataFrame:
     numeric = enriched_results(t, numeric_only=True).select(*GROUP, "value_numeric", "user_id")
     # one pass over the joined results feeds both the value histogram and the
     # (group, user) pairs: grouping sets expand each row once per set
+    # the aggregate is checkpointed (it holds one row per distinct value and
+    # per distinct user of a group, far fewer than the results) so the two
+    # uses below do not each repeat the join
+    work_dir(t.spark)
     sets = (numeric.groupingSets([[*GROUP, "value_numeric"], [*GROUP, "user_id"]],
                                  *GROUP, "value_numeric", "user_id")
-            .agg(F.count(F.lit(1)).alias("_c"), F.grouping_id().alias("_set")))
+            .agg(F.count(F.lit(1)).alias("_c"), F.grouping_id().alias("_set"))
+            .checkpoint())
     by_value = F.col("_set") == 1
     hist = sets.where(by_value).select(*GROUP, "value_numeric", "_c")
     users = (sets.where(~by_value).groupBy(*GROUP)

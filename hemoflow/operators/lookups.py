@@ -169,11 +169,13 @@ def user_biomarker_series(t: Tables, tests: DataFrame) -> DataFrame:
     of the given reports.
 
     The pairs come from the named reports' visible results (text results
-    included); a semi join on them keeps whole series before the trend
-    window runs, so only affected series are sorted.
+    included), found by joining only those reports' results; a semi join on
+    the pairs then keeps whole series before the trend window runs, so only
+    affected series are sorted.
     """
     named = tests.select("test_id").distinct()
-    pairs = (enriched_results(t).join(named, "test_id", "left_semi")
+    on_named = t.biomarkers.join(named, "test_id", "left_semi")
+    pairs = (enriched_results(t, results=on_named)
              .select("user_id", "biomarker_type_id").distinct())
     numeric = enriched_results(t, numeric_only=True).join(
         pairs, ["user_id", "biomarker_type_id"], "left_semi")
