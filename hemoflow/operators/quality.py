@@ -187,20 +187,34 @@ SOURCE_PARENTS = {("blood_tests", "user_id"): ("users", "user_id"),
 
 
 def source_test_report(t: Tables) -> DataFrame:
-    """Runs every declared source test and reports failures per test; one
-    failing test never stops the others, as each is its own aggregate."""
+    """Runs every declared source test and reports failures per test.
+
+    The not-null tests of a table share one aggregate (one scan); unique
+    tests are map-side combined groupings and relationship tests anti
+    joins.  Each test is its own row, so a failing test never hides the
+    others."""
     frames = []
+    not_null: dict[str, list[str]] = {}
+    for table, col, test in SOURCE_TESTS:
+        if test == "not_null":
+            not_null.setdefault(table, []).append(col)
+    for table, cols in not_null.items():
+        counts = t.table(table).agg(*[F.count(F.when(F.col(c).isNull(), True)).alias(c)
+                                      for c in cols])
+        frames.append(counts.unpivot([], cols, "column_name", "failures")
+                      .select(F.lit(table).alias("table_name"), "column_name",
+                              F.lit("not_null").alias("test"), "failures"))
     for table, col, test in SOURCE_TESTS:
         df = t.table(table)
         if test == "unique":
             failures = check_unique(df, (col,)).agg(F.count(F.lit(1)).alias("failures"))
-        elif test == "not_null":
-            failures = df.agg(F.count(F.when(F.col(col).isNull(), True)).alias("failures"))
-        else:
+        elif test == "relationships":
             parent, pk = SOURCE_PARENTS[(table, col)]
             failures = (check_relationship(df.select(col), col, t.table(parent), pk)
                         .agg(F.count(F.lit(1)).alias("failures")))
+        else:
+            continue
         frames.append(failures.select(F.lit(table).alias("table_name"),
                                       F.lit(col).alias("column_name"), F.lit(test).alias("test"),
-                                      "failures", (F.col("failures") == 0).alias("passed")))
-    return union_all(frames)
+                                      "failures"))
+    return union_all(frames).withColumn("passed", F.col("failures") == 0)
