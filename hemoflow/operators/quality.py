@@ -56,18 +56,19 @@ def check_unique_keys(t: Tables) -> DataFrame:
     return union_all(frames)
 
 
+def check_nulls(df: DataFrame, key: str, cols: tuple[str, ...]) -> DataFrame:
+    """(column_name, row_key) for each NULL among ``cols``, in one scan."""
+    names = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
+    return (df.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]))
+            .select(F.explode(names).alias("column_name"), F.col(key).alias("row_key"))
+            .where(F.col("column_name").isNotNull()))
+
+
 def check_not_null(t: Tables) -> DataFrame:
     """(table, column, row key) for each NULL in a required column."""
-    frames = []
-    for table in CHECKED_TABLES:
-        spec = SPECS[table]
-        names = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.required])
-        frames.append(
-            t.table(table)
-            .where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required]))
-            .select(F.lit(table).alias("table_name"), F.explode(names).alias("column_name"),
-                    F.col(spec.key).alias("row_key"))
-            .where(F.col("column_name").isNotNull()))
+    frames = [check_nulls(t.table(table), SPECS[table].key, SPECS[table].required)
+              .select(F.lit(table).alias("table_name"), "column_name", "row_key")
+              for table in CHECKED_TABLES]
     return union_all(frames).distinct()
 
 
