@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemoflow.operators.quality import check_relationship, check_unique
+from hemoflow.operators.quality import RELATIONSHIPS, check_relationship, check_unique
 from hemoflow.schema import SPECS, TableSpec
 from hemoflow.session import work_dir
 
@@ -99,7 +99,6 @@ def validate(table: str, rows: DataFrame, tables: dict[str, DataFrame]) -> None:
 
 
 def _references(table: str):
-    from hemoflow.operators.quality import RELATIONSHIPS
     return [r for r in RELATIONSHIPS if r[0] == table]
 
 

@@ -11,7 +11,7 @@ readers switch to it only once it is complete.
 ``incremental_trends_refresh`` keeps a fingerprint of every series (row
 count and a sum of row hashes over everything a trend row depends on).  A
 run recomputes the trend window only for series whose fingerprint changed,
-appeared or vanished, and carries the other series' stored rows over.
+appeared or vanished, and rewrites only the hash buckets holding them.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from hemoflow.operators.marts import (STATISTICS_COLUMNS, SUMMARY_COLUMNS, TREND
                                       statistics_of, summary_of, with_trend_columns)
 from hemoflow.operators.results import enriched_results
 from hemoflow.session import work_dir
-from hemoflow.sources.store import TableStore
+from hemoflow.sources.store import BucketedTable, TableStore
 from hemoflow.sources.tables import Tables
 
 MARTS = ("mart_biomarker_trends", "mart_biomarker_statistics", "mart_user_health_summary")
@@ -108,28 +108,44 @@ def series_fingerprints(numeric: DataFrame) -> DataFrame:
                     F.xxhash64("_sum").alias("digest")))
 
 
-def incremental_trends_refresh(t: Tables, store: TableStore) -> DataFrame:
-    """Bring the stored trends mart up to date, recomputing only affected
-    series; the result always equals the mart computed in full."""
+def incremental_trends_refresh(t: Tables, store: TableStore, buckets: int = 32) -> DataFrame:
+    """Bring the stored trends mart up to date, rewriting only the hash
+    buckets that hold affected series; the result always equals the mart
+    computed in full.
+
+    The mart and the series fingerprints are bucketed tables
+    (:class:`BucketedTable`): a run compares fingerprints, recomputes the
+    trend window only for affected series, and writes new versions of just
+    their buckets (the other series of those buckets are carried over), then
+    records the new fingerprints of the same buckets.  A run stopped before
+    the fingerprints are recorded is simply redone by the next one.
+    """
     spark = t.spark
     work_dir(spark)
+    mart = BucketedTable(store, "incremental_trends", buckets)
+    prints = BucketedTable(store, "incremental_trends_fingerprints", buckets)
+    bucket = mart.bucket_of(*SERIES_KEYS)
     numeric = enriched_results(t, numeric_only=True).checkpoint()
-    now_prints = series_fingerprints(numeric).checkpoint()
-    name = "incremental_trends"
-    had_state = store.exists(name) and store.exists(f"{name}_fingerprints")
-    if had_state:
-        before = store.read(f"{name}_fingerprints")
-        old = store.read(name)
-        cur, prev = now_prints.alias("c"), before.alias("p")
+    trend_schema = with_trend_columns(numeric).select(*TRENDS_COLUMNS).schema
+    now_prints = series_fingerprints(numeric).withColumn("_bucket", bucket).checkpoint()
+    if mart.exists() and prints.exists():
+        cur = now_prints.alias("c")
+        prev = prints.read(FINGERPRINT_SCHEMA).withColumn("_bucket", bucket).alias("p")
         affected = (cur.join(prev, SERIES_KEYS, "full_outer")
                     .where(~F.col("c.rows").eqNullSafe(F.col("p.rows"))
                            | ~F.col("c.digest").eqNullSafe(F.col("p.digest")))
-                    .select(*SERIES_KEYS))
-        fresh = with_trend_columns(numeric.join(affected, SERIES_KEYS, "left_semi"))
-        kept = old.join(affected, SERIES_KEYS, "left_anti")
-        mart = kept.select(*TRENDS_COLUMNS).unionByName(fresh.select(*TRENDS_COLUMNS))
+                    .select(*SERIES_KEYS, F.coalesce("c._bucket", "p._bucket").alias("_bucket"))
+                    .checkpoint())
+        covered = {r[0] for r in affected.select("_bucket").distinct().collect()}
+        if not covered:
+            return mart.read(trend_schema)
+        kept = mart.read(trend_schema, covered).join(affected, SERIES_KEYS, "left_anti")
+        fresh = with_trend_columns(numeric.join(affected.drop("_bucket"), SERIES_KEYS,
+                                                "left_semi")).select(*TRENDS_COLUMNS)
+        rows = kept.select(*TRENDS_COLUMNS).unionByName(fresh)
     else:
-        mart = with_trend_columns(numeric).select(*TRENDS_COLUMNS)
-    written = store.write(name, mart)
-    store.write(f"{name}_fingerprints", now_prints)
-    return written
+        covered = set(range(buckets))
+        rows = with_trend_columns(numeric).select(*TRENDS_COLUMNS)
+    mart.write(rows.withColumn("_bucket", bucket), "_bucket", covered)
+    prints.write(now_prints.where(F.col("_bucket").isin(sorted(covered))), "_bucket", covered)
+    return mart.read(trend_schema)

@@ -14,10 +14,13 @@ operator, not something a job does behind a reader's back.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hemoflow.session import work_dir
+
 _VERSION = re.compile(r"^v=(\d+)$")
 _RUN = re.compile(r"^run=(\d+)$")
 
@@ -94,14 +97,12 @@ class TableStore:
 
 # Bump when the layout or meaning of stored job state changes, so state
 # written by an older release is never read back by a newer one.
-STATE_FORMAT = 3
+STATE_FORMAT = 4
 
 
 def input_digest(spark: SparkSession, dataset_path: str) -> str:
     """A short digest of the files directly under ``dataset_path`` (names,
     sizes and modification times) and the state format."""
-    import hashlib
-
     fs, path, _ = _fs(spark, dataset_path)
     parts = [f"format={STATE_FORMAT}"]
     if fs.exists(path):
@@ -121,7 +122,71 @@ def dataset_store(spark: SparkSession, dataset_path: str, job: str,
     files, so separate jobs never see each other's state, and a rerun on
     unchanged input finds the state of the earlier run.
     """
-    from hemoflow.session import work_dir
     base = (root or work_dir(spark)).rstrip("/")
     tag = re.sub(r"[^A-Za-z0-9._-]+", "_", dataset_path.strip("/")) or "dataset"
     return TableStore(spark, f"{base}/hemoflow/{tag}/{job}/{input_digest(spark, dataset_path)}")
+
+
+class BucketedTable:
+    """A table split into hash buckets whose runs rewrite only some buckets.
+
+    Run ``n`` writes its rows under ``<root>/<name>/run=<n>/bucket=<b>`` and
+    then a manifest ``<root>/<name>/manifest/run=<n>`` listing the buckets it
+    covers (a covered bucket with no rows is empty).  Readers take, for
+    every bucket, the newest run whose manifest is committed; a run that
+    stopped before its manifest is never read.  A refresh that touches a few
+    buckets therefore leaves every other bucket's files untouched.  Choose
+    ``buckets`` so a bucket holds a few hundred megabytes of the table.
+    """
+
+    def __init__(self, store: TableStore, name: str, buckets: int = 32):
+        self.spark = store.spark
+        self.buckets = buckets
+        self.path = f"{store.root}/{name}"
+        self._dirs = TableStore(store.spark, self.path)
+
+    def bucket_of(self, *cols: str):
+        """The bucket of a row, from the given key columns."""
+        from pyspark.sql import functions as F
+        return F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
+
+    def _latest_runs(self) -> dict[int, int]:
+        """bucket -> newest committed run covering it (at most one entry per
+        bucket, so this stays small)."""
+        latest: dict[int, int] = {}
+        for run, ok in self._dirs._versions("manifest", _RUN):
+            if not ok:
+                continue
+            for row in self.spark.read.parquet(f"{self.path}/manifest/run={run}").collect():
+                latest[row["bucket"]] = max(latest.get(row["bucket"], 0), run)
+        return latest
+
+    def exists(self) -> bool:
+        return bool(self._latest_runs())
+
+    def read(self, schema, buckets: set[int] | None = None) -> DataFrame:
+        """The current rows (of ``buckets`` only, when given)."""
+        fs, _, jvm = _fs(self.spark, self.path)
+        paths = []
+        for bucket, run in sorted(self._latest_runs().items()):
+            if buckets is not None and bucket not in buckets:
+                continue
+            p = f"{self.path}/run={run}/bucket={bucket}"
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(p)):
+                paths.append(p)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def write(self, df: DataFrame, bucket_col: str, covered: set[int]) -> None:
+        """Write ``df`` (its bucket in ``bucket_col``) as the next run, covering
+        the ``covered`` buckets."""
+        fs, path, _ = _fs(self.spark, self.path)
+        names = [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
+        taken = [int(m.group(1)) for m in (_RUN.match(n) for n in names) if m]
+        taken += [r for r, _ in self._dirs._versions("manifest", _RUN)]
+        run = max(taken + [0]) + 1
+        (df.withColumnRenamed(bucket_col, "bucket").repartition("bucket")
+         .write.partitionBy("bucket").mode("errorifexists").parquet(f"{self.path}/run={run}"))
+        (self.spark.createDataFrame([(int(b),) for b in sorted(covered)], "bucket int")
+         .coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/manifest/run={run}"))

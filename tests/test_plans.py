@@ -144,3 +144,24 @@ def test_incremental_refresh_tracks_changes(spark, folder, scratch):
                         biomarker_types=t.biomarker_types)
     out = refresh.incremental_trends_refresh(changed, store)
     assert same_rows(out.collect(), marts.mart_biomarker_trends(changed).collect())
+
+
+def test_incremental_refresh_rewrites_only_affected_buckets(spark, folder, scratch):
+    t = read_tables(spark, folder)
+    store = TableStore(spark, os.path.join(scratch, "inc2"))
+    first = refresh.incremental_trends_refresh(t, store, buckets=64)
+    assert same_rows(first.collect(), marts.mart_biomarker_trends(t).collect())
+    again = refresh.incremental_trends_refresh(t, store, buckets=64)
+    assert same_rows(again.collect(), first.collect())
+    runs = sorted(os.listdir(os.path.join(scratch, "inc2", "incremental_trends", "manifest")))
+    assert len([r for r in runs if r.startswith("run=")]) == 1
+    one_user = t.users.select("user_id").orderBy("user_id").limit(1)
+    fewer = t.biomarkers.join(
+        t.blood_tests.join(one_user, "user_id", "left_semi").select("test_id"), "test_id",
+        "left_anti")
+    changed = t.replace(biomarkers=fewer)
+    out = refresh.incremental_trends_refresh(changed, store, buckets=64)
+    assert same_rows(out.collect(), marts.mart_biomarker_trends(changed).collect())
+    newest = os.path.join(scratch, "inc2", "incremental_trends", "run=2")
+    written = [d for d in os.listdir(newest) if d.startswith("bucket=")]
+    assert 0 < len(written) < 64
