@@ -41,33 +41,16 @@ def oldest_first(*partition: str) -> Window:
             .orderBy("test_date", "test_id", "biomarker_id"))
 
 
-def drop_adjacent_copies(rows: DataFrame) -> DataFrame:
-    """Remove repeated copies of a result inside the series window.
-
-    Copies share report, date and result id, so in series order they sit
-    next to each other; dropping each row equal in id to its predecessor
-    needs no aggregate, and the windows computed next reuse the same sort.
-    For inputs known to hold few copies of any one result; otherwise remove
-    copies before the shuffle (``enriched_results`` does).
-    """
-    w = newest_first()
-    return (rows.withColumn("_prev_id", F.lag("biomarker_id").over(w))
-            .where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("biomarker_id")))
-            .drop("_prev_id"))
-
-
-def with_trend_columns(numeric: DataFrame, copies: bool = False) -> DataFrame:
-    """Add previous value, change and sequence (1 = newest) to numeric results.
+def with_trend_columns(numeric: DataFrame) -> DataFrame:
+    """Add previous value, change and sequence (1 = newest) to numeric results
+    (one row per result).
 
     Looking one row ahead in newest-first order is looking back in date
-    order, so both columns come from a single sort.  ``copies`` says the
-    input may still hold repeated copies of a result; they are dropped in
-    the same window.
+    order, so both columns come from a single sort.
     """
     w = newest_first()
-    rows = drop_adjacent_copies(numeric) if copies else numeric
     previous = F.lead("value_numeric").over(w)
-    return (rows
+    return (numeric
             .withColumn("previous_value", previous)
             .withColumn("change_from_previous", F.col("value_numeric") - F.col("previous_value"))
             .withColumn("test_sequence", F.row_number().over(w).cast("long")))

@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemoflow.functions.expressions import strip_ws
 from hemoflow.functions.parsing import (exceeds_two_place_range, is_plain_decimal,
                                         looks_numeric, value_rest)
 from hemoflow.schema import FLAGS, GENDERS, OPERATORS, SPECS, STATUSES

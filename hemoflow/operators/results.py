@@ -40,8 +40,9 @@ def enriched_results(t: Tables, *, numeric_only: bool = False, any_status: bool
     processed, the report's account is live, and its type is in the catalog.
     ``numeric_only`` keeps results with a number, filtering at the scan.
     Carries ``biomarker_id`` so callers can order same-day readings.  With
-    ``dedupe=False`` repeated copies of a result are kept (for callers that
-    drop them in their own window, see :func:`drop_adjacent_copies`).
+    ``dedupe=False``, and always for a streaming input (streams drop repeats
+    with their own de-duplication state), repeated copies of a result are
+    kept.
     """
     res = (results if results is not None else t.biomarkers).select(*RESULT_COLUMNS)
     if numeric_only:
