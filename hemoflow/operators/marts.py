@@ -90,31 +90,30 @@ def mart_biomarker_statistics(t: Tables) -> DataFrame:
 
 
 def summary_of(enriched: DataFrame) -> DataFrame:
-    """Per-user summary of visible results, in one pass.
-
-    Rows are first combined per (user, report, type); a window per (user,
-    report) and one per (user, type) mark the first row of each report and
-    of each type, and a final per-user aggregate counts the marks.  Every
-    step is keyed by ``user_id``, so all run on the partitioning of the
-    account join, and the join is computed once (``count_distinct`` would
-    expand rows and lose that partitioning; separate per-report and per-type
-    branches would each repeat the join).
+    """Per-user summary of visible results, in one pass without sorts.
+
+    Results are first combined per (user, report) with the report's set of
+    types; the sets are exploded with a marker on one row per report, and a
+    per-user aggregate counts the markers (distinct reports) and collects
+    the distinct types.  A type set is bounded by the catalog's size, so no
+    aggregate holds more than the catalog per user.  Every step groups by
+    ``user_id`` and combines map-side, so all of them run on the partitioning
+    of the account join, and the join is computed once (``count_distinct``
+    would expand rows and lose that partitioning).
     """
     keys = ["user_id", "first_name", "last_name", "email"]
-    pairs = (enriched.groupBy(*keys, "test_id", "biomarker_type_id")
-             .agg(F.max("test_date").alias("_date"),
-                  F.sum(is_flagged().cast("long")).alias("_flagged")))
-    first_of_test = F.row_number().over(
-        Window.partitionBy("user_id", "test_id").orderBy("biomarker_type_id")) == 1
-    first_of_type = F.row_number().over(
-        Window.partitionBy("user_id", "biomarker_type_id").orderBy("test_id")) == 1
-    marked = (pairs.withColumn("_new_test", first_of_test.cast("long"))
-              .withColumn("_new_type", first_of_type.cast("long")))
-    return (marked.groupBy(*keys)
-            .agg(F.sum("_new_test").alias("total_tests"),
+    per_test = (enriched.groupBy(*keys, "test_id")
+                .agg(F.max("test_date").alias("_date"),
+                     F.sum(is_flagged().cast("long")).alias("_flagged"),
+                     F.collect_set("biomarker_type_id").alias("_types")))
+    rows = per_test.select(*keys, "_date", "_flagged",
+                           F.posexplode("_types").alias("_pos", "_type"))
+    first = (F.col("_pos") == 0).cast("long")
+    return (rows.groupBy(*keys)
+            .agg(F.sum(first).alias("total_tests"),
                  F.max("_date").alias("latest_test_date"),
-                 F.sum("_new_type").alias("unique_biomarkers_tracked"),
-                 F.sum("_flagged").alias("abnormal_results_count"))
+                 F.size(F.collect_set("_type")).cast("long").alias("unique_biomarkers_tracked"),
+                 F.sum(first * F.col("_flagged")).alias("abnormal_results_count"))
             .select(*SUMMARY_COLUMNS))
 
 
