@@ -45,6 +45,8 @@ def check_unique(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
 
 
 def check_unique_keys(t: Tables) -> DataFrame:
+    """Values of the declared unique keys that occur in two or more rows,
+    exact repeated rows included; NULL-bearing values are exempt."""
     frames = []
     for table, cols in UNIQUE_KEYS:
         dup = check_unique(t.table(table), cols)
@@ -80,6 +82,8 @@ def check_relationship(child: DataFrame, fk: str, parent: DataFrame, pk: str) ->
 
 
 def check_relationships(t: Tables) -> DataFrame:
+    """References to reports, accounts or catalog types that do not exist,
+    one row per reference and child row key."""
     frames = []
     for child, fk, parent, pk in RELATIONSHIPS:
         key = SPECS[child].key
@@ -95,6 +99,8 @@ def check_accepted_values(df: DataFrame, col: str, values: tuple[str, ...]) -> D
 
 
 def check_accepted(t: Tables) -> DataFrame:
+    """Genders and report statuses outside their declared lists (exact,
+    case-sensitive; NULL passes)."""
     frames = []
     for table, col, values in (("users", "gender", GENDERS), ("blood_tests", "status", STATUSES)):
         key = SPECS[table].key
@@ -127,6 +133,7 @@ def check_range(df: DataFrame, col: str, lo: float, hi: float) -> DataFrame:
 
 
 def check_confidence_range(t: Tables) -> DataFrame:
+    """Mappings whose confidence lies outside 0 to 1 (bounds and NULL pass)."""
     return (check_range(t.biomarker_mappings, "confidence_score", 0, 1)
             .select("mapping_id", "raw_name", "confidence_score"))
 
@@ -165,6 +172,8 @@ def decimal_fit_reason(raw: str = "raw_value") -> F.Column:
 
 
 def check_decimal_fit(t: Tables) -> DataFrame:
+    """Extracted values that look numeric but cannot be stored as a number
+    with two decimals, with the reason."""
     lines = t.extracted_results.select("line_id", "raw_value").distinct()
     return (lines.withColumn("reason", decimal_fit_reason("raw_value"))
             .where(F.col("reason").isNotNull()))
