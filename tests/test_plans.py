@@ -165,3 +165,12 @@ def test_incremental_refresh_rewrites_only_affected_buckets(spark, folder, scrat
     newest = os.path.join(scratch, "inc2", "incremental_trends", "run=2")
     written = [d for d in os.listdir(newest) if d.startswith("bucket=")]
     assert 0 < len(written) < 64
+
+
+@pytest.mark.parametrize("name", list(views.VIEW_NAMES))
+def test_views_equal_the_jobs_of_the_same_name(spark, folder, name):
+    views.publish_views(spark, folder)
+    via_sql = [tuple(r) for r in spark.table(name).collect()]
+    via_frames = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
+    assert spark.table(name).columns == getattr(jobs, name)(spark, folder).columns
+    assert same_rows(via_sql, via_frames)
