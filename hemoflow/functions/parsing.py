@@ -59,5 +59,17 @@ def exceeds_two_place_range(rest: Column) -> Column:
 
 def two_place_value(rest: Column) -> Column:
     """A plain decimal rounded half away from zero to two places, as
-    decimal(10,2); callers check the range first."""
-    return F.round(rest.cast("decimal(38,18)"), 2).cast("decimal(10,2)")
+    decimal(10,2); callers check the range first.
+
+    Rounding half away from zero at two places depends only on the first
+    three fractional digits, so the value is rebuilt from its sign, its
+    integer digits without leading zeros and those three digits before the
+    one rounding step: exact for any number of digits, with no intermediate
+    rounding that could push a value over the range.
+    """
+    sign = F.when(rest.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    integer = F.regexp_replace(F.regexp_extract(rest, r"^-?([0-9]+)", 1), r"^0+", "")
+    fraction = F.rpad(F.regexp_extract(rest, r"\.([0-9]+)$", 1), 3, "0")
+    exact = F.concat(sign, F.when(integer == "", F.lit("0")).otherwise(integer), F.lit("."),
+                     fraction)
+    return F.round(exact.cast("decimal(12,3)"), 2).cast("decimal(10,2)")

@@ -97,7 +97,7 @@ class TableStore:
 
 # Bump when the layout or meaning of stored job state changes, so state
 # written by an older release is never read back by a newer one.
-STATE_FORMAT = 4
+STATE_FORMAT = 5
 
 
 def input_digest(spark: SparkSession, dataset_path: str) -> str:
