@@ -1,14 +1,13 @@
 """Connected components and the two clustering jobs built on them.
 
-``connected_components`` runs minimum-label propagation with pointer
-jumping: each round every node takes the smallest label among itself and
-its neighbours, then jumps to its label's label.  Labels only decrease and
-always name a node of the same component, so at the fixed point every node
-carries its component's smallest node.  Pointer jumping halves label chains
-each round, so rounds grow with the logarithm of component depth rather
-than its diameter.  Each round is two joins and an aggregate; labels are
-checkpointed to the shared checkpoint folder every round so lineage stays
-short and a lost executor only costs the current round.
+``connected_components`` alternates two steps on the edges: every node hangs
+its larger neighbours on its smallest neighbour, then its smaller neighbours
+and itself on the smallest of them.  Both keep components whole, and the edges
+end as stars around each component's smallest node.  Rounds grow with the
+logarithm of the longest chain, not with its length, and there is no limit on
+them.  Each round is two joins and two aggregates; the edges are checkpointed
+to the shared checkpoint folder every round, so lineage stays short and a lost
+executor only costs the current round.
 
 Groups of equal keys are linked as stars (every member to the group's
 smallest member), never as all pairs, so the edge count is linear even when
@@ -36,42 +35,44 @@ def star_edges(df: DataFrame, node: str, key: str) -> DataFrame:
             .select(F.col(node).alias("src"), F.col("_hub").alias("dst")))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns src, dst) and
     of ``nodes`` (column node); the component is its smallest node.
 
     Node values may be of any orderable type, structs included.
     """
-    spark = edges.sparkSession
-    work_dir(spark)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_m"))
-    labels = labels.select("node", F.least("node", "_m").alias("label"))
-    if nodes is not None:
-        lonely = nodes.select("node").distinct().join(labels, "node", "left_anti")
-        labels = labels.unionByName(lonely.select("node", F.col("node").alias("label")))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        seen = (both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("_l")),
-                          "dst")
-                .groupBy(F.col("src").alias("node")).agg(F.min("_l").alias("_seen")))
-        step = (labels.join(seen, "node", "left")
-                .select("node", F.least("label", F.coalesce("_seen", "label")).alias("label")))
-        jump = step.select(F.col("node").alias("label"), F.col("label").alias("_next"))
-        nxt = (step.join(jump, "label", "left")
-               .select("node", F.least("label", F.coalesce("_next", "label")).alias("label"))
-               .checkpoint())
-        changed = (nxt.join(labels.select("node", F.col("label").alias("_old")), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = nxt
-        if changed == 0:
+    work_dir(edges.sparkSession)
+
+    def settle(links: DataFrame) -> tuple[DataFrame, tuple]:
+        links = links.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+        digest = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        return links, tuple(digest)
+
+    links, state = settle(edges.select(F.greatest("src", "dst").alias("src"),
+                                       F.least("src", "dst").alias("dst")))
+    while True:
+        # every larger neighbour of a node moves to the node's smallest neighbour
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        hubs = both.groupBy("src").agg(F.min("dst").alias("_hub"))
+        hubs = hubs.select("src", F.least("src", "_hub").alias("_hub"))
+        links = (both.where(F.col("dst") > F.col("src")).join(hubs, "src")
+                 .select(F.col("dst").alias("src"), F.col("_hub").alias("dst")).distinct())
+        # every node and its smaller neighbours move to the smallest of them
+        hubs = links.groupBy("src").agg(F.min("dst").alias("_hub"))
+        moved = (links.join(hubs, "src")
+                 .select(F.explode(F.array(F.struct(F.col("dst").alias("src"), F.col("_hub").alias("dst")),
+                                           F.struct(F.col("src").alias("src"), F.col("_hub").alias("dst"))))
+                         .alias("e")).select("e.*"))
+        links, now = settle(moved)
+        if now == state:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select("node", F.col("label").alias("component"))
+        state = now
+    labels = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    rest = links.select(F.col("dst").alias("node"))
+    if nodes is not None:
+        rest = rest.unionByName(nodes.select("node"))
+    alone = rest.distinct().join(labels, "node", "left_anti")
+    return labels.unionByName(alone.select("node", F.col("node").alias("component")))
 
 
 def duplicate_user_clusters(t: Tables) -> DataFrame:
