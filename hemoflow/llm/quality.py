@@ -108,7 +108,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
             .select("doc_id", "quality", vector("text").alias("x"))
-            .orderBy("doc_id", "quality").toPandas())
+            .orderBy("doc_id", "quality").toArrow().to_pandas())
     if rows["quality"].nunique() < 2:
         width = len(features(""))
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)

@@ -1,15 +1,18 @@
 """Toxicity from class-conditional Kneser-Ney language models.
 
-Two character models of one order are counted, one over toxic and one over
-ordinary labelled documents.  Both discount what they have seen and give the
-rest to one shared backoff: the share of different contexts, in either class,
-that a character follows after the last few.  An expression that neither class knows therefore says
-nothing, one that is rare in a class is smoothed, and variants of a toxic word
-are recognised by the parts they share.
-
-A text's evidence is the difference of the two log-likelihoods divided by its
-length, over the whole text and over its most toxic stretch of ``WINDOW``
-characters, so that length doesn't dilute an insult.  A logistic curve through
+Two models of how words are spelt are counted, one over toxic and one over
+ordinary labelled documents.  As is usual for these models, an n-gram counts by
+the number of contexts that it is found in, here documents.  Both models
+discount what they have seen and give the rest to one shared backoff: the share
+of different contexts, in either class, that a character follows after the last
+few.  So an expression that neither class knows says nothing, one that is rare
+in a class is smoothed, and variants of a toxic word are recognised by the
+parts they share.
+
+The difference of the two log-likelihoods is summed for each word.  A text's
+evidence is the mean of its ``STRONGEST`` words, and the sum of what exceeds
+``CLEAR`` over the square root of the number of words, by which chance grows.  So
+length neither dilutes an insult nor looks like one.  A logistic curve through
 labelled documents that were not counted turns both into a probability.
 
 Counting covers every labelled document and combines equal n-grams before the
@@ -31,57 +34,69 @@ from pyspark.sql import functions as F
 
 from hemoflow.llm.text import broadcast_within
 
-#: Bytes of an n-gram; the last one is predicted from those before it.
-ORDER = 6
+#: Bytes of an n-gram, as many as an integer holds; the last one is predicted
+#: from those before it.
+ORDER = 8
 #: Bytes of the shorter n-gram that both classes back off to.
 BACKOFF = 4
-DISCOUNT = 0.75
-WINDOW = 48
-SLOTS = 1 << 21
+#: Documents taken off each n-gram's count.
+DISCOUNT = 4.0
+STRONGEST = 3
+CLEAR = 2.0
+SLOTS = 1 << 22
 #: Labelled documents, at most, that are set aside to fit the logistic curve.
 MAX_CALIBRATION = 8_000
+#: How much worse it is to miss a toxic document than to suspect an ordinary one.
+MISSED = 3.0
 MAX_BROADCAST_LABELS = 5_000_000
 _ODD = 0x9E3779B97F4A7C15
 
 
 def grams(text: str | None) -> np.ndarray:
-    """Every run of ``ORDER`` UTF-8 bytes of the lower-cased text, packed into
-    an integer.  A text that isn't blank begins and ends with a space."""
+    """For every UTF-8 byte of the lower-cased text, the run of up to ``ORDER``
+    bytes that ends there and reaches back to the space before its word, packed
+    into an integer.  Each word ends with a space of its own."""
     words = (text or "").lower().split()
     if not words:
         return np.empty(0, np.int64)
     raw = np.frombuffer((" " * ORDER + " ".join(words) + " ").encode("utf-8", "replace"), np.uint8)
-    out = np.zeros(len(raw) - ORDER + 1, np.int64)
-    for k in range(ORDER):
-        out = out << 8 | raw[k:k + len(out)]
-    return out
+    out = raw.astype(np.uint64)
+    for width in (1, 2, 4):
+        out = out[:-width] << np.uint64(8 * width) | out[width:]
+    at = np.arange(len(raw))
+    space = np.maximum.accumulate(np.where(raw == 32, at, 0))
+    size = np.minimum(at[ORDER - 1:] - space[ORDER - 2:-1] + 1, ORDER)
+    return (out & (~np.uint64(0) >> (8 * (ORDER - size)).astype(np.uint64))).view(np.int64)
 
 
 def slots_of(packed: np.ndarray) -> np.ndarray:
-    mixed = packed.astype(np.uint64) * np.uint64(_ODD)
-    return (mixed >> np.uint64(65 - SLOTS.bit_length())).astype(np.int64)
+    mixed = packed.view(np.uint64) * np.uint64(_ODD)
+    return (mixed >> np.uint64(65 - SLOTS.bit_length())).view(np.int64)
 
 
 def evidence(text: str | None, ratios: np.ndarray) -> tuple[float, float]:
-    """Mean log-likelihood ratio of the text and of its most toxic stretch."""
-    found = ratios[slots_of(grams(text))]
-    if not len(found):
+    """Mean log-likelihood ratio of the most toxic words, and the clear excess
+    of all words over the square root of their number."""
+    packed = grams(text)
+    if not len(packed):
         return 0.0, 0.0
-    total = np.concatenate([[0.0], np.cumsum(found, dtype=np.float64)])
-    width = min(WINDOW, len(found))
-    return total[-1] / len(found), (total[width:] - total[:-width]).max() / WINDOW
+    total = np.cumsum(ratios[slots_of(packed)], dtype=np.float64)
+    words = np.diff(total[(packed & 255) == 32], prepend=0.0)
+    strongest = np.partition(words, -min(STRONGEST, len(words)))[-STRONGEST:]
+    return (float(strongest.sum() / STRONGEST),
+            float(np.maximum(words - CLEAR, 0).sum() / np.sqrt(len(words))))
 
 
 def count_grams(docs: DataFrame, label: str = "toxic") -> DataFrame:
-    """(gram, toxic, ordinary): how often each n-gram occurs in either class."""
+    """(gram, toxic, ordinary): in how many documents of either class each n-gram occurs."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for kind in (0, 1):
                 texts = rows["text"][rows[label] == kind]
-                # a few documents at a time bound the memory
+                # some documents at a time, which bounds the memory
                 for start in range(0, len(texts), 500):
                     found, times = np.unique(
-                        np.concatenate([grams(t) for t in texts.iloc[start:start + 500]]),
+                        np.concatenate([np.unique(grams(t)) for t in texts.iloc[start:start + 500]]),
                         return_counts=True)
                     yield pd.DataFrame({"gram": found, "toxic": times * kind,
                                         "ordinary": times * (1 - kind)})
@@ -91,13 +106,13 @@ def count_grams(docs: DataFrame, label: str = "toxic") -> DataFrame:
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
-    """(gram, ratio, weight): logarithm of the toxic over the ordinary
+    """(gram, ratio, weight): the logarithm of the toxic over the ordinary
     probability of the n-gram's last byte after the others."""
     counts = counts.select("gram", "toxic", "ordinary",
-                           F.shiftright("gram", 8).alias("context"),
+                           F.shiftrightunsigned("gram", 8).alias("context"),
                            F.col("gram").bitwiseAND((1 << 8 * BACKOFF) - 1).alias("tail"))
     contexts = counts.groupBy("context").agg(*[x for c in ("toxic", "ordinary") for x in (
-        F.sum(c).alias(f"{c}_all"), F.count(F.when(F.col(c) > 0, 1)).alias(f"{c}_kinds"))])
+        F.sum(c).alias(f"{c}_all"), F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_taken"))])
     tails = counts.groupBy("tail").agg(F.count(F.lit(1)).alias("_follows"))
     around = F.shiftright("tail", 8)
     tails = (tails.withColumn("_around", around)
@@ -106,7 +121,7 @@ def log_ratios(counts: DataFrame) -> DataFrame:
 
     def probability(c: str) -> Column:
         known = (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))
-                 + DISCOUNT * F.col(f"{c}_kinds") * F.col("shared")) / F.col(f"{c}_all")
+                 + F.col(f"{c}_taken") * F.col("shared")) / F.col(f"{c}_all")
         return F.when(F.col(f"{c}_all") > 0, known).otherwise(F.col("shared"))
 
     return (counts.join(contexts, "context").join(tails, "tail")
@@ -119,17 +134,17 @@ class ToxicityModel:
     """The broadcast table of log ratios and the logistic curve's weights."""
 
     ratios: Broadcast
-    curve: tuple[float, float, float]
+    curve: np.ndarray
 
     def score(self, text: Column | str) -> Column:
         """Probability that a text is toxic; null counts as an empty text."""
-        ratios, (bias, whole, stretch) = self.ratios, self.curve
+        ratios, curve = self.ratios, self.curve
 
         @F.pandas_udf("double")
         def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
                 x = np.array([evidence(t, ratios.value) for t in texts]).reshape(-1, 2)
-                z = bias + x @ np.array([whole, stretch])
+                z = curve[0] + x @ curve[1:]
                 yield pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
         return apply(text)
 
@@ -156,7 +171,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_calibration: int = MAX_CALIBRATI
     table = (log_ratios(count_grams(counted).checkpoint())
              .mapInPandas(to_slots, "slot long, sum double, weight long")
              .groupBy("slot").agg((F.sum("sum") / F.sum("weight")).cast("float").alias("ratio"))
-             .toPandas())
+             .toArrow().to_pandas())
     ratios[table["slot"].to_numpy()] = table["ratio"].to_numpy()
     shipped = spark.sparkContext.broadcast(ratios)
 
@@ -166,24 +181,24 @@ def fit(docs: DataFrame, labels: DataFrame, max_calibration: int = MAX_CALIBRATI
             yield pd.Series([list(evidence(t, shipped.value)) for t in batch], dtype=object)
 
     rows = (texts.join(F.broadcast(known.where(aside)), "doc_id")
-            .select("doc_id", "toxic", both("text").alias("x")).orderBy("doc_id").toPandas())
+            .select("doc_id", "toxic", both("text").alias("x")).orderBy("doc_id").toArrow().to_pandas())
     if rows["toxic"].nunique() < 2:
-        return ToxicityModel(shipped, (-30.0, 0.0, 0.0))
+        return ToxicityModel(shipped, np.array([-30.0, 0.0, 0.0]))
     return ToxicityModel(shipped, fit_curve(np.stack(rows["x"]), rows["toxic"].to_numpy()))
 
 
-def fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float, float, float]:
+def fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4) -> np.ndarray:
     """Bias and weights of a logistic regression, by damped Newton steps on
-    standardised columns."""
+    standardised columns.  A toxic document weighs as much as ``MISSED`` others."""
     mean, scale = x.mean(0), x.std(0) + 1e-9
     z = np.column_stack([np.ones(len(x)), (x - mean) / scale])
-    w = np.zeros(3)
-    for _ in range(100):
+    w, weight = np.zeros(z.shape[1]), np.where(y == 1, MISSED, 1.0)
+    for _ in range(200):
         p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-        hessian = (z * (p * (1 - p))[:, None]).T @ z + ridge * len(x) * np.eye(3)
-        step = np.linalg.solve(hessian, z.T @ (p - y) + ridge * len(x) * w)
+        hessian = (z * (weight * p * (1 - p))[:, None]).T @ z + ridge * len(x) * np.eye(len(w))
+        step = np.linalg.solve(hessian, z.T @ (weight * (p - y)) + ridge * len(x) * w)
         w -= step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-8:
             break
     slopes = w[1:] / scale
-    return float(w[0] - slopes @ mean), float(slopes[0]), float(slopes[1])
+    return np.concatenate([[w[0] - slopes @ mean], slopes])
