@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Edits allowed for each character of an item.
-ERROR_RATE = 0.05
+ERROR_RATE = 0.08
 BLOCK_CHARS = 4_000_000
 MATCHES = "array<struct<item_id:bigint,start:int,end:int,distance:int>>"
 
