@@ -68,12 +68,16 @@ def fingerprint(text: Column | str, scale: int = SCALE, width: int = SHINGLE_WOR
     return apply(text)
 
 
-def containment(first: Column | str, second: Column | str) -> Column:
-    """How much of the smaller document the other one contains, 0 to 1,
-    estimated from two fingerprint columns.  A null counts as empty; two empty
-    fingerprints are alike."""
-    @F.pandas_udf("double")
-    def apply(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for a, b in batches:
-            yield pd.Series([overlap(x or "", y or "") for x, y in zip(a, b)], dtype=float)
-    return apply(first, second)
+def compare(text: Column | str, *others: Column | str, scale: int = SCALE,
+            width: int = SHINGLE_WORDS) -> Column:
+    """``prints``, the fingerprints of a text column and of the others, and
+    ``shared``, how much of the smaller document the other one contains (0 to 1)
+    for the text and each of the others.  A null counts as an empty text, and two
+    empty texts are alike."""
+    @F.pandas_udf("struct<prints:array<string>,shared:array<double>>")
+    def apply(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for columns in batches:
+            prints = [[sketch(t, scale, width) for t in row] for row in zip(*columns)]
+            yield pd.DataFrame({"prints": prints,
+                                "shared": [[overlap(p[0], x) for x in p[1:]] for p in prints]})
+    return apply(text, *others)

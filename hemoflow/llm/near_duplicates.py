@@ -120,7 +120,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
                       width: int = SHINGLE_WORDS, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """One row per document: doc_id, text_id (the smallest doc_id with an equal
     text), class_id (the smallest doc_id that it is linked to, directly or
-    through others), copies (documents with this text, itself included) and
+    through others), copies (rows with this text, its own included) and
     n_links (different texts that it is linked to).
 
     Null and blank texts are like nothing else: each document is its own class.
@@ -140,9 +140,9 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
                         prefixes("text").alias("prefixes")).checkpoint()
     worded = rows.where("prefixes is not null")
     distinct = (worded.groupBy("digest")
-                .agg(F.min("doc_id").alias("text_id"), F.countDistinct("doc_id").alias("copies")))
-    members = (worded.select("doc_id", "digest").distinct().join(distinct, "digest")
-               .select("doc_id", "text_id", "copies").checkpoint())
+                .agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies")))
+    members = (worded.select("doc_id", "digest").join(distinct, "digest")
+               .select("doc_id", "text_id", "copies").dropDuplicates(["doc_id"]).checkpoint())
     one = (rows.join(members.where("doc_id = text_id").select("doc_id"), "doc_id", "left_semi")
            .dropDuplicates(["doc_id"]))
     prefix = one.select(F.col("doc_id").alias("src"), F.explode("prefixes").alias("prefix"))
