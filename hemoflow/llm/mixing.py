@@ -39,9 +39,9 @@ def words_of(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def _bucket(seed: Column) -> Column:
-    return F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.col("text")), seed),
-                  F.lit(BUCKETS))
+def _bucket(seed: Column, row: str = "") -> Column:
+    key = F.coalesce(F.col(f"{row}doc_id").cast("string"), F.col(f"{row}text"))
+    return F.pmod(F.xxhash64(key, seed), F.lit(BUCKETS))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET,
@@ -79,8 +79,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float
     """One row per source: source, source_size, target, _whole (times that every
     document is taken), _seed and _cut (which documents are taken once more)."""
     words = (docs.select("source", "doc_id", "text", words_of(F.col("text")).alias("_size"))
-             .select("source", "_size", F.transform(
-                 F.sequence(F.lit(0), F.lit(SEEDS - 1)), _bucket).alias("_buckets"))
+             .select("source", "_size", F.array(*[_bucket(F.lit(k)) for k in range(SEEDS)])
+                     .alias("_buckets"))
              .select("source", "_size", F.posexplode("_buckets").alias("_seed", "_bucket"))
              .groupBy("source", "_seed", "_bucket").agg(F.sum("_size").alias("_words"))
              .checkpoint())
@@ -120,12 +120,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUD
     """The mixed corpus: each row of ``docs``, all columns, as often as the mix
     takes it.  Null texts have no words and follow their source's rate; a source
     without words is left out; an empty table stays empty."""
-    plan = plan_mix(docs, weights, budget, max_repeats)
-    plan = broadcast_within(plan.select(F.struct("*").alias("_plan")), MAX_BROADCAST_SOURCES)
-    copies = F.col("_plan._whole") + (_bucket(F.col("_plan._seed"))
-                                      < F.col("_plan._cut")).cast("long")
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return (docs.join(plan, F.col("source").eqNullSafe(F.col("_plan.source")))
-            .select(*columns, copies.cast("int").alias("_copies"))
-            .select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy"))
-            .select(*columns))
+    plan = broadcast_within(plan_mix(docs, weights, budget, max_repeats), MAX_BROADCAST_SOURCES)
+    copies = F.col("_whole") + (_bucket(F.col("_seed"), "_doc.") < F.col("_cut")).cast("long")
+    return (docs.select(F.struct("*").alias("_doc"))
+            .join(plan, F.col("_doc.source").eqNullSafe(F.col("source")))
+            .select("_doc", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+            .select("_doc.*"))

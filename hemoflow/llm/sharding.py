@@ -63,9 +63,9 @@ def assign_shards(docs: DataFrame, shards: list[str], key: str = "doc_id",
              .select("_slot", names[F.col("_owner").cast("int")].alias("_shard")))
     rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "shard"]
     slot = F.pmod(F.xxhash64(F.coalesce(F.col(key).cast("string"), F.col("text"))), F.lit(slots))
-    return (docs.select(*rest, slot.cast("int").alias("_slot"))
+    return (docs.select(F.struct(*rest).alias("_doc"), slot.cast("int").alias("_slot"))
             .join(F.broadcast(table), "_slot")
-            .select(*rest, F.col("_shard").alias("shard")))
+            .select("_doc.*", F.col("_shard").alias("shard")))
 
 
 def write_shards(placed: DataFrame, path: str, files_per_shard: int = 1) -> None:
