@@ -41,7 +41,3 @@ def exact_stddev(scale: int = 2, prefix: str = "_m") -> Column:
     denominator = n.cast("double") * (n - 1).cast("double")
     return F.when(n > 1, F.sqrt(F.greatest(numerator, F.lit(0.0)) / denominator)
                   / F.lit(10.0 ** scale))
-
-
-def moment_columns(prefix: str = "_m") -> list[str]:
-    return [f"{prefix}_n", f"{prefix}_s", f"{prefix}_q"]

@@ -347,10 +347,10 @@ def trends_as_of(spark: SparkSession, path: str) -> DataFrame:
     return marts.trends_as_of(t, "2024-01-01 00:00:00")
 
 
-def apply_test_updates(spark: SparkSession, path: str) -> DataFrame:
+def apply_test_updates(spark: SparkSession, path: str, now: str = RUN_TIME) -> DataFrame:
     """Merge the report change feed into ``blood_tests``."""
     store = dataset_store(spark, path, "apply_test_updates")
-    return feeds.apply_test_updates(read_tables(spark, path), store, RUN_TIME)
+    return feeds.apply_test_updates(read_tables(spark, path), store, now)
 
 
 def apply_erasure_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -366,10 +366,10 @@ def retire_biomarker_types(spark: SparkSession, path: str) -> DataFrame:
     return feeds.retire_biomarker_types(read_tables(spark, path), store)
 
 
-def ingest_extracted_results(spark: SparkSession, path: str) -> DataFrame:
+def ingest_extracted_results(spark: SparkSession, path: str, now: str = RUN_TIME) -> DataFrame:
     """Load extracted report lines as results and set aside the rest."""
     store = dataset_store(spark, path, "ingest_extracted_results")
-    return feeds.ingest_extracted_results(read_tables(spark, path), store, RUN_TIME)
+    return feeds.ingest_extracted_results(read_tables(spark, path), store, now)
 
 
 def refresh_marts(spark: SparkSession, path: str) -> DataFrame:

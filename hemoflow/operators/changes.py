@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemoflow.operators.quality import RELATIONSHIPS, check_relationship, check_unique
-from hemoflow.schema import SPECS, TableSpec
+from hemoflow.schema import GENDERS, SPECS, STATUSES, TableSpec
 from hemoflow.session import work_dir
 
 # Column defaults the schema declares; "now" means the batch timestamp.
@@ -78,17 +78,38 @@ def assign_ids(batch: DataFrame, order_by: list[str], last_id: int | Column,
             .drop("_part", "_local", "_before"))
 
 
+def broken_rules(spec: TableSpec) -> dict[str, Column]:
+    """For every declared rule on one row, what is true of rows that break it."""
+    rules = {f"{c} is required": F.col(c).isNull() for c in spec.required}
+    rules |= {f"{c} is longer than {w}": F.length(F.rtrim(F.col(c))) > w
+              for c, w in spec.widths.items()}
+    for table, c, values in (("users", "gender", GENDERS), ("blood_tests", "status", STATUSES)):
+        if table == spec.name:
+            rules[f"{c} is not an accepted value"] = ~F.col(c).isin(*values)
+    if spec.name == "biomarkers":
+        rules["a result needs a number or a text"] = (F.col("value_numeric").isNull()
+                                                      & F.col("value_text").isNull())
+    if spec.name == "biomarker_mappings":
+        rules["confidence_score is outside 0 to 1"] = ~F.col("confidence_score").between(0, 1)
+    return rules
+
+
 def validate(table: str, rows: DataFrame, tables: dict[str, DataFrame]) -> None:
-    """Raise ``ConstraintViolation`` when rows break a required column,
-    unique key (against themselves and ``tables[table]``) or a reference."""
+    """Raise ``ConstraintViolation`` when ``rows``, new to ``table``, break a
+    declared rule, repeat a unique key among themselves or one of
+    ``tables[table]``, or refer to rows that don't exist.  What was in the table
+    before isn't judged."""
     spec = SPECS[table]
-    for col in spec.required:
-        bad = rows.where(F.col(col).isNull())
-        if bad.limit(1).count():
-            raise ConstraintViolation(f"{table}.{col} is required", bad)
-    combined = rows.unionByName(tables[table]) if table in tables else rows
+    rules = broken_rules(spec)
+    broken = rows.select(F.explode(F.array_compact(F.array(*[
+        F.when(bad, F.lit(rule)) for rule, bad in rules.items()]))).alias("rule")).first()
+    if broken:
+        raise ConstraintViolation(f"{table}: {broken['rule']}", rows.where(rules[broken["rule"]]))
     for cols in spec.unique:
-        bad = check_unique(combined, cols)
+        bad = check_unique(rows, cols)
+        if table in tables:
+            bad = bad.select(*cols).unionByName(
+                rows.select(*cols).join(tables[table].select(*cols), list(cols), "left_semi"))
         if bad.limit(1).count():
             raise ConstraintViolation(f"{table}{cols} must be unique", bad)
     for child, fk, parent, pk in _references(table):
@@ -122,7 +143,8 @@ def update_rows(tables: dict[str, DataFrame], table: str, changes: DataFrame,
                 now: str | Column) -> dict[str, DataFrame]:
     """Apply keyed changes: every column present in ``changes`` replaces the
     old value (NULL included).  ``updated_at`` is stamped on every matched
-    row of tables that carry it, even when nothing differs."""
+    row of tables that carry it, even when nothing differs.  The changed rows
+    are checked like inserted ones."""
     spec = SPECS[table]
     key = spec.key
     repeated = check_unique(changes, (key,))
@@ -141,6 +163,8 @@ def update_rows(tables: dict[str, DataFrame], table: str, changes: DataFrame,
             cols.append(F.when(matched, _now(now)).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
+    others = tables[table].join(changes.select(key), key, "left_anti")
+    validate(table, joined.where(matched).select(*cols), {**tables, table: others})
     return {**tables, table: joined.select(*cols)}
 
 

@@ -56,8 +56,7 @@ def results_in_category(t: Tables, category: str) -> DataFrame:
 def biomarker_series(t: Tables, type_ids: list[int]) -> DataFrame:
     """Charting rows (live accounts, live reports of any status) for the
     given types; the type filter reaches the results scan."""
-    wanted = t.spark.createDataFrame([(int(i),) for i in type_ids], "biomarker_type_id bigint")
-    only = t.biomarkers.join(F.broadcast(wanted), "biomarker_type_id", "left_semi")
+    only = t.biomarkers.where(F.col("biomarker_type_id").isin([int(i) for i in type_ids]))
     return biomarker_trends(t.replace(biomarkers=only)).select(*BIOMARKER_TRENDS_COLUMNS)
 
 

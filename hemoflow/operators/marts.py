@@ -36,11 +36,6 @@ def newest_first(*partition: str) -> Window:
                      F.col("biomarker_id").desc()))
 
 
-def oldest_first(*partition: str) -> Window:
-    return (Window.partitionBy(*(partition or SERIES))
-            .orderBy("test_date", "test_id", "biomarker_id"))
-
-
 def with_trend_columns(numeric: DataFrame) -> DataFrame:
     """Add previous value, change and sequence (1 = newest) to numeric results
     (one row per result).

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from hemoflow.sources.tables import Tables
 
-_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', uploaded_at)"
+# microseconds since 1970 on the clock of the upload, whatever the session's zone
+_MICROS = ("unix_date(to_date(uploaded_at)) * 86400000000L + hour(uploaded_at) * 3600000000L"
+           " + minute(uploaded_at) * 60000000L"
+           " + cast(extract(SECOND FROM uploaded_at) * 1000000 AS bigint)")
 
 
 def backdated_uploads(t: Tables) -> DataFrame:

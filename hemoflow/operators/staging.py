@@ -71,9 +71,3 @@ def value_display_with_text(results: DataFrame) -> DataFrame:
 def stg_biomarker_types(types: DataFrame) -> DataFrame:
     """The whole catalog without its audit columns."""
     return types.select(*STG_BIOMARKER_TYPES_COLUMNS)
-
-
-def numeric_results(rows: DataFrame) -> DataFrame:
-    """Rows that carry a number; text-only results take no part in trends
-    or statistics."""
-    return rows.where(F.col("value_numeric").isNotNull())

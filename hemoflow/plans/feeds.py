@@ -24,7 +24,11 @@ from hemoflow.sources.tables import Tables
 
 APPLIED_SCHEMA = StructType([StructField("test_id", LongType()),
                              StructField("changed_at", TimestampNTZType()),
-                             StructField("update_id", LongType())])
+                             StructField("update_id", LongType()),
+                             StructField("status", StringType()),
+                             StructField("lab_name", StringType()),
+                             StructField("deleted_at", TimestampNTZType()),
+                             StructField("applied_at", TimestampNTZType())])
 
 
 def apply_test_updates(t: Tables, store: TableStore, now: str) -> DataFrame:
@@ -33,49 +37,30 @@ def apply_test_updates(t: Tables, store: TableStore, now: str) -> DataFrame:
     Per report the change with the latest ``changed_at`` (ties to the higher
     ``update_id``) wins, chosen with a map-side combined aggregate so busy
     reports do not concentrate rows.  It sets status, lab and deletion time
-    (NULL included) and stamps ``updated_at`` with ``now``, but only when it
-    is newer than the change already applied to that report, so batches in
-    any order converge and a rerun changes nothing.  Changes for unknown
-    reports are quarantined.  Returns the new state of every report.
+    (NULL included) and stamps ``updated_at`` with the time it was first
+    applied.  The changes applied so far are kept and laid over the reports as
+    they are now, so batches in any order converge, a rerun changes nothing
+    and new or replaced reports are never lost.  Changes for unknown reports
+    are quarantined.  Returns the new state of every report.
     """
-    spark = t.spark
-    tests = store.read_or("blood_tests", t.blood_tests)
-    applied = store.read_or("applied_updates", spark.createDataFrame([], APPLIED_SCHEMA))
+    applied = store.read_or("applied_updates", t.spark.createDataFrame([], APPLIED_SCHEMA))
     feed = t.test_updates.distinct()
-    known = tests.select("test_id")
+    known = t.blood_tests.select("test_id")
     store.write("quarantined_updates", feed.join(known, "test_id", "left_anti"))
-    winners = (feed.join(known, "test_id", "left_semi")
-               .groupBy("test_id")
-               .agg(F.max(F.struct("changed_at", "update_id", "status", "lab_name",
-                                   "deleted_at")).alias("_w"))
-               .select("test_id", "_w.*"))
-    previous = applied.select("test_id", F.struct(F.col("changed_at").alias("c"),
-                                                  F.col("update_id").alias("u")).alias("_prev"))
-    fresh = (winners.join(previous, "test_id", "left")
-             .where(F.col("_prev").isNull()
-                    | (F.struct(F.col("changed_at").alias("c"), F.col("update_id").alias("u"))
-                       > F.col("_prev")))
-             .drop("_prev"))
-    incoming = fresh.select("test_id", F.col("status").alias("_s"), F.col("lab_name").alias("_l"),
-                            F.col("deleted_at").alias("_d"), F.lit(True).alias("_hit"))
-    stamp = F.lit(now).cast("timestamp_ntz")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    replaced = {"status": "_s", "lab_name": "_l", "deleted_at": "_d"}
-    cols = []
-    for c in BLOOD_TESTS.columns:
-        if c in replaced:
-            cols.append(F.when(hit, F.col(replaced[c])).otherwise(F.col(c)).alias(c))
-        elif c == "updated_at":
-            cols.append(F.when(hit, stamp).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    merged = tests.join(incoming, "test_id", "left").select(*cols)
-    out = store.write("blood_tests", merged.select(*BLOOD_TESTS.columns), ["test_id"])
-    store.write("applied_updates",
-                applied.unionByName(fresh.select(*APPLIED_SCHEMA.fieldNames()))
-                .groupBy("test_id").agg(F.max(F.struct("changed_at", "update_id")).alias("_m"))
-                .select("test_id", "_m.*"))
-    return out
+    values = ["changed_at", "update_id", "status", "lab_name", "deleted_at"]
+    offered = (feed.join(known, "test_id", "left_semi").select("test_id", *values)
+               .withColumn("applied_at", F.lit(now).cast("timestamp_ntz")))
+    # of equal changes, the one applied first stays
+    order = F.struct("changed_at", "update_id", -F.unix_micros(F.col("applied_at").cast("timestamp")))
+    ledger = store.write("applied_updates", applied.unionByName(offered).groupBy("test_id").agg(
+        F.max_by(F.struct(*values, "applied_at"), order).alias("_w")).select("test_id", "_w.*"))
+    change = ledger.select("test_id", F.struct(
+        "status", "lab_name", "deleted_at", F.col("applied_at").alias("updated_at")).alias("_new"))
+    merged = t.blood_tests.join(change, "test_id", "left").select(*[
+        F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
+        if c in ("status", "lab_name", "deleted_at", "updated_at") else F.col(c)
+        for c in BLOOD_TESTS.columns])
+    return store.write("blood_tests", merged, ["test_id"])
 
 
 OUTCOME_SCHEMA = StructType([StructField("request_id", LongType()),
@@ -83,8 +68,7 @@ OUTCOME_SCHEMA = StructType([StructField("request_id", LongType()),
                              StructField("outcome", StringType()),
                              StructField("tests_removed", LongType()),
                              StructField("results_removed", LongType())])
-ERASED_SCHEMA = StructType([StructField("user_id", LongType()),
-                            StructField("email_sha256", StringType())])
+ERASED = "array<struct<user_id:bigint,email_sha256:string>>"
 
 
 def apply_erasure_requests(t: Tables, store: TableStore) -> DataFrame:
@@ -94,35 +78,39 @@ def apply_erasure_requests(t: Tables, store: TableStore) -> DataFrame:
     A request matches accounts whose email equals the request's email with
     surrounding white space removed (otherwise exact).  Requests are taken in
     ``requested_at`` order, ties by id: the first one matching an account
-    erases it; later ones are ``already_erased``.  Outcomes and a hash of each
-    erased email are kept, so a rerun erases nothing twice and reports the
-    same outcomes.
+    erases it; later ones are ``already_erased``.
+
+    Outcomes, counts and the erased accounts (with a hash of their email) are
+    recorded in one write before anything is removed, and what to remove is
+    read from that record.  So a run stopped at any point is finished by the
+    next one with the same outcomes, nothing is erased twice, and an account
+    that comes back with replaced input is removed again.
     """
-    spark = t.spark
-    users = store.read_or("users", t.users)
-    tests = store.read_or("blood_tests", t.blood_tests)
-    results = store.read_or("biomarkers", t.biomarkers)
-    ledger = store.read_or("erasure_outcomes", spark.createDataFrame([], OUTCOME_SCHEMA))
-    erased_before = store.read_or("erased_accounts", spark.createDataFrame([], ERASED_SCHEMA))
+    work_dir(t.spark)
+    ledger = store.read_or("erasure_outcomes", t.spark.createDataFrame([], OUTCOME_SCHEMA)
+                           .withColumn("erased", F.lit(None).cast(ERASED)))
+    erased_before = ledger.select(F.explode("erased").alias("e")).select("e.*")
+    users = t.users.join(erased_before.select("user_id"), "user_id", "left_anti")
     requests = (t.erasure_requests.join(ledger.select("request_id"), "request_id", "left_anti")
-                .select("request_id", "requested_at", strip_ws("email").alias("_key")))
-    work_dir(spark)
-    requests = requests.checkpoint()
+                .select("request_id", "requested_at", strip_ws("email").alias("_key")).checkpoint())
     live = requests.join(users.select("user_id", "email"),
                          F.col("_key") == F.col("email")).checkpoint()
     gone = requests.join(erased_before, F.sha2(F.col("_key"), 256) == F.col("email_sha256"))
-    order = F.struct("requested_at", "request_id")
-    first = (live.groupBy("user_id").agg(F.min(order).alias("_first"))
-             .select("user_id", F.col("_first.request_id").alias("_eraser")))
+    first = (live.groupBy("user_id").agg(
+        F.min(F.struct("requested_at", "request_id")).alias("_first"), F.first("email").alias("_email"))
+             .select("user_id", F.col("_first.request_id").alias("_eraser"),
+                     F.sha2("_email", 256).alias("email_sha256")).checkpoint())
+    tests = (t.blood_tests.select("test_id", "user_id")
+             .join(first.select("user_id"), "user_id", "left_semi"))
     test_counts = tests.groupBy("user_id").agg(F.count(F.lit(1)).alias("_tests"))
-    result_counts = (results.select("biomarker_id", "test_id").distinct()
-                     .join(tests.select("test_id", "user_id"), "test_id")
-                     .groupBy("user_id").agg(F.count(F.lit(1)).alias("_results")))
+    result_counts = (t.biomarkers.select("biomarker_id", "test_id").join(tests, "test_id")
+                     .distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("_results")))
     erasing = (first.join(test_counts, "user_id", "left").join(result_counts, "user_id", "left")
                .groupBy(F.col("_eraser").alias("request_id"))
                .agg(F.min("user_id").alias("_erased_user"),
                     F.sum(F.coalesce("_tests", F.lit(0))).alias("tests_removed"),
-                    F.sum(F.coalesce("_results", F.lit(0))).alias("results_removed")))
+                    F.sum(F.coalesce("_results", F.lit(0))).alias("results_removed"),
+                    F.collect_list(F.struct("user_id", "email_sha256")).alias("erased")))
     matched = (live.select("request_id", "user_id").unionByName(gone.select("request_id",
                                                                            "user_id"))
                .groupBy("request_id").agg(F.min("user_id").alias("_any_user")))
@@ -135,17 +123,14 @@ def apply_erasure_requests(t: Tables, store: TableStore) -> DataFrame:
                         .otherwise("no_match").alias("outcome"),
                         F.coalesce("tests_removed", F.lit(0)).cast("long").alias("tests_removed"),
                         F.coalesce("results_removed", F.lit(0)).cast("long")
-                        .alias("results_removed")))
-    outcomes = outcomes.checkpoint()
-    erased_users = first.select("user_id").distinct().checkpoint()
-    removed_tests = tests.join(erased_users, "user_id", "left_semi").select("test_id")
-    store.write("erased_accounts", erased_before.unionByName(
-        users.join(erased_users, "user_id", "left_semi")
-        .select("user_id", F.sha2(F.col("email"), 256).alias("email_sha256"))))
-    store.write("biomarkers", results.join(removed_tests, "test_id", "left_anti"))
-    store.write("blood_tests", tests.join(erased_users, "user_id", "left_anti"))
-    store.write("users", users.join(erased_users, "user_id", "left_anti"))
-    return store.write("erasure_outcomes", ledger.unionByName(outcomes))
+                        .alias("results_removed"), "erased"))
+    ledger = store.write("erasure_outcomes", ledger.unionByName(outcomes))
+    erased = ledger.select(F.explode("erased").alias("e")).select("e.user_id")
+    removed = t.blood_tests.join(erased, "user_id", "left_semi").select("test_id")
+    store.write("biomarkers", t.biomarkers.join(removed, "test_id", "left_anti"))
+    store.write("blood_tests", t.blood_tests.join(erased, "user_id", "left_anti"))
+    store.write("users", t.users.join(erased, "user_id", "left_anti"))
+    return ledger.select(*OUTCOME_SCHEMA.fieldNames())
 
 
 RETIRE_COLUMNS = ["biomarker_type_id", "display_name", "result_refs", "mapping_refs", "deleted"]
@@ -220,11 +205,18 @@ def ingest_extracted_results(t: Tables, store: TableStore, now: str) -> DataFram
 
 
 def loaded_results(store: TableStore) -> DataFrame:
-    """Results appended by ingestion, in the ``biomarkers`` layout."""
-    runs = store.read_appended("ingest_runs", INGEST_SCHEMA)
-    return runs.where(F.col("outcome") == "loaded").select(*BIOMARKERS.columns)
-
-
-def quarantined_lines(store: TableStore) -> DataFrame:
+    """Results that ingestion holds, in the ``biomarkers`` layout.  A report
+    line that was read again counts with its latest reading only."""
     runs = store.read_appended("ingest_runs", INGEST_SCHEMA)
-    return runs.where(F.col("outcome") != "loaded")
+    latest = (runs.groupBy("test_id", "line_no")
+              .agg(F.max_by(F.struct(*[c for c in runs.columns if c not in ("test_id", "line_no")]),
+                            F.struct("created_at", "line_id")).alias("_r"))
+              .select("test_id", "line_no", "_r.*"))
+    return latest.where(F.col("outcome") == "loaded").select(*BIOMARKERS.columns)
+
+
+def with_loaded_results(t: Tables, store: TableStore) -> Tables:
+    """``t`` with the ingested results among its ``biomarkers``, for the marts
+    and every other job to read."""
+    return t.replace(biomarkers=t.biomarkers.select(*BIOMARKERS.columns)
+                     .unionByName(loaded_results(store)))

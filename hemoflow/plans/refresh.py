@@ -65,11 +65,6 @@ def shared_join(t: Tables):
             spark.conf.set(KEEP_CACHE_PARTITIONING, previous)
 
 
-def build_marts(t: Tables) -> dict[str, DataFrame]:
-    """The three marts, each computed on its own (no shared cache)."""
-    return marts_from(enriched_results(t))
-
-
 def refresh_marts(t: Tables, store: TableStore) -> DataFrame:
     """Replace the three marts in full and report the rows each received."""
     counts = []
@@ -80,11 +75,6 @@ def refresh_marts(t: Tables, store: TableStore) -> DataFrame:
     return t.spark.createDataFrame(counts, "mart string, row_count bigint")
 
 
-def read_mart(store: TableStore, name: str) -> DataFrame:
-    """The latest complete version of a mart."""
-    return store.read(name)
-
-
 SERIES_KEYS = ["user_id", "biomarker_type_id"]
 FINGERPRINT_SCHEMA = StructType([StructField("user_id", LongType()),
                                  StructField("biomarker_type_id", LongType()),
@@ -99,8 +89,10 @@ def series_fingerprints(numeric: DataFrame) -> DataFrame:
     row is computed from, so any change, addition or removal of a reading,
     its report or its account details changes the series' digest.
     """
-    row_hash = F.xxhash64("test_id", "biomarker_id", "test_date", "value_numeric", "unit",
-                          "flag", "biomarker_name", "loinc_code", "category")
+    hashed = ["test_id", "biomarker_id", "test_date", "value_numeric", "unit", "flag",
+              "biomarker_name", "loinc_code", "category"]
+    # a hash skips NULLs, so where they are is hashed as well
+    row_hash = F.xxhash64(*hashed, *[F.col(c).isNull() for c in hashed])
     return (numeric.groupBy(*SERIES_KEYS)
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum(row_hash.cast("decimal(38,0)")).alias("_sum"))
@@ -118,12 +110,13 @@ def incremental_trends_refresh(t: Tables, store: TableStore, buckets: int = 32)
     trend window only for affected series, and writes new versions of just
     their buckets (the other series of those buckets are carried over), then
     records the new fingerprints of the same buckets.  A run stopped before
-    the fingerprints are recorded is simply redone by the next one.
+    the fingerprints are recorded is simply redone by the next one.  Another
+    number of ``buckets`` starts a new table, which is computed in full.
     """
     spark = t.spark
     work_dir(spark)
-    mart = BucketedTable(store, "incremental_trends", buckets)
-    prints = BucketedTable(store, "incremental_trends_fingerprints", buckets)
+    mart = BucketedTable(store, f"incremental_trends_{buckets}", buckets)
+    prints = BucketedTable(store, f"incremental_trends_{buckets}_fingerprints", buckets)
     bucket = mart.bucket_of(*SERIES_KEYS)
     numeric = enriched_results(t, numeric_only=True).checkpoint()
     trend_schema = with_trend_columns(numeric).select(*TRENDS_COLUMNS).schema

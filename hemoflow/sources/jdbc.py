@@ -28,9 +28,10 @@ def partition_options(lower: int, upper: int, num_partitions: int) -> dict[str,
 
 
 def read_table_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],
-                    num_partitions: int = 64) -> DataFrame:
+                    num_partitions: int = 64, fetch_rows: int = 10_000) -> DataFrame:
     """One raw table, read in ``num_partitions`` key ranges and cast to its
-    fixed schema."""
+    fixed schema.  Each range arrives in batches of ``fetch_rows``, so it is
+    never whole in memory."""
     spec = SPECS[table]
     key = spec.key
     bounds = (spark.read.format("jdbc").options(**properties)
@@ -38,7 +39,7 @@ def read_table_jdbc(spark: SparkSession, url: str, table: str, properties: dict[
               .option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}")
               .load().first())
     reader = spark.read.format("jdbc").options(**properties).option("url", url) \
-        .option("dbtable", table)
+        .option("dbtable", table).option("fetchsize", fetch_rows)
     if bounds is not None and bounds["lo"] is not None:
         reader = reader.option("partitionColumn", key).options(
             **partition_options(int(bounds["lo"]), int(bounds["hi"]), num_partitions))

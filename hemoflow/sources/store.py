@@ -14,7 +14,6 @@ operator, not something a job does behind a reader's back.
 
 from __future__ import annotations
 
-import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,19 +96,7 @@ class TableStore:
 
 # Bump when the layout or meaning of stored job state changes, so state
 # written by an older release is never read back by a newer one.
-STATE_FORMAT = 5
-
-
-def input_digest(spark: SparkSession, dataset_path: str) -> str:
-    """A short digest of the files directly under ``dataset_path`` (names,
-    sizes and modification times) and the state format."""
-    fs, path, _ = _fs(spark, dataset_path)
-    parts = [f"format={STATE_FORMAT}"]
-    if fs.exists(path):
-        for status in sorted(fs.listStatus(path), key=lambda st: st.getPath().getName()):
-            parts.append(f"{status.getPath().getName()}:{status.getLen()}:"
-                         f"{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+STATE_FORMAT = 6
 
 
 def dataset_store(spark: SparkSession, dataset_path: str, job: str,
@@ -118,13 +105,13 @@ def dataset_store(spark: SparkSession, dataset_path: str, job: str,
     from ``dataset_path``.
 
     It lives under ``root`` (default: the session's shared work folder), in a
-    folder named after the dataset path, the job and a digest of the input
-    files, so separate jobs never see each other's state, and a rerun on
-    unchanged input finds the state of the earlier run.
+    folder named after the dataset path and the job, so separate jobs never
+    see each other's state, and a run finds the state of the one before it
+    whatever files have arrived since.
     """
     base = (root or work_dir(spark)).rstrip("/")
     tag = re.sub(r"[^A-Za-z0-9._-]+", "_", dataset_path.strip("/")) or "dataset"
-    return TableStore(spark, f"{base}/hemoflow/{tag}/{job}/{input_digest(spark, dataset_path)}")
+    return TableStore(spark, f"{base}/hemoflow/{tag}/{job}/format-{STATE_FORMAT}")
 
 
 class BucketedTable:

@@ -87,9 +87,3 @@ class Tables:
 def read_tables(spark: SparkSession, path: str) -> Tables:
     """Bundle of the raw tables stored as Parquet under ``path``."""
     return Tables(spark, path)
-
-
-def read_sources(spark: SparkSession, path: str) -> Tables:
-    """The raw tables under ``path`` read with their fixed schemas (same as
-    :func:`read_tables`)."""
-    return read_tables(spark, path)

@@ -41,26 +41,15 @@ ALERT_SCHEMA = _schema(("biomarker_id", LONG), ("user_id", LONG), ("email", STR)
                        ("result_status", STR))
 
 
-def stream_abnormal_alerts(t: Tables, results: DataFrame, store: TableStore,
-                           repeat_window: str | None = None) -> DataFrame:
+def stream_abnormal_alerts(t: Tables, results: DataFrame, store: TableStore) -> DataFrame:
     """One alert per visible result flagged exactly high or low, however
     often it arrives: the stream drops repeated result ids with state kept
     in the checkpoint, and the batch log delivers each batch once.
 
-    By default every id seen is kept, so a repeat is caught however late it
-    comes.  ``repeat_window`` (such as ``"7 days"``) instead bounds the state:
-    repeats are caught while their ``created_at`` is within that window of
-    the newest one seen."""
+    Every id seen is kept, so a repeat is caught however late it comes."""
     log = BatchLog(store, "alerts", ALERT_SCHEMA)
-    flagged = results.where(is_flagged())
-    if repeat_window:
-        flagged = (flagged.withColumn("_event", F.col("created_at").cast("timestamp"))
-                   .withWatermark("_event", repeat_window)
-                   .dropDuplicatesWithinWatermark(["biomarker_id"])
-                   .drop("_event"))
-    visible = _visible(t, flagged)
-    alerts = (visible if repeat_window else visible.dropDuplicates(["biomarker_id"])).where(
-        F.col("result_status") != "Normal")
+    alerts = (_visible(t, results.where(is_flagged())).dropDuplicates(["biomarker_id"])
+              .where(F.col("result_status") != "Normal"))
     run_until_caught_up(alerts, store, "alerts", lambda df, bid: log.commit(bid, df))
     return log.read()
 
@@ -119,36 +108,20 @@ UPLOADS_SCHEMA = _schema(("upload_day", DATE), ("lab_name", STR), ("uploads", LO
                          ("live_uploads", LONG), ("batch", LONG))
 
 
-def stream_daily_uploads_by_lab(t: Tables, tests: DataFrame, store: TableStore,
-                                late_limit: str | None = None) -> DataFrame:
+def stream_daily_uploads_by_lab(t: Tables, tests: DataFrame, store: TableStore) -> DataFrame:
     """Reports per lab and calendar day of upload, counted as they stream in.
 
-    A streaming aggregation holds one running count per (day, lab).  With no
-    ``late_limit`` (the default) there is no watermark, so a report arriving
-    long after its day still revises that day; the state is one row per lab
-    and day, small whatever the volume.  A ``late_limit`` such as
-    ``"90 days"`` sets a watermark on ``uploaded_at`` so old days are closed
-    and dropped from state, and reports later than that are not counted.
+    A streaming aggregation holds one running count per (day, lab), without a
+    watermark, so a report arriving long after its day still revises that day;
+    the state is one row per lab and day, small whatever the volume.
     Each batch logs the updated counts; the newest logged value per key is
     current.
     """
     log = BatchLog(store, "daily_uploads", UPLOADS_SCHEMA)
     uploaded = tests.where(F.col("uploaded_at").isNotNull())
-    if late_limit:
-        # watermarks need a zoned timestamp, and state is only evicted when
-        # grouping on a window of the event time; the zone is the session's,
-        # so the window's date is the upload's calendar day
-        uploaded = (uploaded.withColumn("_event", F.col("uploaded_at").cast("timestamp"))
-                    .withWatermark("_event", late_limit))
-        day = F.window("_event", "1 day")
-    else:
-        day = F.to_date("uploaded_at")
-    counts = (uploaded.groupBy(day.alias("_day_key"), "lab_name")
+    counts = (uploaded.groupBy(F.to_date("uploaded_at").alias("upload_day"), "lab_name")
               .agg(F.count(F.lit(1)).alias("uploads"),
-                   F.count(F.when(F.col("deleted_at").isNull(), True)).alias("live_uploads"))
-              .withColumn("upload_day", F.to_date(F.col("_day_key.start")) if late_limit
-                          else F.col("_day_key"))
-              .drop("_day_key"))
+                   F.count(F.when(F.col("deleted_at").isNull(), True)).alias("live_uploads")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.commit(batch_id, batch.withColumn("batch", F.lit(batch_id).cast("long")))

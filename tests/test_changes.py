@@ -67,3 +67,28 @@ def test_soft_delete_keeps_children(spark, state):
     assert user.deleted_at == STAMP and user.updated_at == STAMP
     assert out["blood_tests"].where("user_id = 1").count() == 6
     assert out["users"].where(F.col("deleted_at").isNull()).count() == 2
+
+
+@pytest.mark.parametrize("table, values", [
+    ("users", {"user_id": 90, "email": "x" * 300, "password_hash": "h"}),
+    ("users", {"user_id": 90, "email": "n@example.test", "password_hash": "h", "gender": "male"}),
+    ("blood_tests", {"test_id": 90, "user_id": 1, "test_date": dt.date(2024, 1, 1),
+                     "pdf_storage_path": "p", "status": "done"}),
+    ("biomarkers", {"biomarker_id": 900, "test_id": 10, "biomarker_type_id": 1, "unit": "g"}),
+    ("biomarker_mappings", {"mapping_id": 90, "raw_name": "r", "biomarker_type_id": 1,
+                            "confidence_score": 2.0})])
+def test_each_declared_rule_rejects_a_batch(spark, state, table, values):
+    types = {f.name: f.dataType.simpleString() for f in SPECS[table].schema.fields}
+    kinds = {k: "double" if isinstance(v, float) else types[k] for k, v in values.items()}
+    batch = spark.createDataFrame([tuple(values.values())],
+                                  ", ".join(f"{k} {t}" for k, t in kinds.items()))
+    with pytest.raises(changes.ConstraintViolation):
+        changes.insert_rows(state, table, batch, NOW)
+
+
+def test_insert_beside_old_repeated_rows(spark, state):
+    old = {**state, "biomarkers": state["biomarkers"].unionByName(state["biomarkers"])}
+    batch = spark.createDataFrame([(900, 10, 1, "positive")], "biomarker_id bigint, test_id bigint, "
+                                  "biomarker_type_id bigint, value_text string")
+    out = changes.insert_rows(old, "biomarkers", batch, NOW)
+    assert out["biomarkers"].where("biomarker_id = 900").count() == 1

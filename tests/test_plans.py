@@ -153,7 +153,7 @@ def test_incremental_refresh_rewrites_only_affected_buckets(spark, folder, scrat
     assert same_rows(first.collect(), marts.mart_biomarker_trends(t).collect())
     again = refresh.incremental_trends_refresh(t, store, buckets=64)
     assert same_rows(again.collect(), first.collect())
-    runs = sorted(os.listdir(os.path.join(scratch, "inc2", "incremental_trends", "manifest")))
+    runs = sorted(os.listdir(os.path.join(scratch, "inc2", "incremental_trends_64", "manifest")))
     assert len([r for r in runs if r.startswith("run=")]) == 1
     one_user = t.users.select("user_id").orderBy("user_id").limit(1)
     fewer = t.biomarkers.join(
@@ -162,7 +162,7 @@ def test_incremental_refresh_rewrites_only_affected_buckets(spark, folder, scrat
     changed = t.replace(biomarkers=fewer)
     out = refresh.incremental_trends_refresh(changed, store, buckets=64)
     assert same_rows(out.collect(), marts.mart_biomarker_trends(changed).collect())
-    newest = os.path.join(scratch, "inc2", "incremental_trends", "run=2")
+    newest = os.path.join(scratch, "inc2", "incremental_trends_64", "run=2")
     written = [d for d in os.listdir(newest) if d.startswith("bucket=")]
     assert 0 < len(written) < 64
 

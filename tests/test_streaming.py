@@ -106,26 +106,3 @@ def test_extracted_ingest(spark, t, scratch):
         "test_id", "line_no", "line_id", "biomarker_type_id", "value_numeric",
         "value_operator", "value_text", "unit", "flag", "outcome")
     assert same_rows(out.collect(), batch.collect())
-
-
-def test_daily_uploads_with_watermark(spark, t, scratch):
-    def job(tables, stream, store):
-        return streams.stream_daily_uploads_by_lab(tables, stream, store,
-                                                   late_limit="100000 days")
-    out = run_in_two_sessions_of_arrivals(spark, t, "blood_tests", job, scratch)
-    expected = (t.blood_tests.where("uploaded_at IS NOT NULL")
-                .groupBy(F.to_date("uploaded_at").alias("upload_day"), "lab_name")
-                .agg(F.count(F.lit(1)).alias("uploads"),
-                     F.count(F.when(F.col("deleted_at").isNull(), True)).alias("live_uploads")))
-    assert same_rows(out.collect(), expected.collect())
-
-
-def test_alerts_with_repeat_window(spark, t, scratch):
-    def job(tables, stream, store):
-        return streams.stream_abnormal_alerts(tables, stream, store,
-                                              repeat_window="100000 days")
-    out = run_in_two_sessions_of_arrivals(spark, t, "biomarkers", job, scratch)
-    ids = [r.biomarker_id for r in out.collect()]
-    expected = (marts.enriched_results(t).where("result_status <> 'Normal'")
-                .select("biomarker_id").distinct().count())
-    assert len(ids) == len(set(ids)) == expected
