@@ -58,6 +58,11 @@ def normalize_text(c: Column | str) -> Column:
     return F.lower(F.trim(F.regexp_replace(col, r"\s+", " ")))
 
 
+def unit_key(c: Column | str) -> Column:
+    """A unit's spelling without spaces and in lower case, for comparing units."""
+    return F.lower(F.replace(F.col(c) if isinstance(c, str) else c, F.lit(" "), F.lit("")))
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (spaces, tabs)."""
     col = F.col(c) if isinstance(c, str) else c

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hemoflow.operators import (analytics, curation, distribution, graph, lookups, marts,
-                                quality, reports, results, staging, suggest)
+                                quality, ranges, reports, results, staging, suggest)
 from hemoflow.plans import feeds, refresh, views
 from hemoflow.sources.store import dataset_store
 from hemoflow.streaming import jobs as streams
@@ -464,3 +464,25 @@ def large_changes(spark: SparkSession, path: str) -> DataFrame:
     """Readings that moved by at least half of the previous value (in either
     direction) within a series of the same unit, for clinical review."""
     return analytics.large_changes(read_tables(spark, path))
+
+
+def results_against_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """Every numeric visible result labelled against published normal ranges, beside the label of
+    the lab's own flag."""
+    return ranges.results_against_ranges(read_tables(spark, path))
+
+
+def trends_in_standard_units(spark: SparkSession, path: str) -> DataFrame:
+    """Trends with every value converted to the catalog's unit, so changes never subtract across
+    units."""
+    return ranges.trends_in_standard_units(read_tables(spark, path))
+
+
+def peer_percentiles(spark: SparkSession, path: str) -> DataFrame:
+    """Where each user's latest readings stand among people of the same gender and age group."""
+    return ranges.peer_percentiles(read_tables(spark, path))
+
+
+def report_version_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every state that a report has had, with the time each was valid."""
+    return reports.report_version_history(read_tables(spark, path))

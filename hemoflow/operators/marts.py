@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hemoflow.functions.expressions import is_flagged
 from hemoflow.functions.stats import exact_mean, exact_moment_aggs, exact_stddev
 from hemoflow.operators.results import enriched_results
+from hemoflow.operators.staging import live_users
 from hemoflow.sources.tables import Tables
 
 TRENDS_COLUMNS = ["user_id", "biomarker_type_id", "biomarker_name", "loinc_code", "category",
@@ -80,11 +81,18 @@ def statistics_of(numeric: DataFrame) -> DataFrame:
 
 def mart_biomarker_statistics(t: Tables) -> DataFrame:
     """Per user, type and unit: count, range, exact mean, sample deviation
-    and date span of numeric visible results.  A NULL unit is its own group."""
-    return statistics_of(enriched_results(t, numeric_only=True))
+    and date span of numeric visible results.  A NULL unit is its own group.
 
+    Results are combined before they meet their account, so one with a large
+    share of all results ships a row per type, unit and task."""
+    combined = statistics_of(enriched_results(t, numeric_only=True, with_accounts=False))
+    return combined.join(live_users(t.users).select("user_id"), "user_id").select(*STATISTICS_COLUMNS)
 
-def summary_of(enriched: DataFrame) -> DataFrame:
+
+ACCOUNT = ("user_id", "first_name", "last_name", "email")
+
+
+def summary_of(enriched: DataFrame, keys: tuple[str, ...] = ACCOUNT) -> DataFrame:
     """Per-user summary of visible results, in one pass without sorts.
 
     Results are first combined per (user, report) with the report's set of
@@ -92,11 +100,9 @@ def summary_of(enriched: DataFrame) -> DataFrame:
     per-user aggregate counts the markers (distinct reports) and collects
     the distinct types.  A type set is bounded by the catalog's size, so no
     aggregate holds more than the catalog per user.  Every step groups by
-    ``user_id`` and combines map-side, so all of them run on the partitioning
-    of the account join, and the join is computed once (``count_distinct``
-    would expand rows and lose that partitioning).
+    ``user_id`` and combines map-side, and the input is computed once
+    (``count_distinct`` would expand its rows).  ``keys`` are the account columns.
     """
-    keys = ["user_id", "first_name", "last_name", "email"]
     per_test = (enriched.groupBy(*keys, "test_id")
                 .agg(F.max("test_date").alias("_date"),
                      F.sum(is_flagged().cast("long")).alias("_flagged"),
@@ -108,14 +114,15 @@ def summary_of(enriched: DataFrame) -> DataFrame:
             .agg(F.sum(first).alias("total_tests"),
                  F.max("_date").alias("latest_test_date"),
                  F.size(F.collect_set("_type")).cast("long").alias("unique_biomarkers_tracked"),
-                 F.sum(first * F.col("_flagged")).alias("abnormal_results_count"))
-            .select(*SUMMARY_COLUMNS))
+                 F.sum(first * F.col("_flagged")).alias("abnormal_results_count")))
 
 
 def mart_user_health_summary(t: Tables) -> DataFrame:
     """Per visible user: reports and types with results, latest draw date and
-    results flagged exactly High, H, Low or L."""
-    return summary_of(enriched_results(t))
+    results flagged exactly High, H, Low or L.  Results are combined before they
+    meet their account, as for the statistics."""
+    combined = summary_of(enriched_results(t, with_accounts=False), ("user_id",))
+    return combined.join(live_users(t.users).select(*ACCOUNT), "user_id").select(*SUMMARY_COLUMNS)
 
 
 def latest_biomarker_values(t: Tables) -> DataFrame:

@@ -53,3 +53,29 @@ def backdated_uploads(t: Tables) -> DataFrame:
                 .groupBy("test_id", "user_id", "test_date", "uploaded_at")
                 .agg(F.sum(F.coalesce("_earlier_later", F.lit(0))).alias("newer_before")))
     return per_test.where(F.col("newer_before") > 0)
+
+
+def report_version_history(t: Tables) -> DataFrame:
+    """Every state (status, lab and deletion time) that a report has had.
+
+    Version 1 is the report as exported; each change from the feed that alters
+    a value starts another, in the order in which changes were made.  Of changes
+    made at one time the one with the highest id counts, chosen before rows meet
+    by report.  ``valid_to`` is NULL for the state that holds now.
+    """
+    state = ["status", "lab_name", "deleted_at"]
+    exported = t.blood_tests.select("test_id", *state).distinct()
+    changes = (t.test_updates.groupBy("test_id", "changed_at")
+               .agg(F.max_by(F.struct(*state), "update_id").alias("_state"))
+               .join(exported.select("test_id").distinct(), "test_id", "left_semi"))
+    steps = (exported.withColumn("valid_from", F.lit(None).cast("timestamp_ntz"))
+             .withColumn("_change", F.lit(0))
+             .unionByName(changes.select("test_id", "_state.*", F.col("changed_at").alias("valid_from"),
+                                         F.lit(1).alias("_change"))))
+    in_time = Window.partitionBy("test_id").orderBy("_change", "valid_from")
+    same = F.lit(True)
+    for c in state:
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(in_time))
+    return (steps.withColumn("_same", same & (F.col("_change") == 1)).where(~F.col("_same"))
+            .select("test_id", F.row_number().over(in_time).cast("long").alias("version"), *state,
+                    "valid_from", F.lead("valid_from").over(in_time).alias("valid_to")))

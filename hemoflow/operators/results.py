@@ -33,7 +33,8 @@ RESULT_COLUMNS = ["biomarker_id", "test_id", "biomarker_type_id", "value_numeric
 def enriched_results(t: Tables, *, numeric_only: bool = False, any_status: bool = False,
                      results: DataFrame | None = None, tests: DataFrame | None = None,
                      user_cols: tuple[str, ...] = ("email", "first_name", "last_name"),
-                     catalog_name: str = "biomarker_name", dedupe: bool = True) -> DataFrame:
+                     catalog_name: str = "biomarker_name", catalog_cols: tuple[str, ...] = (),
+                     dedupe: bool = True, with_accounts: bool = True) -> DataFrame:
     """Distinct visible results with report, account and catalog details.
 
     A result is visible when its report is live and (unless ``any_status``)
@@ -42,7 +43,8 @@ def enriched_results(t: Tables, *, numeric_only: bool = False, any_status: bool
     Carries ``biomarker_id`` so callers can order same-day readings.  With
     ``dedupe=False``, and always for a streaming input (streams drop repeats
     with their own de-duplication state), repeated copies of a result are
-    kept.
+    kept.  ``with_accounts=False`` leaves the account join, and its check that the
+    account is live, to a caller that combines the results of an account first.
     """
     res = (results if results is not None else t.biomarkers).select(*RESULT_COLUMNS)
     if numeric_only:
@@ -53,11 +55,10 @@ def enriched_results(t: Tables, *, numeric_only: bool = False, any_status: bool
     rep = (rep.where(F.col("deleted_at").isNull()) if any_status else visible_tests(rep))
     rep = rep.select("test_id", "user_id", "test_date", "lab_name")
     types = t.catalog("biomarker_type_id", "loinc_code",
-                      F.col("display_name").alias(catalog_name), "category")
-    accounts = live_users(t.users).select("user_id", *user_cols)
-    joined = (res.join(types, "biomarker_type_id")
-              .join(rep, "test_id")
-              .join(accounts, "user_id"))
+                      F.col("display_name").alias(catalog_name), "category", *catalog_cols)
+    joined = res.join(types, "biomarker_type_id").join(rep, "test_id")
+    if with_accounts:
+        joined = joined.join(live_users(t.users).select("user_id", *user_cols), "user_id")
     return joined.withColumn("result_status", result_status())
 
 

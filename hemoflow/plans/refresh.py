@@ -2,10 +2,9 @@
 
 ``refresh_marts`` computes the joined visible results once and persists
 them (memory, spilling to disk; a lost block is recomputed from lineage).
-Adaptive execution is told not to re-partition the cached plan, so the copy
-keeps the ``user_id`` clustering of the account join; every mart window and
-grouping includes ``user_id``, so none of the three marts shuffles the
-joined rows again.  Each mart is written as a new committed version;
+Adaptive execution may split the account join while it fills the cache, so an
+account with a large share of all results isn't one task; statistics and
+summary then combine rows before they shuffle them.  Each mart is written as a new committed version;
 readers switch to it only once it is complete.
 
 ``incremental_trends_refresh`` keeps a fingerprint of every series (row
@@ -33,9 +32,6 @@ from hemoflow.sources.tables import Tables
 MARTS = ("mart_biomarker_trends", "mart_biomarker_statistics", "mart_user_health_summary")
 
 
-KEEP_CACHE_PARTITIONING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-
-
 def marts_from(enriched: DataFrame) -> dict[str, DataFrame]:
     """The three marts derived from joined visible results."""
     numeric = enriched.where(F.col("value_numeric").isNotNull())
@@ -48,21 +44,14 @@ def marts_from(enriched: DataFrame) -> dict[str, DataFrame]:
 
 @contextmanager
 def shared_join(t: Tables):
-    """The joined visible results, computed once and cached with their
-    partitioning kept, for the duration of the block."""
-    spark = t.spark
-    previous = spark.conf.get(KEEP_CACHE_PARTITIONING, None)
-    spark.conf.set(KEEP_CACHE_PARTITIONING, "false")
+    """The joined visible results, computed once and cached for the duration of
+    the block."""
     enriched = enriched_results(t).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         enriched.count()
         yield enriched
     finally:
         enriched.unpersist()
-        if previous is None:
-            spark.conf.unset(KEEP_CACHE_PARTITIONING)
-        else:
-            spark.conf.set(KEEP_CACHE_PARTITIONING, previous)
 
 
 def refresh_marts(t: Tables, store: TableStore) -> DataFrame:

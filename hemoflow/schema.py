@@ -130,9 +130,25 @@ ERASURE_REQUESTS = TableSpec(
     description="Requests to remove an account and all of its data.",
 )
 
+REFERENCE_RANGES = TableSpec(
+    "reference_ranges",
+    _struct(("range_id", LONG), ("biomarker_type_id", LONG), ("unit", STR), ("gender", STR),
+            ("low_value", VALUE), ("high_value", VALUE)),
+    key="range_id",
+    description="Published normal ranges per type and unit; a NULL bound is open.",
+)
+
+UNIT_CONVERSIONS = TableSpec(
+    "unit_conversions",
+    _struct(("conversion_id", LONG), ("biomarker_type_id", LONG), ("from_unit", STR),
+            ("to_unit", STR), ("factor", DecimalType(12, 6)), ("shift", DecimalType(12, 6))),
+    key="conversion_id",
+    description="A value in from_unit times factor plus shift is the value in to_unit.",
+)
+
 SPECS: dict[str, TableSpec] = {s.name: s for s in (
     USERS, BLOOD_TESTS, BIOMARKER_TYPES, BIOMARKERS, BIOMARKER_MAPPINGS, EXTRACTED_RESULTS,
-    TEST_UPDATES, ERASURE_REQUESTS)}
+    TEST_UPDATES, ERASURE_REQUESTS, REFERENCE_RANGES, UNIT_CONVERSIONS)}
 
 # Declared value lists for the two checked text columns.
 GENDERS = ("Male", "Female", "Other", "Prefer not to say")

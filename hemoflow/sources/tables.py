@@ -19,6 +19,9 @@ CATALOG_BROADCAST_ROWS = 200_000
 # Result of the catalog size check per catalog file, so jobs over the same
 # dataset check it once per process.
 _CATALOG_CHECKED: dict[str, bool] = {}
+# Lets adaptive execution split a skewed join whose partitioning a later window
+# or grouping would reuse.  Only a join that is skewed pays the extra shuffle.
+SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 class Tables:
@@ -65,6 +68,8 @@ class Tables:
     extracted_results = property(lambda self: self.table("extracted_results"))
     test_updates = property(lambda self: self.table("test_updates"))
     erasure_requests = property(lambda self: self.table("erasure_requests"))
+    reference_ranges = property(lambda self: self.table("reference_ranges"))
+    unit_conversions = property(lambda self: self.table("unit_conversions"))
 
     def catalog(self, *cols: str) -> DataFrame:
         """The catalog projected to ``cols``, marked for broadcast when its
@@ -85,5 +90,9 @@ class Tables:
 
 
 def read_tables(spark: SparkSession, path: str) -> Tables:
-    """Bundle of the raw tables stored as Parquet under ``path``."""
+    """Bundle of the raw tables stored as Parquet under ``path``.
+
+    The session is told to split skewed joins, so that an account with a large
+    share of all results isn't one task."""
+    spark.conf.set(SPLIT_SKEWED_JOINS, "true")
     return Tables(spark, path)

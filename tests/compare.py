@@ -6,7 +6,8 @@ import math
 from decimal import Decimal
 
 TABLES = ["users", "blood_tests", "biomarker_types", "biomarkers", "biomarker_mappings",
-          "extracted_results", "test_updates", "erasure_requests"]
+          "extracted_results", "test_updates", "erasure_requests", "reference_ranges",
+          "unit_conversions"]
 
 
 def duck(folder: str):
