@@ -486,3 +486,8 @@ def peer_percentiles(spark: SparkSession, path: str) -> DataFrame:
 def report_version_history(spark: SparkSession, path: str) -> DataFrame:
     """Every state that a report has had, with the time each was valid."""
     return reports.report_version_history(read_tables(spark, path))
+
+
+def mapping_suggestion_accuracy(spark: SparkSession, path: str) -> DataFrame:
+    """How often suggestions are right for verified names that they have not seen."""
+    return suggest.mapping_suggestion_accuracy(read_tables(spark, path))

@@ -43,7 +43,9 @@ def trigrams(df: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def vocabulary(t: Tables) -> DataFrame:
-    """(ref_text, biomarker_type_id, source) of the curated names."""
+    """(ref_text, biomarker_type_id, source, only_name) of the curated names;
+    ``only_name`` is the one raw name whose verified mapping is all that an
+    entry is known from, if there is just one."""
     verified = (t.biomarker_mappings.where(F.col("user_verified") == F.lit(True))
                 .select(F.col("raw_name").alias("_raw"), "biomarker_type_id",
                         F.lit("verified_mapping").alias("source")))
@@ -52,15 +54,20 @@ def vocabulary(t: Tables) -> DataFrame:
     aliases = catalog_aliases(t).select(F.col("alias").alias("_raw"), "biomarker_type_id",
                                         F.lit("alias").alias("source"))
     vocab = verified.unionByName(display).unionByName(aliases)
+    single = (F.min("source") == "verified_mapping") & (F.min("_raw") == F.max("_raw"))
     return (vocab.withColumn("ref_text", normalize_name("_raw"))
             .where(F.length("ref_text") > 0)
-            .groupBy("ref_text", "biomarker_type_id").agg(F.min("source").alias("source")))
+            .groupBy("ref_text", "biomarker_type_id")
+            .agg(F.min("source").alias("source"), F.when(single, F.min("_raw")).alias("only_name")))
 
 
-def suggest_types(t: Tables, names: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
+def suggest_types(t: Tables, names: DataFrame, vocab: DataFrame | None = None,
+                  held_out: bool = False) -> DataFrame:
     """Best catalog type for each name in ``names`` (column raw_name):
     raw_name, biomarker_type_id, confidence, matched_reference, source,
-    runner_up_type_id and margin (confidence minus the best other type's)."""
+    runner_up_type_id and margin (confidence minus the best other type's).
+    With ``held_out`` a name is never matched to an entry known only from its
+    own mapping."""
     work_dir(t.spark)
     vocab = vocab if vocab is not None else vocabulary(t)
     refs = vocab.withColumn("ref_id", F.xxhash64("ref_text", "biomarker_type_id")).checkpoint()
@@ -83,6 +90,9 @@ def suggest_types(t: Tables, names: DataFrame, vocab: DataFrame | None = None) -
         F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("name_norm"))
     shared = (name_grams.join(weighted_refs.select("ref_id", "gram"), "gram")
               .groupBy("raw_name", "ref_id").agg(F.sum(F.col("idf") * F.col("idf")).alias("dot")))
+    if held_out:
+        own = refs.where("only_name is not null").select("ref_id", F.col("only_name").alias("raw_name"))
+        shared = shared.join(own, ["raw_name", "ref_id"], "left_anti")
     scored = (shared.join(name_norm, "raw_name").join(F.broadcast(ref_norm) if small else ref_norm,
                                                       "ref_id")
               .withColumn("score", F.col("dot") / (F.col("name_norm") * F.col("ref_norm")))
@@ -130,3 +140,29 @@ def suggest_mappings(t: Tables) -> DataFrame:
             .join(display, "biomarker_type_id", "left")
             .select("raw_name", "biomarker_type_id", "display_name", "confidence",
                     "matched_reference", "source", "runner_up_type_id", "margin"))
+
+
+def mapping_suggestion_accuracy(t: Tables) -> DataFrame:
+    """How often the suggested type of a verified name is right when the name's own
+    mappings are held out, per source of the matched reference (``none`` where
+    nothing was suggested).
+
+    Names that the catalog itself lists are left out.  Trigram weights are those of
+    the whole vocabulary; only the entries to match are held out.
+    """
+    verified = (t.biomarker_mappings.where("user_verified and raw_name is not null")
+                .select("raw_name", "biomarker_type_id").distinct())
+    listed = (catalog_aliases(t).select(F.col("alias").alias("raw_name"))
+              .unionByName(t.biomarker_types.select(F.col("display_name").alias("raw_name"))))
+    names = verified.select("raw_name").distinct().join(listed, "raw_name", "left_anti")
+    suggested = suggest_types(t, names, held_out=True).select("raw_name", "biomarker_type_id", "source")
+    right = verified.withColumn("_right", F.lit(1))
+    counts = (names.join(suggested, "raw_name", "left")
+              .join(right, ["raw_name", "biomarker_type_id"], "left")
+              .groupBy(F.coalesce("source", F.lit("none")).alias("source"))
+              .agg(F.count(F.lit(1)).alias("_n"), F.count("_right").alias("_c")))
+    sources = F.array(*map(F.lit, ("verified_mapping", "alias", "display_name", "none")))
+    held_out, correct = F.coalesce("_n", F.lit(0)), F.coalesce("_c", F.lit(0))
+    return (t.spark.range(1).select(F.explode(sources).alias("source")).join(counts, "source", "left")
+            .select("source", held_out.alias("held_out"), correct.alias("correct"),
+                    F.when(held_out > 0, correct / held_out).alias("accuracy")))

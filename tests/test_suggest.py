@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hemoflow.operators import suggest
 from hemoflow.sources.tables import read_tables
+from tests.fixtures import golden_tables
 
 
 def grams(text):
@@ -84,3 +85,24 @@ def test_unresolved_names_have_no_mapping_or_alias(spark, data_root):
                for a in (r.common_aliases or []) if a is not None}
     assert names and not names & mapped and not names & aliases
     assert out.count() == len(names)
+
+
+def test_accuracy_on_unseen_names(spark, data_root):
+    t = read_tables(spark, str(data_root / "sf0.001"))
+    rows = {r.source: r for r in suggest.mapping_suggestion_accuracy(t).collect()}
+    assert set(rows) == {"verified_mapping", "alias", "display_name", "none"}
+    listed = {r[0] for r in t.biomarker_types.select("display_name").collect()}
+    for r in t.biomarker_types.select("common_aliases").collect():
+        listed |= set(r[0] or ())
+    names = {r[0] for r in t.biomarker_mappings.where("user_verified").select("raw_name").collect()}
+    assert sum(r.held_out for r in rows.values()) == len(names - listed)
+    assert rows["none"].correct == 0
+    assert sum(r.correct for r in rows.values()) > 0.7 * len(names - listed)
+
+
+def test_a_held_out_name_is_not_matched_to_its_own_mapping(spark):
+    t = golden_tables(spark)
+    names = spark.createDataFrame([("Glucose, fasting",)], "raw_name string")
+    seen = suggest.suggest_types(t, names).first()
+    unseen = suggest.suggest_types(t, names, held_out=True).first()
+    assert (seen.source, unseen.source) == ("verified_mapping", "display_name")
