@@ -36,6 +36,8 @@ TREES = 20
 LABEL_LENGTH = 12
 #: Characters of text in a block, about; a longer text is a block of its own.
 BLOCK_CHARS = 2_000_000
+#: Texts in a block, about; verifying two blocks takes matrices of texts by texts.
+BLOCK_TEXTS = 2_000
 
 
 def prefix_length(threshold: float = THRESHOLD, recall: float = RECALL, trees: int = TREES,
@@ -117,7 +119,8 @@ def _verify(threshold: float, width: int):
 
 
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL,
-                      width: int = SHINGLE_WORDS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+                      width: int = SHINGLE_WORDS, block_chars: int = BLOCK_CHARS,
+                      block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """One row per document: doc_id, text_id (the smallest doc_id with an equal
     text), class_id (the smallest doc_id that it is linked to, directly or
     through others), copies (rows with this text, its own included) and
@@ -154,7 +157,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
     # Texts of a group are dealt to as many blocks as its size asks for.
     sized = groups.join(one.select(F.col("doc_id").alias("text_id"), "chars"), "text_id")
     blocks = sized.groupBy("component").agg(
-        F.ceil(F.sum("chars") / F.lit(block_chars)).cast("int").alias("blocks"))
+        F.greatest(F.ceil(F.sum("chars") / F.lit(block_chars)),
+                   F.ceil(F.count(F.lit(1)) / F.lit(block_texts))).cast("int").alias("blocks"))
     placed = (sized.join(blocks, "component")
               .withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int"))
               .select("text_id", "component", "block",

@@ -61,6 +61,25 @@ def test_similarity_join_finds_what_brute_force_finds(spark):
     assert all(found[k] <= expected[k] for k in found)
 
 
+def test_many_short_similar_texts_are_verified_in_bounded_tasks(spark, monkeypatch):
+    base = prose(6, 60).split()
+    rows = [(k, " ".join([*base, f"n{k}"])) for k in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    plain = near_duplicates._verify
+
+    def bounded(*args):
+        verify = plain(*args)
+
+        def apply(key, texts):
+            assert len(texts) <= 150, "too many texts in one task"
+            return verify(key, texts)
+        return apply
+
+    monkeypatch.setattr(near_duplicates, "_verify", bounded)
+    found = near_duplicates.similar_documents(df, block_texts=50).collect()
+    assert {(r["class_id"], r["n_links"]) for r in found} == {(0, 299)}
+
+
 def test_fingerprints():
     text = prose(2, 400)
     assert fingerprints.sketch(None) == fingerprints.sketch(" ") == ""
