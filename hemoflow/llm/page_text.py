@@ -8,11 +8,14 @@ its tokens nest in that element's parents, and together the valid classes are
 the host's template.  Text in the template is the site's own; the rest fills
 the slots.
 
-Of the slots, those in menus, footers, adverts, comments and other parts that
-say so by their element or class are left out.  What is inside the page's
-article stays whole.  Where pages have no article element, the template tells
-which element holds it: the innermost one, once on every page, around most of
-the text in slots.
+The template tells which element holds the article: the innermost one, once on
+every page, around most of the text.  If it lies in an article element, that one
+is taken.  Pages without a template are read by their article elements.  The
+template's own text is removed.
+
+Menus, footers, adverts, comments and other inner parts that say so by their
+element or class are left out.  Such a name is a hint: it does not count on the
+page's main elements, nor on a part that holds most of the text.
 
 Occurrence vectors are never gathered.  Each page adds one hash to the sum of
 a token, so equal sums mean equal vectors, and a host with most of the pages is
@@ -39,8 +42,11 @@ MOST = 0.8
 MAX_BROADCAST_HOSTS = 200_000
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_SKIPPED = frozenset("head nav footer aside form script style noscript template iframe svg object "
-                     "button select textarea menu dialog".split())
+#: Elements whose text is not shown on the page.
+_UNSEEN = frozenset("head script style noscript template iframe svg object".split())
+#: Elements that are mostly outside the main text.
+_BESIDE = frozenset("nav footer aside form button select textarea menu dialog".split())
+_MAIN = frozenset("html body main article".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                     "q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Words in a class, id or role by which parts outside the main text are known.
@@ -50,27 +56,53 @@ _NAMED = frozenset(
     "popup promo promotion related replies reply share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget complementary contentinfo search".split())
 
+#: The path down to the outermost article.
+_IN_ARTICLE = re.compile(r".*?/(?:article|main)(?:\.[^/]*)?(?=/|$)")
+
 
 class PageParser(HTMLParser):
-    """Blocks of text outside skipped parts, and how often each element occurs.
+    """All blocks of text that a page shows, and how often each element occurs.
 
-    A block is (path, whether it is in an article, text).
+    A block is (path, rank, text, hints).  The rank tells how surely it is in the
+    article: 0 in an article element, 1 in a main element, 2 in either of them
+    inside a part that a name hints at, ``NO_ARTICLE`` in none.  The hints are the
+    numbers of the parts around it whose names say that they are beside the text.
     """
 
+    NO_ARTICLE = 3
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []
-        self.blocks: list[tuple[str, bool, str]] = []
+        self.open: list[tuple[str, str, bool, int, tuple[int, ...]]] = []
+        self.found: list[tuple[str, int, str, tuple[int, ...]]] = []
         self.elements: dict[str, int] = {}
         self.parts: list[str] = []
+        self.hinted = 0
+
+    def _around(self) -> tuple[str, str, bool, int, tuple[int, ...]]:
+        return self.open[-1] if self.open else ("", "", False, self.NO_ARTICLE, ())
 
     def _end_block(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             self.parts = []
             if text:
-                _, path, _, article = self.open[-1] if self.open else ("", "", False, False)
-                self.blocks.append((path, article, text))
+                _, path, _, rank, hints = self._around()
+                self.found.append((path, rank, text, hints))
+
+    def blocks(self) -> list[tuple[str, bool, str]]:
+        """(path, whether it is in an article, text) of the blocks that are not
+        in a part beside the text.  A part that holds most of the text, of the
+        article if there is one, is not beside it."""
+        surest = min((rank for _, rank, _, _ in self.found), default=0)
+        total, held = 0, {}
+        for _, rank, text, hints in self.found:
+            if rank == surest:
+                total += len(text)
+                for hint in hints:
+                    held[hint] = held.get(hint, 0) + len(text)
+        return [(path, rank < self.NO_ARTICLE, text) for path, rank, text, hints in self.found
+                if all(2 * held.get(hint, 0) > total for hint in hints)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _INLINE:
@@ -78,13 +110,13 @@ class PageParser(HTMLParser):
                 self.parts.append(" ")
             if not any(k in ("class", "id", "role") for k, _ in attrs) or tag in _VOID:
                 return
-        _, path, skipped, article = self.open[-1] if self.open else ("", "", False, False)
+        _, path, unseen, rank, hints = self._around()
         known = dict(attrs)
         names = " ".join(known.get(k) or "" for k in ("class", "id", "role")).lower()
-        leave = (skipped or tag in _SKIPPED or "hidden" in known
-                 or tag == "header" and not article
-                 or not _NAMED.isdisjoint(re.split(r"[^a-z]+", names)))
-        if tag in _INLINE and not leave:
+        beside = tag not in _MAIN and (
+            tag in _BESIDE or "hidden" in known or tag == "header" and rank == self.NO_ARTICLE
+            or not _NAMED.isdisjoint(re.split(r"[^a-z]+", names)))
+        if tag in _INLINE and not beside:
             return
         self._end_block()
         if tag in _VOID:
@@ -93,7 +125,13 @@ class PageParser(HTMLParser):
             path = self.open.pop()[1].rpartition("/")[0]
         path = f"{path}/{tag}" + (f".{known['class']}" if known.get("class") else "")
         self.elements[path] = self.elements.get(path, 0) + 1
-        self.open.append((tag, path, leave, article or tag in ("article", "main")))
+        if tag in ("article", "main"):
+            rank = min(rank, 2 if hints else int(tag == "main"))
+        if beside:
+            self.hinted += 1
+            hints = (*hints, self.hinted)
+        # a body ends a head that was left open
+        self.open.append((tag, path, tag != "body" and (unseen or tag in _UNSEEN), rank, hints))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -132,7 +170,7 @@ def page_tokens(pages: DataFrame) -> DataFrame:
             out = []
             for host, page_id, html in zip(rows["host"], rows["page_id"], rows["html"]):
                 page, inside, texts = parse(html), {}, {}
-                for path, _, text in page.blocks:
+                for path, _, text in page.blocks():
                     texts[_key(text)] = texts.get(_key(text), 0) + 1
                     while path:
                         inside[path] = inside.get(path, 0) + len(text)
@@ -170,14 +208,19 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 def main_text(html: str | None, own_texts: frozenset = frozenset(), root: str | None = None) -> str:
     """Main text of one page, given its host's template: blocks with single
     spaces, joined by empty lines."""
-    blocks = parse(html).blocks
+    blocks = parse(html).blocks()
+    if root:
+        whole = _IN_ARTICLE.match(root)
+        around = f"{whole[0] if whole else root}/"
+        inside = [b for b in blocks if f"{b[0]}/".startswith(around)]
+        if inside:
+            blocks = inside
     article = [b for b in blocks if b[1]]
     if article:
         blocks = article
-    elif root and any(f"{p}/".startswith(f"{root}/") for p, *_ in blocks):
-        blocks = [b for b in blocks if f"{b[0]}/".startswith(f"{root}/")]
-    kept = [text for *_, text in blocks if _key(text) not in own_texts] if own_texts else []
-    return "\n\n".join(kept or [text for *_, text in blocks])
+    texts = [text for *_, text in blocks]
+    kept = [text for text in texts if _key(text) not in own_texts]
+    return "\n\n".join(kept or texts)
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:

@@ -224,6 +224,16 @@ def test_page_text(spark):
     assert (text[21], text[22], text[23]) == ("", "", "plain text")
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='no-sidebar'><nav>n</nav><article><p>{}</p></article></body>",
+    "<body class='search-results'><div class='menu'>n</div><p>{}</p></body>",
+    "<body><form><nav>n</nav><article><p>{}</p></article></form></body>",
+    "<body><form><nav>n</nav><div><p>{}</p></div></form></body>",
+    "<head><title>t</title><body><article class='widget'><p>{}</p></article><aside><article>n</article></aside>"])
+def test_names_do_not_hide_the_main_text(page):
+    assert page_text.main_text(page.format(prose(1))) == prose(1)
+
+
 def test_url_filter(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "com", "/de/")]
     urls = ["http://A.Example.ORG/es/1", "https://example.org/en", "http://b.com/de/2?x=1", "no scheme",
