@@ -10,8 +10,9 @@ the slots.
 
 The template tells which element holds the article: the innermost one, once on
 every page, around most of the text.  If it lies in an article element, that one
-is taken.  Pages without a template are read by their article elements.  The
-template's own text is removed.
+is taken.  Pages without a template are read by their article elements.  What is
+inside the article stays whole, also text that all pages share; the template's
+own text is removed only where no article is found.
 
 Menus, footers, adverts, comments and other inner parts that say so by their
 element or class are left out.  Such a name is a hint: it does not count on the
@@ -56,8 +57,9 @@ _NAMED = frozenset(
     "popup promo promotion related replies reply share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget complementary contentinfo search".split())
 
-#: The path down to the outermost article.
+#: The path down to the outermost article, and that of the whole page.
 _IN_ARTICLE = re.compile(r".*?/(?:article|main)(?:\.[^/]*)?(?=/|$)")
+_PAGE = re.compile(r"(?:/html(?:\.[^/]*)?)?(?:/body(?:\.[^/]*)?)?")
 
 
 class PageParser(HTMLParser):
@@ -209,17 +211,18 @@ def main_text(html: str | None, own_texts: frozenset = frozenset(), root: str |
     """Main text of one page, given its host's template: blocks with single
     spaces, joined by empty lines."""
     blocks = parse(html).blocks()
+    found = False
     if root:
         whole = _IN_ARTICLE.match(root)
         around = f"{whole[0] if whole else root}/"
         inside = [b for b in blocks if f"{b[0]}/".startswith(around)]
         if inside:
-            blocks = inside
+            blocks, found = inside, not _PAGE.fullmatch(root)
     article = [b for b in blocks if b[1]]
     if article:
-        blocks = article
+        blocks, found = article, True
     texts = [text for *_, text in blocks]
-    kept = [text for text in texts if _key(text) not in own_texts]
+    kept = texts if found else [text for text in texts if _key(text) not in own_texts]
     return "\n\n".join(kept or texts)
 
 

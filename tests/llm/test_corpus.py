@@ -234,6 +234,18 @@ def test_names_do_not_hide_the_main_text(page):
     assert page_text.main_text(page.format(prose(1))) == prose(1)
 
 
+def test_text_shared_by_all_articles_of_a_host_stays(spark):
+    shared = [prose(k, 20) for k in (1, 2)]
+    page = "<body><div>About</div>{}<p>{}</p><p>{}</p><p>{}</p>{}</body>"
+    around = {"a.org": ("<article>", "</article>"), "b.org": ("<div class='text'>", "</div>"),
+              "c.org": ("<article>teaser</article><div class='text'>", "</div>")}
+    rows = [(100 * n + k, f"http://{host}/{k}", page.format(start, shared[0], f"only {k}", shared[1], end))
+            for n, (host, (start, end)) in enumerate(around.items()) for k in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_text.extract_main_text(pages).collect()}
+    assert got == {i: "\n\n".join([shared[0], f"only {i % 100}", shared[1]]) for i, *_ in rows}
+
+
 def test_url_filter(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "com", "/de/")]
     urls = ["http://A.Example.ORG/es/1", "https://example.org/en", "http://b.com/de/2?x=1", "no scheme",
