@@ -53,7 +53,7 @@ def score_toxicity(spark: SparkSession, path: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids is held out of training."""
     docs, held_out = read(spark, path, "documents"), fold("doc_id", 5) == 0
     model = toxicity.fit(docs, read(spark, path, "labels").where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    scored = model.with_score(docs.select("doc_id", held_out.alias("held_out"), "text")).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

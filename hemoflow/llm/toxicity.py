@@ -16,9 +16,9 @@ length neither dilutes an insult nor looks like one.  A logistic curve through
 labelled documents that were not counted turns both into a probability.
 
 Counting covers every labelled document and combines equal n-grams before the
-shuffle.  What the tasks receive is a table of log ratios with ``SLOTS``
-entries, whatever the size of the corpus; n-grams that share an entry are
-averaged by their counts.
+shuffle.  Each n-gram keeps its own log ratio.  The tasks receive the most common
+ones, ``MAX_TABLE`` at most; documents meet the others in a join by shuffle, so
+the size of the corpus changes neither the result nor the memory of a task.
 """
 
 from __future__ import annotations
@@ -43,13 +43,13 @@ BACKOFF = 4
 DISCOUNT = 4.0
 STRONGEST = 3
 CLEAR = 2.0
-SLOTS = 1 << 22
+#: N-grams, at most, whose ratios every task receives.
+MAX_TABLE = 10_000_000
 #: Labelled documents, at most, that are set aside to fit the logistic curve.
 MAX_CALIBRATION = 8_000
 #: How much worse it is to miss a toxic document than to suspect an ordinary one.
 MISSED = 3.0
 MAX_BROADCAST_LABELS = 5_000_000
-_ODD = 0x9E3779B97F4A7C15
 
 
 def grams(text: str | None) -> np.ndarray:
@@ -66,21 +66,29 @@ def grams(text: str | None) -> np.ndarray:
     at = np.arange(len(raw))
     space = np.maximum.accumulate(np.where(raw == 32, at, 0))
     size = np.minimum(at[ORDER - 1:] - space[ORDER - 2:-1] + 1, ORDER)
-    return (out & (~np.uint64(0) >> (8 * (ORDER - size)).astype(np.uint64))).view(np.int64)
+    inside = out & (~np.uint64(0) >> (8 * (ORDER - size)).astype(np.uint64))
+    return inside.view(np.int64)
 
 
-def slots_of(packed: np.ndarray) -> np.ndarray:
-    mixed = packed.view(np.uint64) * np.uint64(_ODD)
-    return (mixed >> np.uint64(65 - SLOTS.bit_length())).view(np.int64)
+def look_up(packed: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The log ratio of each n-gram in a table of sorted n-grams and their
+    ratios; 0 for those that it lacks."""
+    known, ratios = table
+    if not len(known):
+        return np.zeros(len(packed))
+    at = np.minimum(np.searchsorted(known, packed), len(known) - 1)
+    return np.where(known[at] == packed, ratios[at], 0.0)
 
 
-def evidence(text: str | None, ratios: np.ndarray) -> tuple[float, float]:
+def evidence(text: str | None, *tables: tuple[np.ndarray, np.ndarray]) -> tuple[float, float]:
     """Mean log-likelihood ratio of the most toxic words, and the clear excess
-    of all words over the square root of their number."""
+    of all words over the square root of their number.  No n-gram is in two of
+    the ``tables``."""
     packed = grams(text)
     if not len(packed):
         return 0.0, 0.0
-    total = np.cumsum(ratios[slots_of(packed)], dtype=np.float64)
+    distinct, place = np.unique(packed, return_inverse=True)
+    total = np.cumsum(sum(look_up(distinct, table) for table in tables)[place])
     words = np.diff(total[(packed & 255) == 32], prepend=0.0)
     strongest = np.partition(words, -min(STRONGEST, len(words)))[-STRONGEST:]
     return (float(strongest.sum() / STRONGEST),
@@ -129,62 +137,101 @@ def log_ratios(counts: DataFrame) -> DataFrame:
                     (F.col("toxic") + F.col("ordinary")).alias("weight")))
 
 
+def split_table(table: DataFrame, max_table: int) -> tuple[Broadcast, DataFrame | None]:
+    """The ratios of the n-grams found in most documents, for every task, and
+    those of the others, if there are more than ``max_table``."""
+    rare = None
+    if table.count() > max_table:
+        sizes = table.groupBy("weight").count().toPandas().sort_values("weight", ascending=False)
+        below = sizes["weight"][sizes["count"].cumsum() > max_table].max()
+        rare = table.where(F.col("weight") <= int(below)).select("gram", "ratio")
+        table = table.where(F.col("weight") > int(below))
+    rows = table.select("gram", F.col("ratio").cast("float")).toArrow()
+    known, ratios = (rows[c].to_numpy() for c in ("gram", "ratio"))
+    order = np.argsort(known)
+    return table.sparkSession.sparkContext.broadcast((known[order], ratios[order])), rare
+
+
+def with_rare(docs: DataFrame, common: Broadcast, rare: DataFrame | None) -> DataFrame:
+    """``docs`` with the rare n-grams of each text, sorted, and their ratios, in
+    the columns _grams and _ratios."""
+    if rare is None:
+        return docs.withColumns({"_grams": F.array().cast("array<long>"),
+                                 "_ratios": F.array().cast("array<float>")})
+
+    @F.pandas_udf("array<long>")
+    def others(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([np.setdiff1d(grams(t), common.value[0]) for t in texts], dtype=object)
+
+    key = F.unhex(F.md5(F.col("text").cast("binary")))
+    found = (docs.select(key.alias("_key"), "text").dropDuplicates(["_key"])
+             .select("_key", F.explode(others("text")).alias("gram")).join(rare, "gram")
+             .groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("gram", "ratio"))).alias("_rare")))
+    return (docs.withColumn("_text_key", key).join(found, F.col("_text_key") == F.col("_key"), "left")
+            .withColumns({"_grams": F.coalesce("_rare.gram", F.array().cast("array<long>")),
+                          "_ratios": F.coalesce("_rare.ratio", F.array().cast("array<double>"))
+                          .cast("array<float>")})
+            .drop("_text_key", "_key", "_rare"))
+
+
+def _evidence_column(common: Broadcast, text: Column | str, found: Column, ratios: Column,
+                     curve: np.ndarray | None = None) -> Column:
+    """The evidence of each text or, with a curve, its probability."""
+    @F.pandas_udf("array<double>" if curve is None else "double")
+    def apply(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, *rare in batches:
+            x = [evidence(t, common.value, own) for t, *own in zip(texts, *rare)]
+            if curve is None:
+                yield pd.Series([list(row) for row in x], dtype=object)
+            else:
+                z = curve[0] + np.array(x).reshape(-1, len(curve) - 1) @ curve[1:]
+                yield pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+    return apply(text, found, ratios)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The broadcast table of log ratios and the logistic curve's weights."""
+    """The log ratios of common and of rare n-grams and the logistic curve's weights."""
 
-    ratios: Broadcast
+    common: Broadcast
+    rare: DataFrame | None
     curve: np.ndarray
 
+    def with_score(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with the probability that its text is toxic in the column
+        score; null counts as an empty text."""
+        scored = with_rare(docs, self.common, self.rare).withColumn("score", _evidence_column(
+            self.common, "text", F.col("_grams"), F.col("_ratios"), self.curve))
+        return scored.drop("_grams", "_ratios")
+
     def score(self, text: Column | str) -> Column:
-        """Probability that a text is toxic; null counts as an empty text."""
-        ratios, curve = self.ratios, self.curve
-
-        @F.pandas_udf("double")
-        def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                x = np.array([evidence(t, ratios.value) for t in texts]).reshape(-1, 2)
-                z = curve[0] + x @ curve[1:]
-                yield pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
-        return apply(text)
+        """The same as a column, for a model whose n-grams are all common."""
+        if self.rare is not None:
+            raise ValueError("this model needs a join with its rare n-grams: use with_score")
+        return _evidence_column(self.common, text, F.array().cast("array<long>"),
+                                F.array().cast("array<float>"), self.curve)
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_calibration: int = MAX_CALIBRATION) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_calibration: int = MAX_CALIBRATION,
+        max_table: int = MAX_TABLE) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic 1 or 0; other labels are ignored)
     and the texts of ``docs``.  A quarter of the labelled documents, at most
     ``max_calibration``, fits the curve and all others are counted.  Without
     labels of both kinds no document is toxic."""
-    spark = docs.sparkSession
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     share = min(0.25, max_calibration / max(known.count(), 1))
     aside = (F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1 << 30))
              < int(share * (1 << 30)))
     texts = docs.select("doc_id", "text")
     counted = texts.join(broadcast_within(known.where(~aside), MAX_BROADCAST_LABELS), "doc_id")
-    ratios = np.zeros(SLOTS, np.float32)
-
-    def to_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield pd.DataFrame({"slot": slots_of(rows["gram"].to_numpy()),
-                                "sum": rows["ratio"] * rows["weight"], "weight": rows["weight"]})
-
-    table = (log_ratios(count_grams(counted).checkpoint())
-             .mapInPandas(to_slots, "slot long, sum double, weight long")
-             .groupBy("slot").agg((F.sum("sum") / F.sum("weight")).cast("float").alias("ratio"))
-             .toArrow().to_pandas())
-    ratios[table["slot"].to_numpy()] = table["ratio"].to_numpy()
-    shipped = spark.sparkContext.broadcast(ratios)
-
-    @F.pandas_udf("array<double>")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([list(evidence(t, shipped.value)) for t in batch], dtype=object)
-
-    rows = (texts.join(F.broadcast(known.where(aside)), "doc_id")
-            .select("doc_id", "toxic", both("text").alias("x")).orderBy("doc_id").toArrow().to_pandas())
+    common, rare = split_table(log_ratios(count_grams(counted).checkpoint()).checkpoint(), max_table)
+    rows = (with_rare(texts.join(F.broadcast(known.where(aside)), "doc_id"), common, rare)
+            .select("doc_id", "toxic", _evidence_column(common, "text", F.col("_grams"), F.col("_ratios"))
+                    .alias("x")).orderBy("doc_id").toArrow().to_pandas())
     if rows["toxic"].nunique() < 2:
-        return ToxicityModel(shipped, np.array([-30.0, 0.0, 0.0]))
-    return ToxicityModel(shipped, fit_curve(np.stack(rows["x"]), rows["toxic"].to_numpy()))
+        return ToxicityModel(common, rare, np.array([-30.0, 0.0, 0.0]))
+    return ToxicityModel(common, rare, fit_curve(np.stack(rows["x"]), rows["toxic"].to_numpy()))
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4) -> np.ndarray:

@@ -152,6 +152,23 @@ def test_quality_and_toxicity_on_held_out_documents(spark):
     assert scores[900] < 0.5
 
 
+def test_toxicity_keeps_every_ngram(spark):
+    # made-up words; toxic texts have the same ones as others, but two of them in a row
+    def text(i):
+        words = prose(i, 40).split()
+        words[10:10] = ["velmo", "tarsi"] if i % 4 == 0 else ["velmo"]
+        words[30:30] = [] if i % 4 == 0 else ["tarsi"]
+        return " ".join(words)
+
+    rows = [(i, text(i), int(i % 4 == 0)) for i in range(400)]
+    df = spark.createDataFrame([*rows, (900, None, None)], "doc_id long, text string, toxic int")
+    labels = df.where("doc_id % 3 > 0").select("doc_id", "toxic")
+    whole, split = toxicity.fit(df, labels), toxicity.fit(df, labels, max_table=500)
+    assert whole.rare is None and 0 < len(split.common.value[0]) <= 500
+    scores, same = ({r["doc_id"]: r["score"] for r in m.with_score(df).collect()} for m in (whole, split))
+    assert scores == pytest.approx(same, abs=1e-6)
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
