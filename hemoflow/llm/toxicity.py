@@ -9,11 +9,14 @@ few.  So an expression that neither class knows says nothing, one that is rare
 in a class is smoothed, and variants of a toxic word are recognised by the
 parts they share.
 
-The difference of the two log-likelihoods is summed for each word.  A text's
-evidence is the mean of its ``STRONGEST`` words, and the sum of what exceeds
-``CLEAR`` over the square root of the number of words, by which chance grows.  So
-length neither dilutes an insult nor looks like one.  A logistic curve through
-labelled documents that were not counted turns both into a probability.
+Every character is predicted twice: from its own word so far, and from the last
+characters whatever words they belong to, which also knows phrases.  The
+difference of the two log-likelihoods is summed for each word.  A text's evidence
+is the mean of its ``STRONGEST`` words, by themselves and as part of phrases; the
+sum of what exceeds ``CLEAR`` over the square root of the number of words, by which
+chance grows; and the log-likelihood ratio of the whole text over its length, for
+what is spread over many mild words.  A logistic curve through labelled documents
+that were not counted turns these into a probability.
 
 Counting covers every labelled document and combines equal n-grams before the
 shuffle.  Each n-gram keeps its own log ratio.  The tasks receive the most common
@@ -54,11 +57,12 @@ MAX_BROADCAST_LABELS = 5_000_000
 
 def grams(text: str | None) -> np.ndarray:
     """For every UTF-8 byte of the lower-cased text, the run of up to ``ORDER``
-    bytes that ends there and reaches back to the space before its word, packed
-    into an integer.  Each word ends with a space of its own."""
+    bytes that ends there and reaches back to the space before its word, and the
+    run of ``ORDER`` bytes across words, packed into integers: an array of two
+    rows.  Each word ends with a space of its own."""
     words = (text or "").lower().split()
     if not words:
-        return np.empty(0, np.int64)
+        return np.empty((2, 0), np.int64)
     raw = np.frombuffer((" " * ORDER + " ".join(words) + " ").encode("utf-8", "replace"), np.uint8)
     out = raw.astype(np.uint64)
     for width in (1, 2, 4):
@@ -67,7 +71,7 @@ def grams(text: str | None) -> np.ndarray:
     space = np.maximum.accumulate(np.where(raw == 32, at, 0))
     size = np.minimum(at[ORDER - 1:] - space[ORDER - 2:-1] + 1, ORDER)
     inside = out & (~np.uint64(0) >> (8 * (ORDER - size)).astype(np.uint64))
-    return inside.view(np.int64)
+    return np.stack([inside, out]).view(np.int64)
 
 
 def look_up(packed: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -80,19 +84,23 @@ def look_up(packed: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndar
     return np.where(known[at] == packed, ratios[at], 0.0)
 
 
-def evidence(text: str | None, *tables: tuple[np.ndarray, np.ndarray]) -> tuple[float, float]:
-    """Mean log-likelihood ratio of the most toxic words, and the clear excess
-    of all words over the square root of their number.  No n-gram is in two of
-    the ``tables``."""
+def evidence(text: str | None, *tables: tuple[np.ndarray, np.ndarray]) -> tuple[float, ...]:
+    """Mean log-likelihood ratio of the most toxic words, the clear excess of all
+    words over the square root of their number, the mean of the most toxic words
+    as part of phrases, and the ratio of the whole text over its length.  No
+    n-gram is in two of the ``tables``."""
     packed = grams(text)
-    if not len(packed):
-        return 0.0, 0.0
+    if not packed.size:
+        return 0.0, 0.0, 0.0, 0.0
     distinct, place = np.unique(packed, return_inverse=True)
-    total = np.cumsum(sum(look_up(distinct, table) for table in tables)[place])
-    words = np.diff(total[(packed & 255) == 32], prepend=0.0)
-    strongest = np.partition(words, -min(STRONGEST, len(words)))[-STRONGEST:]
-    return (float(strongest.sum() / STRONGEST),
-            float(np.maximum(words - CLEAR, 0).sum() / np.sqrt(len(words))))
+    ratios = sum(look_up(distinct, table) for table in tables)[place.reshape(packed.shape)]
+    total = np.cumsum(ratios, axis=1)
+    words, phrases = np.diff(total[:, (packed[0] & 255) == 32], prepend=0.0, axis=1)
+
+    def strongest(sums: np.ndarray) -> float:
+        return float(np.partition(sums, -min(STRONGEST, len(sums)))[-STRONGEST:].sum() / STRONGEST)
+    return (strongest(words), float(np.maximum(words - CLEAR, 0).sum() / np.sqrt(len(words))),
+            strongest(phrases), float(total[1, -1] / packed.shape[1]))
 
 
 def count_grams(docs: DataFrame, label: str = "toxic") -> DataFrame:
@@ -230,7 +238,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_calibration: int = MAX_CALIBRATI
             .select("doc_id", "toxic", _evidence_column(common, "text", F.col("_grams"), F.col("_ratios"))
                     .alias("x")).orderBy("doc_id").toArrow().to_pandas())
     if rows["toxic"].nunique() < 2:
-        return ToxicityModel(common, rare, np.array([-30.0, 0.0, 0.0]))
+        return ToxicityModel(common, rare, np.array([-30.0, 0.0, 0.0, 0.0, 0.0]))
     return ToxicityModel(common, rare, fit_curve(np.stack(rows["x"]), rows["toxic"].to_numpy()))
 
 

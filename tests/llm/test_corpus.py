@@ -152,7 +152,7 @@ def test_quality_and_toxicity_on_held_out_documents(spark):
     assert scores[900] < 0.5
 
 
-def test_toxicity_keeps_every_ngram(spark):
+def test_toxicity_keeps_every_ngram_and_knows_phrases(spark):
     # made-up words; toxic texts have the same ones as others, but two of them in a row
     def text(i):
         words = prose(i, 40).split()
@@ -167,6 +167,7 @@ def test_toxicity_keeps_every_ngram(spark):
     assert whole.rare is None and 0 < len(split.common.value[0]) <= 500
     scores, same = ({r["doc_id"]: r["score"] for r in m.with_score(df).collect()} for m in (whole, split))
     assert scores == pytest.approx(same, abs=1e-6)
+    assert np.mean([(scores[i] >= 0.5) == bool(x) for i, _, x in rows if i % 3 == 0]) > 0.95
 
 
 def edit_distance(a, b):
