@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemoflow.llm import (decontamination, mixing, near_duplicates, page_text, quality, sharding,
-                          toxicity, url_filter)
+                          toxicity, url_filter, vector_links)
 from hemoflow.llm.text import fold
 from hemoflow.session import work_dir
 
 #: (verdict, host, path) rules of the URL filter.
 URL_RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"),
-             ("allow", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/"))
+             ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/"))
 SHARDS = tuple(f"shard-{k:03d}" for k in range(64))
 
 
@@ -70,3 +70,8 @@ def place_on_shards(spark: SparkSession, path: str) -> DataFrame:
 def find_benchmark_items(spark: SparkSession, path: str) -> DataFrame:
     """Where benchmark items occur in documents, with the edits between them."""
     return decontamination.find_items(read(spark, path, "documents"), read(spark, path, "benchmark"))
+
+
+def link_embeddings(spark: SparkSession, path: str) -> DataFrame:
+    """Every embedding with its links to near-equal ones of its label."""
+    return vector_links.link_vectors(read(spark, path, "embeddings"))
