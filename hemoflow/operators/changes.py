@@ -78,6 +78,14 @@ def assign_ids(batch: DataFrame, order_by: list[str], last_id: int | Column,
             .drop("_part", "_local", "_before"))
 
 
+def cut_spaces(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Trailing spaces beyond a column's declared width are cut, as the schema does
+    on storing; text that is too long without them stays as it is."""
+    return rows.withColumns({c: F.when((F.length(c) > w) & (F.length(F.rtrim(F.col(c))) <= w),
+                                       F.substring(c, 1, w)).otherwise(F.col(c))
+                             for c, w in spec.widths.items()})
+
+
 def broken_rules(spec: TableSpec) -> dict[str, Column]:
     """For every declared rule on one row, what is true of rows that break it."""
     rules = {f"{c} is required": F.col(c).isNull() for c in spec.required}
@@ -130,7 +138,7 @@ def insert_rows(tables: dict[str, DataFrame], table: str, batch: DataFrame,
     numbered in ``order_by`` order) and checks; one violation rejects the
     whole batch."""
     spec = SPECS[table]
-    rows = apply_defaults(batch, spec, now)
+    rows = cut_spaces(apply_defaults(batch, spec, now), spec)
     if last_id is not None:
         if not order_by:
             raise ValueError("order_by is needed to number new rows")
@@ -141,30 +149,33 @@ def insert_rows(tables: dict[str, DataFrame], table: str, batch: DataFrame,
 
 def update_rows(tables: dict[str, DataFrame], table: str, changes: DataFrame,
                 now: str | Column) -> dict[str, DataFrame]:
-    """Apply keyed changes: every column present in ``changes`` replaces the
-    old value (NULL included).  ``updated_at`` is stamped on every matched
-    row of tables that carry it, even when nothing differs.  The changed rows
-    are checked like inserted ones."""
+    """Apply keyed changes: every column of the table present in ``changes``
+    replaces the old value (NULL included).  ``updated_at`` is stamped on every
+    matched row of tables that carry it, even when nothing differs; ``now`` may be
+    an expression over ``changes``.  The changed rows are checked like inserted
+    ones; exact copies of a row count once and are all changed."""
     spec = SPECS[table]
     key = spec.key
     repeated = check_unique(changes, (key,))
     if repeated.limit(1).count():
         raise ConstraintViolation(f"changes repeat a {key}", repeated)
-    changed = [c for c in changes.columns if c != key]
-    incoming = changes.select(key, *[F.col(c).alias(f"_new_{c}") for c in changed],
-                              F.lit(True).alias("_matched"))
+    changed = [c for c in changes.columns if c != key and c in spec.columns]
+    incoming = cut_spaces(changes, TableSpec(spec.name, spec.schema, key, widths={
+        c: w for c, w in spec.widths.items() if c in changed})).select(
+        key, *[F.col(c).alias(f"_new_{c}") for c in changed], _now(now).alias("_now"),
+        F.lit(True).alias("_matched"))
     joined = tables[table].join(incoming, key, "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     cols = []
     for c in spec.columns:
-        if c in changed:
+        if c == "updated_at" and table in STAMPED:
+            cols.append(F.when(matched, F.col("_now")).otherwise(F.col(c)).alias(c))
+        elif c in changed:
             cols.append(F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
-        elif c == "updated_at" and table in STAMPED:
-            cols.append(F.when(matched, _now(now)).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
     others = tables[table].join(changes.select(key), key, "left_anti")
-    validate(table, joined.where(matched).select(*cols), {**tables, table: others})
+    validate(table, joined.where(matched).select(*cols).distinct(), {**tables, table: others})
     return {**tables, table: joined.select(*cols)}
 
 

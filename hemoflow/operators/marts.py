@@ -8,7 +8,7 @@ by ``user_id`` (the account join shuffles on it) none of them shuffles again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemoflow.functions.expressions import is_flagged
@@ -92,7 +92,7 @@ def mart_biomarker_statistics(t: Tables) -> DataFrame:
 ACCOUNT = ("user_id", "first_name", "last_name", "email")
 
 
-def summary_of(enriched: DataFrame, keys: tuple[str, ...] = ACCOUNT) -> DataFrame:
+def summary_of(enriched: DataFrame, keys: tuple[str, ...] = ACCOUNT, flagged: Column | None = None) -> DataFrame:
     """Per-user summary of visible results, in one pass without sorts.
 
     Results are first combined per (user, report) with the report's set of
@@ -101,11 +101,12 @@ def summary_of(enriched: DataFrame, keys: tuple[str, ...] = ACCOUNT) -> DataFram
     the distinct types.  A type set is bounded by the catalog's size, so no
     aggregate holds more than the catalog per user.  Every step groups by
     ``user_id`` and combines map-side, and the input is computed once
-    (``count_distinct`` would expand its rows).  ``keys`` are the account columns.
+    (``count_distinct`` would expand its rows).  ``keys`` are the account columns;
+    ``flagged`` counts a row's flagged results, if rows stand for several.
     """
     per_test = (enriched.groupBy(*keys, "test_id")
                 .agg(F.max("test_date").alias("_date"),
-                     F.sum(is_flagged().cast("long")).alias("_flagged"),
+                     F.sum(is_flagged().cast("long") if flagged is None else flagged).alias("_flagged"),
                      F.collect_set("biomarker_type_id").alias("_types")))
     rows = per_test.select(*keys, "_date", "_flagged",
                            F.posexplode("_types").alias("_pos", "_type"))

@@ -15,7 +15,7 @@ from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
 from hemoflow.functions.expressions import strip_ws
-from hemoflow.operators.changes import ConstraintViolation, assign_ids
+from hemoflow.operators.changes import ConstraintViolation, assign_ids, cascade_delete, restrict_delete
 from hemoflow.operators.ingest import standardize_lines
 from hemoflow.schema import BIOMARKERS, BLOOD_TESTS
 from hemoflow.session import work_dir
@@ -126,10 +126,10 @@ def apply_erasure_requests(t: Tables, store: TableStore) -> DataFrame:
                         .alias("results_removed"), "erased"))
     ledger = store.write("erasure_outcomes", ledger.unionByName(outcomes))
     erased = ledger.select(F.explode("erased").alias("e")).select("e.user_id")
-    removed = t.blood_tests.join(erased, "user_id", "left_semi").select("test_id")
-    store.write("biomarkers", t.biomarkers.join(removed, "test_id", "left_anti"))
-    store.write("blood_tests", t.blood_tests.join(erased, "user_id", "left_anti"))
-    store.write("users", t.users.join(erased, "user_id", "left_anti"))
+    left = cascade_delete({name: t.table(name) for name in ("biomarkers", "blood_tests", "users")},
+                          "users", erased)
+    for name, rows in left.items():
+        store.write(name, rows)
     return ledger.select(*OUTCOME_SCHEMA.fieldNames())
 
 
@@ -154,9 +154,12 @@ def retire_biomarker_types(t: Tables, store: TableStore) -> DataFrame:
             .select("biomarker_type_id", "display_name",
                     F.coalesce("result_refs", F.lit(0)).alias("result_refs"),
                     F.coalesce("mapping_refs", F.lit(0)).alias("mapping_refs")))
-    blocked = refs.where((F.col("result_refs") > 0) | (F.col("mapping_refs") > 0)).limit(1).count() > 0
-    if not blocked:
-        store.write("biomarker_types", catalog.join(ids, "biomarker_type_id", "left_anti"))
+    tables = {name: t.table(name) for name in ("biomarker_types", "biomarkers", "biomarker_mappings")}
+    try:
+        store.write("biomarker_types", restrict_delete(tables, ids)["biomarker_types"])
+        blocked = False
+    except ConstraintViolation:
+        blocked = True
     return store.write("retired_types", refs.withColumn("deleted", F.lit(not blocked)))
 
 
@@ -166,51 +169,52 @@ INGEST_SCHEMA = StructType([
     StructField("biomarker_type_id", LongType()), StructField("value_numeric", DecimalType(10, 2)),
     StructField("value_operator", StringType()), StructField("value_text", StringType()),
     StructField("unit", StringType()), StructField("flag", StringType()),
-    StructField("outcome", StringType()), StructField("created_at", TimestampNTZType())])
-INGEST_COLUMNS = [f.name for f in INGEST_SCHEMA.fields if f.name != "created_at"]
+    StructField("outcome", StringType()), StructField("extracted_at", TimestampNTZType()),
+    StructField("created_at", TimestampNTZType())])
+INGEST_COLUMNS = [f.name for f in INGEST_SCHEMA.fields if f.name not in ("extracted_at", "created_at")]
 
 
 def ingest_extracted_results(t: Tables, store: TableStore, now: str) -> DataFrame:
     """Load extracted report lines as results and set aside the rest.
 
     New loaded lines get ids above the largest existing result id, in line
-    order.  Every run is committed as one append-only batch holding both the
-    loaded results and the quarantined lines with their outcome; a rerun
-    skips lines already committed, so no result is appended twice.  Returns
-    the outcome of every counted line.
+    order, and are committed as one append-only batch; a loaded line is never
+    loaded again.  The other lines and their outcomes replace the quarantine, and
+    each run tries them anew, since their report or a mapping for their name may
+    have arrived.  Returns the outcome of every counted line.
     """
     spark = t.spark
     work_dir(spark)
     lines = standardize_lines(t, t.extracted_results).checkpoint()
-    done = store.read_appended("ingest_runs", INGEST_SCHEMA)
-    fresh = lines.join(done.select("line_id"), "line_id", "left_anti")
-    stamp = F.lit(now).cast("timestamp_ntz")
+    done = store.read_appended("loaded_lines", INGEST_SCHEMA)
+    fresh = (lines.join(done.select("line_id"), "line_id", "left_anti")
+             .withColumn("created_at", F.lit(now).cast("timestamp_ntz")))
     top = (t.biomarkers.select("biomarker_id").unionByName(done.select("biomarker_id"))
            .agg(F.max("biomarker_id")).first()[0]) or 0
-    loaded = assign_ids(fresh.where(F.col("outcome") == "loaded"), ["line_id"], int(top),
-                        "biomarker_id")
-    others = fresh.where(F.col("outcome") != "loaded").withColumn(
-        "biomarker_id", F.lit(None).cast("long"))
-    batch = (loaded.unionByName(others).withColumn("created_at", stamp)
-             .select(*INGEST_SCHEMA.fieldNames()).checkpoint())
-    too_wide = batch.where((F.col("outcome") == "loaded") & (
-        (F.length("unit") > 20) | (F.length("flag") > 20) | (F.length("value_text") > 100)
-        | (F.length("value_operator") > 2)))
+    loaded = (assign_ids(fresh.where(F.col("outcome") == "loaded"), ["line_id"], int(top), "biomarker_id")
+              .select(*INGEST_SCHEMA.fieldNames()).checkpoint())
+    too_wide = loaded.where((F.length("unit") > 20) | (F.length("flag") > 20)
+                            | (F.length("value_text") > 100) | (F.length("value_operator") > 2))
     if too_wide.limit(1).count():
         raise ConstraintViolation("loaded results exceed column widths", too_wide)
-    store.append("ingest_runs", batch)
-    everything = store.read_appended("ingest_runs", INGEST_SCHEMA)
+    if not loaded.isEmpty():
+        store.append("loaded_lines", loaded)
+    others = store.write("quarantined_lines", fresh.where(F.col("outcome") != "loaded").withColumn(
+        "biomarker_id", F.lit(None).cast("long")).select(*INGEST_SCHEMA.fieldNames()))
+    everything = store.read_appended("loaded_lines", INGEST_SCHEMA).unionByName(others)
     return (everything.join(lines.select("line_id"), "line_id", "left_semi")
             .select(*INGEST_COLUMNS))
 
 
 def loaded_results(store: TableStore) -> DataFrame:
-    """Results that ingestion holds, in the ``biomarkers`` layout.  A report
-    line that was read again counts with its latest reading only."""
-    runs = store.read_appended("ingest_runs", INGEST_SCHEMA)
+    """Results that ingestion holds, in the ``biomarkers`` layout.  A report line
+    that was read again counts with its latest reading only, even if that one was
+    set aside."""
+    runs = store.read_appended("loaded_lines", INGEST_SCHEMA).unionByName(
+        store.read_or("quarantined_lines", store.spark.createDataFrame([], INGEST_SCHEMA)))
+    values = [c for c in runs.columns if c not in ("test_id", "line_no")]
     latest = (runs.groupBy("test_id", "line_no")
-              .agg(F.max_by(F.struct(*[c for c in runs.columns if c not in ("test_id", "line_no")]),
-                            F.struct("created_at", "line_id")).alias("_r"))
+              .agg(F.max_by(F.struct(*values), F.struct("extracted_at", "line_id")).alias("_r"))
               .select("test_id", "line_no", "_r.*"))
     return latest.where(F.col("outcome") == "loaded").select(*BIOMARKERS.columns)
 

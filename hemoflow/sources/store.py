@@ -78,6 +78,17 @@ class TableStore:
         out.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def publish(self, *names: str) -> None:
+        """Make the newest versions of several tables current at once: one small
+        table, written last, names them all."""
+        rows = [(name, self.latest_version(name)) for name in names]
+        self.write("published", self.spark.createDataFrame(rows, "name string, version long").coalesce(1))
+
+    def read_published(self, name: str) -> DataFrame:
+        """``name`` as it was when tables were last published together."""
+        versions = {r["name"]: r["version"] for r in self.read("published").collect()}
+        return self.spark.read.parquet(self.path_of(name, versions[name]))
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add ``df`` as one more committed run of the append-only table
         ``name`` (folder ``run=<n>``); a stopped run never becomes visible."""
@@ -96,7 +107,7 @@ class TableStore:
 
 # Bump when the layout or meaning of stored job state changes, so state
 # written by an older release is never read back by a newer one.
-STATE_FORMAT = 6
+STATE_FORMAT = 7
 
 
 def dataset_store(spark: SparkSession, dataset_path: str, job: str,

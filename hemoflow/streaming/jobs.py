@@ -1,44 +1,45 @@
 """Streaming versions of the per-result jobs.
 
-Results (or reports, feed changes, extracted lines) are read as a stream;
-the other tables are read as they stand and joined stream-to-static.  Each
-job keeps its state in its store and can be stopped and restarted at any
-point: Spark's checkpoint tracks which input was consumed, the batch log
-keeps what was delivered, and every merge is order-independent, so the
-final table does not depend on arrival order or batching.
+Results (or reports, feed changes, extracted lines) are read as a stream and
+logged with their ids only.  What may change later, such as a report's status, an
+account's email or a mapping, is joined when the result is read, so rows that
+arrive before their report are not lost and the answer is always current.  Each job
+keeps its log in its store and can be stopped and restarted at any point: Spark's
+checkpoint tracks which input was consumed, the batch log keeps each batch once,
+and every merge is order-independent, so the final table does not depend on arrival
+order or batching.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType,
-                               StructField, StructType, TimestampNTZType)
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from hemoflow.functions.expressions import is_flagged
-from hemoflow.operators.ingest import standardize_lines
-from hemoflow.operators.results import enriched_results
+from hemoflow.operators.ingest import latest_lines, standardize_lines
+from hemoflow.operators.marts import ACCOUNT, SUMMARY_COLUMNS, summary_of
+from hemoflow.operators.results import RESULT_COLUMNS, enriched_results
+from hemoflow.operators.staging import live_users, visible_tests
+from hemoflow.schema import SPECS
 from hemoflow.sources.store import TableStore
 from hemoflow.sources.tables import Tables
 from hemoflow.streaming.runner import BatchLog, latest_per_key, run_until_caught_up
 
 LONG, STR, DATE, TS = LongType(), StringType(), DateType(), TimestampNTZType()
-VALUE = DecimalType(10, 2)
 
 
 def _schema(*cols) -> StructType:
     return StructType([StructField(n, t) for n, t in cols])
 
 
-def _visible(t: Tables, stream: DataFrame, numeric_only: bool = False) -> DataFrame:
-    return enriched_results(t, numeric_only=numeric_only, results=stream)
+def _of(table: str, columns: list[str]) -> StructType:
+    return StructType([SPECS[table].schema[c] for c in columns])
 
 
-ALERT_SCHEMA = _schema(("biomarker_id", LONG), ("user_id", LONG), ("email", STR),
-                       ("test_id", LONG), ("test_date", DATE), ("biomarker_type_id", LONG),
-                       ("biomarker_name", STR), ("value_numeric", VALUE),
-                       ("value_operator", STR), ("unit", STR), ("flag", STR),
-                       ("result_status", STR))
+RESULT_SCHEMA = _of("biomarkers", RESULT_COLUMNS)
+ALERT_COLUMNS = ["biomarker_id", "user_id", "email", "test_id", "test_date", "biomarker_type_id",
+                 "biomarker_name", "value_numeric", "value_operator", "unit", "flag", "result_status"]
 
 
 def stream_abnormal_alerts(t: Tables, results: DataFrame, store: TableStore) -> DataFrame:
@@ -46,62 +47,55 @@ def stream_abnormal_alerts(t: Tables, results: DataFrame, store: TableStore) ->
     often it arrives: the stream drops repeated result ids with state kept
     in the checkpoint, and the batch log delivers each batch once.
 
-    Every id seen is kept, so a repeat is caught however late it comes."""
-    log = BatchLog(store, "alerts", ALERT_SCHEMA)
-    alerts = (_visible(t, results.where(is_flagged())).dropDuplicates(["biomarker_id"])
-              .where(F.col("result_status") != "Normal"))
-    run_until_caught_up(alerts, store, "alerts", lambda df, bid: log.commit(bid, df))
-    return log.read()
-
-
-LATEST_SCHEMA = _schema(("user_id", LONG), ("biomarker_type_id", LONG), ("test_id", LONG),
-                        ("test_date", DATE), ("value_numeric", VALUE), ("unit", STR),
-                        ("flag", STR), ("biomarker_id", LONG))
+    Every id seen is kept, so a repeat is caught however late it comes.  An alert
+    shows once its report is visible."""
+    log = BatchLog(store, "alerts", RESULT_SCHEMA)
+    flagged = results.where(is_flagged()).select(*RESULT_COLUMNS).dropDuplicates(["biomarker_id"])
+    run_until_caught_up(flagged, store, "alerts", lambda df, bid: log.commit(bid, df))
+    return enriched_results(t, results=log.read(), dedupe=False).select(*ALERT_COLUMNS)
 
 
 def stream_latest_values(t: Tables, results: DataFrame, store: TableStore) -> DataFrame:
     """Each series' newest numeric reading by (draw date, report, result);
-    an older reading arriving late never replaces a newer one."""
-    log = BatchLog(store, "latest_values", LATEST_SCHEMA)
-    keys, order = ["user_id", "biomarker_type_id"], ["test_date", "test_id", "biomarker_id"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.commit(batch_id, latest_per_key(batch.select(*LATEST_SCHEMA.fieldNames()),
-                                            keys, order))
+    an older reading arriving late never replaces a newer one.
 
-    run_until_caught_up(_visible(t, results, numeric_only=True), store, "latest_values", handle)
-    return latest_per_key(log.read(), keys, order).select(
-        "user_id", "biomarker_type_id", "test_id", "test_date", "value_numeric", "unit", "flag")
+    Each batch logs the newest reading of every type on every report, which is all
+    that can be the newest of a series."""
+    log = BatchLog(store, "latest_values", RESULT_SCHEMA)
+    newest = lambda rows: latest_per_key(rows.select(*RESULT_COLUMNS), ["test_id", "biomarker_type_id"],
+                                         ["biomarker_id"])
+    run_until_caught_up(results.where(F.col("value_numeric").isNotNull()), store, "latest_values",
+                        lambda batch, batch_id: log.commit(batch_id, newest(batch)))
+    columns = ["user_id", "biomarker_type_id", "test_id", "test_date", "value_numeric", "unit", "flag"]
+    visible = enriched_results(t, results=newest(log.read()), dedupe=False).select("biomarker_id", *columns)
+    return latest_per_key(visible, ["user_id", "biomarker_type_id"],
+                          ["test_date", "test_id", "biomarker_id"]).select(*columns)
 
 
 STATUS_SCHEMA = _schema(("test_id", LONG), ("changed_at", TS), ("update_id", LONG),
-                        ("status", STR), ("lab_name", STR), ("deleted_at", TS),
-                        ("known", IntegerType()))
+                        ("status", STR), ("lab_name", STR), ("deleted_at", TS))
+
+
+def _winning_changes(log: DataFrame) -> DataFrame:
+    return latest_per_key(log.select(*STATUS_SCHEMA.fieldNames()), ["test_id"], ["changed_at", "update_id"])
 
 
 def stream_test_status(t: Tables, updates: DataFrame, store: TableStore) -> DataFrame:
     """Current status, lab and deletion time of every changed, existing
     report; the winning change is the latest ``changed_at`` (ties to the
-    higher update id) whatever the arrival order.  Changes for unknown
-    reports are kept apart as quarantined."""
+    higher update id) whatever the arrival order.  Changes for reports that are not
+    known yet wait in the log (see :func:`quarantined_status_changes`)."""
     log = BatchLog(store, "test_status", STATUS_SCHEMA)
-    known = t.blood_tests.select("test_id").distinct().withColumn("_k", F.lit(1))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.distinct().join(known, "test_id", "left")
-                .withColumn("known", F.coalesce("_k", F.lit(0))))
-        log.commit(batch_id, latest_per_key(rows.select(*STATUS_SCHEMA.fieldNames()),
-                                            ["test_id", "known"], ["changed_at", "update_id"]))
-
-    run_until_caught_up(updates, store, "test_status", handle)
-    merged = latest_per_key(log.read(), ["test_id", "known"], ["changed_at", "update_id"])
-    return (merged.where(F.col("known") == 1)
+    run_until_caught_up(updates, store, "test_status",
+                        lambda batch, batch_id: log.commit(batch_id, _winning_changes(batch)))
+    return (_winning_changes(log.read()).join(t.blood_tests.select("test_id"), "test_id", "left_semi")
             .select("test_id", "status", "lab_name", "deleted_at", "changed_at", "update_id"))
 
 
-def quarantined_status_changes(store: TableStore) -> DataFrame:
+def quarantined_status_changes(t: Tables, store: TableStore) -> DataFrame:
+    """The winning changes of reports that do not exist."""
     log = BatchLog(store, "test_status", STATUS_SCHEMA)
-    return log.read().where(F.col("known") == 0)
+    return _winning_changes(log.read()).join(t.blood_tests.select("test_id"), "test_id", "left_anti")
 
 
 UPLOADS_SCHEMA = _schema(("upload_day", DATE), ("lab_name", STR), ("uploads", LONG),
@@ -132,85 +126,36 @@ def stream_daily_uploads_by_lab(t: Tables, tests: DataFrame, store: TableStore)
     return merged.select("upload_day", "lab_name", "uploads", "live_uploads")
 
 
-LINE_SCHEMA = _schema(("test_id", LONG), ("line_no", IntegerType()), ("extracted_at", TS),
-                      ("line_id", LONG), ("biomarker_type_id", LONG), ("value_numeric", VALUE),
-                      ("value_operator", STR), ("value_text", STR), ("unit", STR),
-                      ("flag", STR), ("outcome", STR))
-
-
 def stream_extracted_ingest(t: Tables, lines: DataFrame, store: TableStore) -> DataFrame:
     """Standardised results for extracted lines as they are read.  Per
     (report, line) the newest reading decides the values and outcome, so a
     re-read line replaces its earlier result; lines that do not load keep
-    their outcome (the quarantine)."""
-    log = BatchLog(store, "extracted_ingest", LINE_SCHEMA)
-    keys, order = ["test_id", "line_no"], ["extracted_at", "line_id"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        std = standardize_lines(t, batch).select(*LINE_SCHEMA.fieldNames())
-        log.commit(batch_id, latest_per_key(std, keys, order))
-
-    run_until_caught_up(lines, store, "extracted_ingest", handle)
-    return latest_per_key(log.read(), keys, order).select(
+    their outcome (the quarantine) until their report or name is known."""
+    log = BatchLog(store, "extracted_ingest", SPECS["extracted_results"].schema)
+    run_until_caught_up(lines, store, "extracted_ingest",
+                        lambda batch, batch_id: log.commit(batch_id, latest_lines(batch)))
+    return standardize_lines(t, log.read()).select(
         "test_id", "line_no", "line_id", "biomarker_type_id", "value_numeric", "value_operator",
         "value_text", "unit", "flag", "outcome")
 
 
-SUMMARY_LOG_SCHEMA = _schema(("kind", STR), ("user_id", LONG), ("first_name", STR),
-                             ("last_name", STR), ("email", STR), ("test_date", DATE),
-                             ("flagged", LONG), ("batch", LONG))
+SUMMARY_LOG_SCHEMA = _schema(("test_id", LONG), ("biomarker_type_id", LONG), ("flagged", LONG))
 
 
 def stream_user_summary(t: Tables, results: DataFrame, store: TableStore) -> DataFrame:
     """The per-user summary kept current as results arrive.
 
-    Three streaming queries read the results: one drops repeated result ids
-    and logs each batch's flagged-result counts per user, one drops repeated
-    (user, report) pairs and logs the new reports, one drops repeated (user,
-    type) pairs and logs the new types.  The de-duplication state lives in
-    Spark's state store (checkpointed, spilling to disk), so a batch costs
-    work in proportion to its own rows; the summary is the sum of the logged
-    increments and equals the full rebuild whatever the batching.  Each
-    query reads the result stream on its own, with its own checkpoint.
-    """
-
-    def run(kind: str, rows: DataFrame) -> None:
-        log = BatchLog(store, f"user_summary_{kind}", SUMMARY_LOG_SCHEMA)
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            log.commit(batch_id, batch.withColumn("batch", F.lit(batch_id).cast("long")))
-
-        run_until_caught_up(rows, store, f"user_summary_{kind}", handle)
-
-    people = (_visible(t, results).dropDuplicates(["biomarker_id"])
-              .select(F.lit("user").alias("kind"), "user_id", "first_name", "last_name", "email",
-                      F.lit(None).cast("date").alias("test_date"),
-                      is_flagged().cast("long").alias("flagged")))
-    tests = (_visible(t, results).select("user_id", "test_id", "test_date")
-             .dropDuplicates(["user_id", "test_id"])
-             .select(F.lit("test").alias("kind"), "user_id",
-                     *[F.lit(None).cast("string").alias(c)
-                       for c in ("first_name", "last_name", "email")],
-                     "test_date", F.lit(1).cast("long").alias("flagged")))
-    types = (_visible(t, results).select("user_id", "biomarker_type_id")
-             .dropDuplicates(["user_id", "biomarker_type_id"])
-             .select(F.lit("type").alias("kind"), "user_id",
-                     *[F.lit(None).cast("string").alias(c)
-                       for c in ("first_name", "last_name", "email")],
-                     F.lit(None).cast("date").alias("test_date"),
-                     F.lit(1).cast("long").alias("flagged")))
-    for kind, rows in (("results", people), ("tests", tests), ("types", types)):
-        run(kind, rows)
-    logged = {k: BatchLog(store, f"user_summary_{k}", SUMMARY_LOG_SCHEMA).read()
-              for k in ("results", "tests", "types")}
-    per_user = (logged["results"].groupBy("user_id", "first_name", "last_name", "email")
-                .agg(F.sum("flagged").alias("abnormal_results_count")))
-    per_test = (logged["tests"].groupBy("user_id")
-                .agg(F.count(F.lit(1)).alias("total_tests"),
-                     F.max("test_date").alias("latest_test_date")))
-    per_type = (logged["types"].groupBy("user_id")
-                .agg(F.count(F.lit(1)).alias("unique_biomarkers_tracked")))
-    return (per_user.join(per_test, "user_id").join(per_type, "user_id")
-            .select("user_id", "first_name", "last_name", "email", "total_tests",
-                    "latest_test_date", "unique_biomarkers_tracked",
-                    "abnormal_results_count"))
+    The stream drops repeated result ids, with state kept in the checkpoint, and
+    each batch logs how many flagged results every type has on every report.  The
+    summary adds these up, so it costs a row per report, type and batch, and equals
+    the full rebuild whatever the batching."""
+    log = BatchLog(store, "user_summary", SUMMARY_LOG_SCHEMA)
+    once = (results.select("biomarker_id", "test_id", "biomarker_type_id", is_flagged().cast("long").alias("flagged"))
+            .dropDuplicates(["biomarker_id"]))
+    combined = lambda rows: rows.groupBy("test_id", "biomarker_type_id").agg(F.sum("flagged").alias("flagged"))
+    run_until_caught_up(once, store, "user_summary",
+                        lambda batch, batch_id: log.commit(batch_id, combined(batch)))
+    rows = (combined(log.read()).join(t.catalog("biomarker_type_id"), "biomarker_type_id")
+            .join(visible_tests(t.blood_tests).select("test_id", "user_id", "test_date"), "test_id"))
+    return (summary_of(rows, ("user_id",), F.col("flagged"))
+            .join(live_users(t.users).select(*ACCOUNT), "user_id").select(*SUMMARY_COLUMNS))
