@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemoflow.operators import (analytics, curation, distribution, graph, lookups, marts,
-                                quality, ranges, reports, results, staging, suggest)
-from hemoflow.plans import feeds, refresh, views
+from hemoflow.operators import (analytics, curation, distribution, graph, late_results, lookups, marts,
+                                quality, ranges, report_texts, reports, results, staging, suggest)
+from hemoflow.plans import (feeds, learned_mappings, lookup_store, nightly, refresh, validated_load,
+                            views)
 from hemoflow.sources.store import dataset_store
 from hemoflow.streaming import jobs as streams
 from hemoflow.streaming.runner import stream_table
@@ -491,3 +492,37 @@ def report_version_history(spark: SparkSession, path: str) -> DataFrame:
 def mapping_suggestion_accuracy(spark: SparkSession, path: str) -> DataFrame:
     """How often suggestions are right for verified names that they have not seen."""
     return suggest.mapping_suggestion_accuracy(read_tables(spark, path))
+
+
+def late_result_impact(spark: SparkSession, path: str) -> DataFrame:
+    """Per monthly refresh of the trends mart, the readings that came late and what they changed."""
+    return late_results.late_result_impact(read_tables(spark, path))
+
+
+def reprocess_report_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The result lines of every stored report text with the catalog type of their name."""
+    return report_texts.reprocess_report_texts(read_tables(spark, path))
+
+
+def load_validated_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Load the raw exports into tables that keep every declared rule; returns the refused rows."""
+    store = dataset_store(spark, path, "load_validated_tables")
+    return validated_load.load_validated_tables(read_tables(spark, path), store)
+
+
+def learn_mappings(spark: SparkSession, path: str) -> DataFrame:
+    """Learn name mappings from report lines that print a standard code."""
+    store = dataset_store(spark, path, "learn_mappings")
+    return learned_mappings.learn_mappings(read_tables(spark, path), store, RUN_TIME)
+
+
+def publish_lookup_store(spark: SparkSession, path: str) -> DataFrame:
+    """Store the joined results for fast lookups; returns what is stored for each year."""
+    store = dataset_store(spark, path, "publish_lookup_store")
+    return lookup_store.publish_lookup_store(read_tables(spark, path), store)
+
+
+def nightly_update(spark: SparkSession, path: str) -> DataFrame:
+    """Bring all tables and marts up to date in one run; returns the trends mart."""
+    store = dataset_store(spark, path, "nightly_update")
+    return nightly.nightly_update(read_tables(spark, path), store, RUN_TIME)

@@ -86,48 +86,58 @@ def cut_spaces(rows: DataFrame, spec: TableSpec) -> DataFrame:
                              for c, w in spec.widths.items()})
 
 
-def broken_rules(spec: TableSpec) -> dict[str, Column]:
-    """For every declared rule on one row, what is true of rows that break it."""
-    rules = {f"{c} is required": F.col(c).isNull() for c in spec.required}
-    rules |= {f"{c} is longer than {w}": F.length(F.rtrim(F.col(c))) > w
-              for c, w in spec.widths.items()}
-    for table, c, values in (("users", "gender", GENDERS), ("blood_tests", "status", STATUSES)):
-        if table == spec.name:
-            rules[f"{c} is not an accepted value"] = ~F.col(c).isin(*values)
+def rules_by_reason(spec: TableSpec) -> dict[str, dict[str, Column]]:
+    """For every declared rule on one row, what is true of rows that break it, by
+    reason: ``missing``, ``too_long`` or ``bad_value``."""
+    bad = {f"{c} is not an accepted value": ~F.col(c).isin(*values)
+           for table, c, values in (("users", "gender", GENDERS), ("blood_tests", "status", STATUSES))
+           if table == spec.name}
     if spec.name == "biomarkers":
-        rules["a result needs a number or a text"] = (F.col("value_numeric").isNull()
-                                                      & F.col("value_text").isNull())
+        bad["value_numeric or value_text is required"] = (F.col("value_numeric").isNull()
+                                                    & F.col("value_text").isNull())
     if spec.name == "biomarker_mappings":
-        rules["confidence_score is outside 0 to 1"] = ~F.col("confidence_score").between(0, 1)
-    return rules
+        bad["confidence_score is outside 0 to 1"] = ~F.col("confidence_score").between(0, 1)
+    return {"missing": {f"{c} is required": F.col(c).isNull() for c in spec.required},
+            "too_long": {f"{c} is longer than {w}": F.length(F.rtrim(F.col(c))) > w
+                         for c, w in spec.widths.items()},
+            "bad_value": bad}
+
+
+def broken_rules(spec: TableSpec) -> dict[str, Column]:
+    """The rules of all reasons together."""
+    return {rule: broken for rules in rules_by_reason(spec).values() for rule, broken in rules.items()}
 
 
-def validate(table: str, rows: DataFrame, tables: dict[str, DataFrame]) -> None:
+def validate(table: str, rows: DataFrame, tables: dict[str, DataFrame],
+             changed: list[str] | None = None) -> None:
     """Raise ``ConstraintViolation`` when ``rows``, new to ``table``, break a
     declared rule, repeat a unique key among themselves or one of
     ``tables[table]``, or refer to rows that don't exist.  What was in the table
-    before isn't judged."""
+    before isn't judged, nor are rules on columns other than the ``changed`` ones."""
     spec = SPECS[table]
-    rules = broken_rules(spec)
-    broken = rows.select(F.explode(F.array_compact(F.array(*[
+    judged = set(spec.columns if changed is None else changed)
+    # a rule's text names its columns
+    rules = {rule: bad for rule, bad in broken_rules(spec).items() if judged & set(rule.split())}
+    broken = rules and rows.select(F.explode(F.array_compact(F.array(*[
         F.when(bad, F.lit(rule)) for rule, bad in rules.items()]))).alias("rule")).first()
     if broken:
         raise ConstraintViolation(f"{table}: {broken['rule']}", rows.where(rules[broken["rule"]]))
-    for cols in spec.unique:
+    for cols in [cols for cols in spec.unique if judged & set(cols)]:
         bad = check_unique(rows, cols)
         if table in tables:
             bad = bad.select(*cols).unionByName(
                 rows.select(*cols).join(tables[table].select(*cols), list(cols), "left_semi"))
         if bad.limit(1).count():
             raise ConstraintViolation(f"{table}{cols} must be unique", bad)
-    for child, fk, parent, pk in _references(table):
-        if parent in tables:
+    for child, fk, parent, pk in references_of(table):
+        if parent in tables and fk in judged:
             bad = check_relationship(rows, fk, tables[parent], pk)
             if bad.limit(1).count():
                 raise ConstraintViolation(f"{child}.{fk} has no {parent} row", bad)
 
 
-def _references(table: str):
+def references_of(table: str) -> list[tuple[str, str, str, str]]:
+    """(child, column, parent, column) of every reference from ``table``."""
     return [r for r in RELATIONSHIPS if r[0] == table]
 
 
@@ -175,7 +185,7 @@ def update_rows(tables: dict[str, DataFrame], table: str, changes: DataFrame,
         else:
             cols.append(F.col(c))
     others = tables[table].join(changes.select(key), key, "left_anti")
-    validate(table, joined.where(matched).select(*cols).distinct(), {**tables, table: others})
+    validate(table, joined.where(matched).select(*cols).distinct(), {**tables, table: others}, changed)
     return {**tables, table: joined.select(*cols)}
 
 

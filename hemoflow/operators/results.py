@@ -34,7 +34,8 @@ def enriched_results(t: Tables, *, numeric_only: bool = False, any_status: bool
                      results: DataFrame | None = None, tests: DataFrame | None = None,
                      user_cols: tuple[str, ...] = ("email", "first_name", "last_name"),
                      catalog_name: str = "biomarker_name", catalog_cols: tuple[str, ...] = (),
-                     dedupe: bool = True, with_accounts: bool = True) -> DataFrame:
+                     dedupe: bool = True, with_accounts: bool = True,
+                     result_cols: tuple[str, ...] = (), test_cols: tuple[str, ...] = ()) -> DataFrame:
     """Distinct visible results with report, account and catalog details.
 
     A result is visible when its report is live and (unless ``any_status``)
@@ -45,15 +46,16 @@ def enriched_results(t: Tables, *, numeric_only: bool = False, any_status: bool
     with their own de-duplication state), repeated copies of a result are
     kept.  ``with_accounts=False`` leaves the account join, and its check that the
     account is live, to a caller that combines the results of an account first.
+    ``result_cols`` and ``test_cols`` are further columns of results and reports.
     """
-    res = (results if results is not None else t.biomarkers).select(*RESULT_COLUMNS)
+    res = (results if results is not None else t.biomarkers).select(*RESULT_COLUMNS, *result_cols)
     if numeric_only:
         res = res.where(F.col("value_numeric").isNotNull())
     if dedupe and not res.isStreaming:
         res = res.distinct()
     rep = tests if tests is not None else t.blood_tests
     rep = (rep.where(F.col("deleted_at").isNull()) if any_status else visible_tests(rep))
-    rep = rep.select("test_id", "user_id", "test_date", "lab_name")
+    rep = rep.select("test_id", "user_id", "test_date", "lab_name", *test_cols)
     types = t.catalog("biomarker_type_id", "loinc_code",
                       F.col("display_name").alias(catalog_name), "category", *catalog_cols)
     joined = res.join(types, "biomarker_type_id").join(rep, "test_id")

@@ -68,14 +68,15 @@ class TableStore:
     def read_or(self, name: str, default: DataFrame) -> DataFrame:
         return self.read(name) if self.exists(name) else default
 
-    def write(self, name: str, df: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
+    def write(self, name: str, df: DataFrame, sort_within: list[str] | None = None,
+              options: dict | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read
         back from storage (so later steps do not recompute its lineage)."""
         versions = self._versions(name)
         version = (versions[-1][0] + 1) if versions else 1
         path = self.path_of(name, version)
         out = df.sortWithinPartitions(*sort_within) if sort_within else df
-        out.write.mode("errorifexists").parquet(path)
+        out.write.mode("errorifexists").options(**options or {}).parquet(path)
         return self.spark.read.parquet(path)
 
     def publish(self, *names: str) -> None:
