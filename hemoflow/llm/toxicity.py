@@ -18,14 +18,18 @@ chance grows; and the log-likelihood ratio of the whole text over its length, fo
 what is spread over many mild words.  A logistic curve through labelled documents
 that were not counted turns these into a probability.
 
-Counting covers every labelled document and combines equal n-grams before the
-shuffle.  Each n-gram keeps its own log ratio.  The tasks receive the most common
-ones, ``MAX_TABLE`` at most; documents meet the others in a join by shuffle, so
-the size of the corpus changes neither the result nor the memory of a task.
+Counting covers every labelled document.  Equal n-grams are combined before they are
+dealt once, by context.  An n-gram that no class has in more than ``DISCOUNT``
+documents is discounted whole, so its ratio is that of the context's backoff weights,
+whatever its last byte.  One ratio per context thus stands for all its rare and all
+its unseen n-grams, and only the others keep one of their own.  The tasks receive
+the most common ratios, ``MAX_TABLE`` at most; documents meet the others in a join by
+shuffle, so the size of the corpus changes neither the result nor the memory of a task.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,7 +39,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemoflow.llm.groups import map_groups
 from hemoflow.llm.text import broadcast_within
+from hemoflow.session import work_dir
 
 #: Bytes of an n-gram, as many as an integer holds; the last one is predicted
 #: from those before it.
@@ -44,6 +50,8 @@ ORDER = 8
 BACKOFF = 4
 #: Documents taken off each n-gram's count.
 DISCOUNT = 4.0
+#: Documents for which the backoff of both classes together counts in each class.
+POOLED = 100.0
 STRONGEST = 3
 CLEAR = 2.0
 #: N-grams, at most, whose ratios every task receives.
@@ -53,6 +61,10 @@ MAX_CALIBRATION = 8_000
 #: How much worse it is to miss a toxic document than to suspect an ordinary one.
 MISSED = 3.0
 MAX_BROADCAST_LABELS = 5_000_000
+#: Characters of text counted at once.
+COUNTED_CHARS = 4_000_000
+#: First byte of a context's key, which no UTF-8 text contains.
+CONTEXT = 0xFF << 56
 
 
 def grams(text: str | None) -> np.ndarray:
@@ -74,26 +86,32 @@ def grams(text: str | None) -> np.ndarray:
     return np.stack([inside, out]).view(np.int64)
 
 
-def look_up(packed: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The log ratio of each n-gram in a table of sorted n-grams and their
-    ratios; 0 for those that it lacks."""
-    known, ratios = table
-    if not len(known):
-        return np.zeros(len(packed))
-    at = np.minimum(np.searchsorted(known, packed), len(known) - 1)
-    return np.where(known[at] == packed, ratios[at], 0.0)
+def context_keys(packed: np.ndarray) -> np.ndarray:
+    """The keys under which the ratios of the n-grams' contexts are kept."""
+    return (packed.view(np.uint64) >> np.uint64(8) | np.uint64(CONTEXT)).view(np.int64)
+
+
+def look_up(packed: np.ndarray, *tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The log ratio of each n-gram, in tables of sorted keys and their ratios: its
+    own or else that of its context; 0 where the context is unknown, too."""
+    out = np.full(len(packed), np.nan)
+    for keys in (packed, context_keys(packed)):
+        for known, ratios in tables:
+            if len(known):
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                out = np.where(np.isnan(out) & (known[at] == keys), ratios[at], out)
+    return np.nan_to_num(out)
 
 
 def evidence(text: str | None, *tables: tuple[np.ndarray, np.ndarray]) -> tuple[float, ...]:
     """Mean log-likelihood ratio of the most toxic words, the clear excess of all
     words over the square root of their number, the mean of the most toxic words
-    as part of phrases, and the ratio of the whole text over its length.  No
-    n-gram is in two of the ``tables``."""
+    as part of phrases, and the ratio of the whole text over its length."""
     packed = grams(text)
     if not packed.size:
         return 0.0, 0.0, 0.0, 0.0
     distinct, place = np.unique(packed, return_inverse=True)
-    ratios = sum(look_up(distinct, table) for table in tables)[place.reshape(packed.shape)]
+    ratios = look_up(distinct, *tables)[place.reshape(packed.shape)]
     total = np.cumsum(ratios, axis=1)
     words, phrases = np.diff(total[:, (packed[0] & 255) == 32], prepend=0.0, axis=1)
 
@@ -104,45 +122,87 @@ def evidence(text: str | None, *tables: tuple[np.ndarray, np.ndarray]) -> tuple[
 
 
 def count_grams(docs: DataFrame, label: str = "toxic") -> DataFrame:
-    """(gram, toxic, ordinary): in how many documents of either class each n-gram occurs."""
+    """(context, last, toxic, ordinary): in how many documents of either class each
+    n-gram occurs, as its last byte and those before; an n-gram may have several rows."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for kind in (0, 1):
                 texts = rows["text"][rows[label] == kind]
-                # some documents at a time, which bounds the memory
-                for start in range(0, len(texts), 500):
-                    found, times = np.unique(
-                        np.concatenate([np.unique(grams(t)) for t in texts.iloc[start:start + 500]]),
-                        return_counts=True)
-                    yield pd.DataFrame({"gram": found, "toxic": times * kind,
-                                        "ordinary": times * (1 - kind)})
+                # some text at a time, which bounds the memory
+                for _, part in texts.groupby(texts.str.len().fillna(0).cumsum() // COUNTED_CHARS):
+                    found, times = np.unique(np.concatenate([np.unique(grams(t)) for t in part]), return_counts=True)
+                    found = found.view(np.uint64)
+                    yield pd.DataFrame({"context": (found >> np.uint64(8)).view(np.int64),
+                                        "last": (found & np.uint64(255)).astype(np.int16),
+                                        "toxic": times * kind, "ordinary": times * (1 - kind)})
     return (docs.select("text", F.col(label).cast("int").alias(label))
-            .mapInPandas(count, "gram long, toxic long, ordinary long")
-            .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+            .mapInPandas(count, "context long, last short, toxic int, ordinary int"))
+
+
+_WEIGHTS = ("toxic_own", "toxic_rest", "ordinary_own", "ordinary_rest")
+
+
+def _weigh(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """For whole contexts: the n-grams that are not discounted whole, with what
+    either class gives to them and to the backoff; the log ratio of the backoff
+    weights of their contexts; and how many n-grams end in each tail."""
+    packed = rows["context"].to_numpy() << 8 | rows["last"].to_numpy()
+    order = np.argsort(packed.view(np.uint64), kind="stable")
+    packed = packed[order]
+    first = np.flatnonzero(np.append(True, packed[1:] != packed[:-1]))
+    packed, context = packed[first], packed[first].view(np.uint64) >> np.uint64(8)
+    begins = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
+    of = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(packed))))
+    own, rest, counts, seen = [], [], [], np.zeros(len(packed), np.int64)
+    for kind in ("toxic", "ordinary"):
+        n = np.add.reduceat(rows[kind].to_numpy()[order].astype(np.int64), first)
+        total = np.maximum(np.add.reduceat(n, begins), 1)
+        taken = np.add.reduceat(np.minimum(n, DISCOUNT), begins)
+        own.append(np.maximum(n - DISCOUNT, 0) / total[of])
+        rest.append(np.where(taken > 0, taken / total, 1.0))
+        counts.append((taken, np.add.reduceat(n, begins)))
+        seen += n
+    # a class that hardly knows a context backs off about as often as both together
+    pooled = (counts[0][0] + counts[1][0]) / (counts[0][1] + counts[1][1])
+    backoff = [(taken + POOLED * pooled) / (total + POOLED) for taken, total in counts]
+    kept = (own[0] > 0) | (own[1] > 0)
+    contexts = np.unique(of[kept])
+    tails, follows = np.unique(packed & (1 << 8 * BACKOFF) - 1, return_counts=True)
+    return pd.concat([
+        pd.DataFrame({"kind": 0, "key": tails, "n": follows}),
+        pd.DataFrame({"kind": 1, "key": context_keys(packed[begins[contexts]]), "n": np.add.reduceat(seen, begins)[contexts],
+                      "toxic_own": np.log(backoff[0] / backoff[1])[contexts]}),
+        pd.DataFrame({"kind": 2, "key": packed[kept], "n": seen[kept], "toxic_own": own[0][kept],
+                      "toxic_rest": rest[0][of[kept]], "ordinary_own": own[1][kept], "ordinary_rest": rest[1][of[kept]]}),
+    ]).reindex(columns=["kind", "key", "n", *_WEIGHTS])
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to the session's shared folder and read again."""
+    path = f"{work_dir(df.sparkSession)}/toxicity-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
     """(gram, ratio, weight): the logarithm of the toxic over the ordinary
-    probability of the n-gram's last byte after the others."""
-    counts = counts.select("gram", "toxic", "ordinary",
-                           F.shiftrightunsigned("gram", 8).alias("context"),
-                           F.col("gram").bitwiseAND((1 << 8 * BACKOFF) - 1).alias("tail"))
-    contexts = counts.groupBy("context").agg(*[x for c in ("toxic", "ordinary") for x in (
-        F.sum(c).alias(f"{c}_all"), F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_taken"))])
-    tails = counts.groupBy("tail").agg(F.count(F.lit(1)).alias("_follows"))
-    around = F.shiftright("tail", 8)
-    tails = (tails.withColumn("_around", around)
-             .join(tails.groupBy(around.alias("_around")).agg(F.sum("_follows").alias("_all")), "_around")
-             .select("tail", (F.col("_follows") / F.col("_all")).alias("shared")))
+    probability of the n-gram's last byte after the others, and under its key the
+    one of each context's backoff weights."""
+    schema = "kind byte, key long, n long, " + ", ".join(f"{c} float" for c in _WEIGHTS)
+    found = stored(map_groups(counts, ["context"], _weigh, schema).groupBy("kind", "key")
+                   .agg(F.sum("n").alias("n"), *[F.max(c).alias(c) for c in _WEIGHTS]))
+    tails = found.where("kind = 0").select(F.col("key").alias("tail"), F.shiftright("key", 8).alias("_around"), "n")
+    tails = (tails.join(tails.groupBy("_around").agg(F.sum("n").alias("_all")), "_around")
+             .select("tail", (F.col("n") / F.col("_all")).alias("shared")))
 
     def probability(c: str) -> Column:
-        known = (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))
-                 + F.col(f"{c}_taken") * F.col("shared")) / F.col(f"{c}_all")
-        return F.when(F.col(f"{c}_all") > 0, known).otherwise(F.col("shared"))
+        return F.col(f"{c}_own") + F.col(f"{c}_rest") * F.col("shared")
 
-    return (counts.join(contexts, "context").join(tails, "tail")
-            .select("gram", F.log(probability("toxic") / probability("ordinary")).alias("ratio"),
-                    (F.col("toxic") + F.col("ordinary")).alias("weight")))
+    own = (found.where("kind = 2").withColumn("tail", F.col("key").bitwiseAND((1 << 8 * BACKOFF) - 1)).join(tails, "tail")
+           .select(F.col("key").alias("gram"), F.log(probability("toxic") / probability("ordinary")).alias("ratio"),
+                   F.col("n").alias("weight")))
+    return own.unionByName(found.where("kind = 1").select(
+        F.col("key").alias("gram"), F.col("toxic_own").cast("double").alias("ratio"), F.col("n").alias("weight")))
 
 
 def split_table(table: DataFrame, max_table: int) -> tuple[Broadcast, DataFrame | None]:
@@ -170,7 +230,9 @@ def with_rare(docs: DataFrame, common: Broadcast, rare: DataFrame | None) -> Dat
     @F.pandas_udf("array<long>")
     def others(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([np.setdiff1d(grams(t), common.value[0]) for t in texts], dtype=object)
+            packed = [np.setdiff1d(grams(t), common.value[0]) for t in texts]
+            yield pd.Series([np.union1d(g, np.setdiff1d(context_keys(g), common.value[0])) for g in packed],
+                            dtype=object)
 
     key = F.unhex(F.md5(F.col("text").cast("binary")))
     found = (docs.select(key.alias("_key"), "text").dropDuplicates(["_key"])
@@ -233,7 +295,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_calibration: int = MAX_CALIBRATI
              < int(share * (1 << 30)))
     texts = docs.select("doc_id", "text")
     counted = texts.join(broadcast_within(known.where(~aside), MAX_BROADCAST_LABELS), "doc_id")
-    common, rare = split_table(log_ratios(count_grams(counted).checkpoint()).checkpoint(), max_table)
+    common, rare = split_table(stored(log_ratios(count_grams(counted))), max_table)
     rows = (with_rare(texts.join(F.broadcast(known.where(aside)), "doc_id"), common, rare)
             .select("doc_id", "toxic", _evidence_column(common, "text", F.col("_grams"), F.col("_ratios"))
                     .alias("x")).orderBy("doc_id").toArrow().to_pandas())
