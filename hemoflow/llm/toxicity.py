@@ -18,8 +18,8 @@ chance grows; and the log-likelihood ratio of the whole text over its length, fo
 what is spread over many mild words.  A logistic curve through labelled documents
 that were not counted turns these into a probability.
 
-Counting covers every labelled document.  Equal n-grams are combined before they are
-dealt once, by context.  An n-gram that no class has in more than ``DISCOUNT``
+Counting covers every labelled document.  Equal n-grams are combined and packed
+before they are dealt once, by ranges of contexts.  An n-gram that no class has in more than ``DISCOUNT``
 documents is discounted whole, so its ratio is that of the context's backoff weights,
 whatever its last byte.  One ratio per context thus stands for all its rare and all
 its unseen n-grams, and only the others keep one of their own.  The tasks receive
@@ -30,8 +30,10 @@ shuffle, so the size of the corpus changes neither the result nor the memory of
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -63,8 +65,13 @@ MISSED = 3.0
 MAX_BROADCAST_LABELS = 5_000_000
 #: Characters of text counted at once.
 COUNTED_CHARS = 4_000_000
+#: N-grams of the texts, repeats included, in a range of contexts, about.
+RANGE_GRAMS = 10_000_000
+#: Labelled texts whose n-grams set where ranges begin; this only balances tasks.
+RANGE_SAMPLE = 500
 #: First byte of a context's key, which no UTF-8 text contains.
 CONTEXT = 0xFF << 56
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def grams(text: str | None) -> np.ndarray:
@@ -91,27 +98,58 @@ def context_keys(packed: np.ndarray) -> np.ndarray:
     return (packed.view(np.uint64) >> np.uint64(8) | np.uint64(CONTEXT)).view(np.int64)
 
 
-def look_up(packed: np.ndarray, *tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The log ratio of each n-gram, in tables of sorted keys and their ratios: its
-    own or else that of its context; 0 where the context is unknown, too."""
-    out = np.full(len(packed), np.nan)
-    for keys in (packed, context_keys(packed)):
-        for known, ratios in tables:
-            if len(known):
-                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                out = np.where(np.isnan(out) & (known[at] == keys), ratios[at], out)
-    return np.nan_to_num(out)
-
-
-def evidence(text: str | None, *tables: tuple[np.ndarray, np.ndarray]) -> tuple[float, ...]:
+class Ratios(NamedTuple):
+    """Log ratios by key.  ``hashes`` of the keys are sorted, and those that begin with
+    the same bits lie between two of ``starts``, so a key is found at once."""
+
+    hashes: np.ndarray
+    ratios: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, ratios: np.ndarray) -> Ratios:
+        hashes = keys.view(np.uint64) * _ODD
+        order, bits = np.argsort(hashes), max(len(keys).bit_length(), 1)
+        hashes = hashes[order]
+        starts = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
+        return cls(hashes, ratios[order], starts.astype(np.int32))
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is, or -1."""
+        hashes = keys.view(np.uint64) * _ODD
+        first = (hashes >> np.uint64(65 - len(self.starts).bit_length())).view(np.int64)
+        at, end, out = self.starts[first], self.starts[first + 1], np.full(len(keys), -1)
+        left = np.flatnonzero(at < end)
+        while len(left):
+            hit = self.hashes[at[left]] == hashes[left]
+            out[left[hit]] = at[left[hit]]
+            left = left[~hit]
+            at[left] += 1
+            left = left[at[left] < end[left]]
+        return out
+
+
+def look_up(packed: np.ndarray, *tables: Ratios) -> np.ndarray:
+    """The log ratio of each n-gram in ``tables``: its own or else that of its
+    context; 0 where the context is unknown, too."""
+    out, missing = np.zeros(len(packed)), np.arange(len(packed))
+    for key_of in (lambda grams: grams, context_keys):
+        for table in tables:
+            at = table.find(key_of(packed[missing]))
+            hit = at >= 0
+            out[missing[hit]] = table.ratios[at[hit]]
+            missing = missing[~hit]
+    return out
+
+
+def evidence(text: str | None, *tables: Ratios) -> tuple[float, ...]:
     """Mean log-likelihood ratio of the most toxic words, the clear excess of all
     words over the square root of their number, the mean of the most toxic words
     as part of phrases, and the ratio of the whole text over its length."""
     packed = grams(text)
     if not packed.size:
         return 0.0, 0.0, 0.0, 0.0
-    distinct, place = np.unique(packed, return_inverse=True)
-    ratios = look_up(distinct, *tables)[place.reshape(packed.shape)]
+    ratios = look_up(packed.ravel(), *tables).reshape(packed.shape)
     total = np.cumsum(ratios, axis=1)
     words, phrases = np.diff(total[:, (packed[0] & 255) == 32], prepend=0.0, axis=1)
 
@@ -121,41 +159,74 @@ def evidence(text: str | None, *tables: tuple[np.ndarray, np.ndarray]) -> tuple[
             strongest(phrases), float(total[1, -1] / packed.shape[1]))
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Integers in little space: equal places of all values come together."""
+    return zlib.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    places = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
+def range_starts(docs: DataFrame) -> np.ndarray:
+    """First n-grams of ranges of whole contexts that hold about equally many."""
+    chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    some = [np.unique(grams(r["text"][:COUNTED_CHARS // RANGE_SAMPLE])) for r in
+            docs.where("text is not null").select("text").limit(RANGE_SAMPLE).toLocalIterator()]
+    found = np.sort(np.concatenate([np.empty(0, np.int64), *some]).view(np.uint64))
+    ranges = int(2 * chars // RANGE_GRAMS) + 1
+    cuts = found[np.arange(1, ranges) * len(found) // ranges] if len(found) else found
+    return np.unique(cuts >> np.uint64(8) << np.uint64(8))
+
+
 def count_grams(docs: DataFrame, label: str = "toxic") -> DataFrame:
-    """(context, last, toxic, ordinary): in how many documents of either class each
-    n-gram occurs, as its last byte and those before; an n-gram may have several rows."""
+    """In how many documents of either class each n-gram occurs, packed: rows of
+    range, toxic (the class), the steps between sorted n-grams and their counts.
+    An n-gram may be in several rows."""
+    starts = range_starts(docs)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for kind in (0, 1):
                 texts = rows["text"][rows[label] == kind]
                 # some text at a time, which bounds the memory
                 for _, part in texts.groupby(texts.str.len().fillna(0).cumsum() // COUNTED_CHARS):
-                    found, times = np.unique(np.concatenate([np.unique(grams(t)) for t in part]), return_counts=True)
-                    found = found.view(np.uint64)
-                    yield pd.DataFrame({"context": (found >> np.uint64(8)).view(np.int64),
-                                        "last": (found & np.uint64(255)).astype(np.int16),
-                                        "toxic": times * kind, "ordinary": times * (1 - kind)})
+                    found, times = np.unique(np.concatenate([np.unique(grams(t)) for t in part]).view(np.uint64),
+                                             return_counts=True)
+                    cuts = [0, *np.searchsorted(found, starts), len(found)]
+                    out = [(k, kind, pack(np.diff(found[a:b], prepend=np.uint64(0))), pack(times[a:b].astype(np.uint32)))
+                           for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                    if out:
+                        yield pd.DataFrame(out, columns=["range", "toxic", "steps", "times"])
     return (docs.select("text", F.col(label).cast("int").alias(label))
-            .mapInPandas(count, "context long, last short, toxic int, ordinary int"))
+            .mapInPandas(count, "range int, toxic int, steps binary, times binary"))
 
 
 _WEIGHTS = ("toxic_own", "toxic_rest", "ordinary_own", "ordinary_rest")
 
 
 def _weigh(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    return pd.concat([_weigh_range(rows.iloc[a:b]) for a, b in zip(starts, starts[1:])])
+
+
+def _weigh_range(rows: pd.DataFrame) -> pd.DataFrame:
     """For whole contexts: the n-grams that are not discounted whole, with what
     either class gives to them and to the backoff; the log ratio of the backoff
     weights of their contexts; and how many n-grams end in each tail."""
-    packed = rows["context"].to_numpy() << 8 | rows["last"].to_numpy()
-    order = np.argsort(packed.view(np.uint64), kind="stable")
-    packed = packed[order]
+    parts = [np.cumsum(unpack(x, np.uint64), dtype=np.uint64) for x in rows["steps"]]
+    times = np.concatenate([unpack(x, np.uint32) for x in rows["times"]]).astype(np.int64)
+    toxic = np.repeat(rows["toxic"].to_numpy() == 1, [len(p) for p in parts])
+    packed = np.concatenate(parts)
+    order = np.argsort(packed, kind="stable")
+    packed, times, toxic = packed[order].view(np.int64), times[order], toxic[order]
     first = np.flatnonzero(np.append(True, packed[1:] != packed[:-1]))
     packed, context = packed[first], packed[first].view(np.uint64) >> np.uint64(8)
     begins = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
     of = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(packed))))
     own, rest, counts, seen = [], [], [], np.zeros(len(packed), np.int64)
-    for kind in ("toxic", "ordinary"):
-        n = np.add.reduceat(rows[kind].to_numpy()[order].astype(np.int64), first)
+    for kind in (toxic, ~toxic):
+        n = np.add.reduceat(times * kind, first)
         total = np.maximum(np.add.reduceat(n, begins), 1)
         taken = np.add.reduceat(np.minimum(n, DISCOUNT), begins)
         own.append(np.maximum(n - DISCOUNT, 0) / total[of])
@@ -189,7 +260,7 @@ def log_ratios(counts: DataFrame) -> DataFrame:
     probability of the n-gram's last byte after the others, and under its key the
     one of each context's backoff weights."""
     schema = "kind byte, key long, n long, " + ", ".join(f"{c} float" for c in _WEIGHTS)
-    found = stored(map_groups(counts, ["context"], _weigh, schema).groupBy("kind", "key")
+    found = stored(map_groups(counts, ["range"], _weigh, schema).groupBy("kind", "key")
                    .agg(F.sum("n").alias("n"), *[F.max(c).alias(c) for c in _WEIGHTS]))
     tails = found.where("kind = 0").select(F.col("key").alias("tail"), F.shiftright("key", 8).alias("_around"), "n")
     tails = (tails.join(tails.groupBy("_around").agg(F.sum("n").alias("_all")), "_around")
@@ -216,8 +287,7 @@ def split_table(table: DataFrame, max_table: int) -> tuple[Broadcast, DataFrame
         table = table.where(F.col("weight") > int(below))
     rows = table.select("gram", F.col("ratio").cast("float")).toArrow()
     known, ratios = (rows[c].to_numpy() for c in ("gram", "ratio"))
-    order = np.argsort(known)
-    return table.sparkSession.sparkContext.broadcast((known[order], ratios[order])), rare
+    return table.sparkSession.sparkContext.broadcast(Ratios.of(known, ratios)), rare
 
 
 def with_rare(docs: DataFrame, common: Broadcast, rare: DataFrame | None) -> DataFrame:
@@ -230,9 +300,9 @@ def with_rare(docs: DataFrame, common: Broadcast, rare: DataFrame | None) -> Dat
     @F.pandas_udf("array<long>")
     def others(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            packed = [np.setdiff1d(grams(t), common.value[0]) for t in texts]
-            yield pd.Series([np.union1d(g, np.setdiff1d(context_keys(g), common.value[0])) for g in packed],
-                            dtype=object)
+            unknown = lambda keys: keys[common.value.find(keys) < 0]
+            packed = [unknown(np.unique(grams(t))) for t in texts]
+            yield pd.Series([np.union1d(g, unknown(context_keys(g))) for g in packed], dtype=object)
 
     key = F.unhex(F.md5(F.col("text").cast("binary")))
     found = (docs.select(key.alias("_key"), "text").dropDuplicates(["_key"])
@@ -251,7 +321,8 @@ def _evidence_column(common: Broadcast, text: Column | str, found: Column, ratio
     @F.pandas_udf("array<double>" if curve is None else "double")
     def apply(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, *rare in batches:
-            x = [evidence(t, common.value, own) for t, *own in zip(texts, *rare)]
+            x = [evidence(t, common.value, *([Ratios.of(*own)] if len(own[0]) else []))
+                 for t, *own in zip(texts, *rare)]
             if curve is None:
                 yield pd.Series([list(row) for row in x], dtype=object)
             else:

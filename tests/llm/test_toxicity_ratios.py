@@ -40,8 +40,9 @@ def test_ratios_equal_a_direct_computation(spark):
     assert {g % 2**64: r for g, r in table.items()} == pytest.approx(expected, abs=1e-5)
 
     known = sorted(table)
-    tables = np.array(known), np.array([table[g] for g in known])
+    ratios = toxicity.Ratios.of(np.array(known), np.array([table[g] for g in known]))
+    assert toxicity.look_up(np.array(known), ratios).tolist() == [table[g] for g in known]
     # an n-gram that no text has takes the ratio of its context
     gram = next(g for g in expected if g >> 56 != 0xFF)
     unseen = np.array([gram - gram % 256 + 1], np.uint64).view(np.int64)
-    assert toxicity.look_up(unseen, tables)[0] == pytest.approx(expected[gram >> 8 | 0xFF << 56], abs=1e-5)
+    assert toxicity.look_up(unseen, ratios)[0] == pytest.approx(expected[gram >> 8 | 0xFF << 56], abs=1e-5)
