@@ -168,14 +168,15 @@ def user_biomarker_series(t: Tables, tests: DataFrame) -> DataFrame:
     of the given reports.
 
     The pairs come from the named reports' visible results (text results
-    included), found by joining only those reports' results; a semi join on
-    the pairs then keeps whole series before the trend window runs, so only
-    affected series are sorted.
+    included), found by joining only those reports' results.  Then only reports of
+    the accounts found are joined, and a semi join on the pairs keeps whole series
+    before the trend window runs, so only affected series are sorted.
     """
     named = tests.select("test_id").distinct()
     on_named = t.biomarkers.join(named, "test_id", "left_semi")
     pairs = (enriched_results(t, results=on_named)
              .select("user_id", "biomarker_type_id").distinct())
-    numeric = enriched_results(t, numeric_only=True).join(
+    theirs = t.blood_tests.join(pairs.select("user_id").distinct(), "user_id", "left_semi")
+    numeric = enriched_results(t, numeric_only=True, tests=theirs).join(
         pairs, ["user_id", "biomarker_type_id"], "left_semi")
     return with_trend_columns(numeric).select(*TRENDS_COLUMNS)
