@@ -369,7 +369,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_calibration: int = MAX_CALIBRATI
     common, rare = split_table(stored(log_ratios(count_grams(counted))), max_table)
     rows = (with_rare(texts.join(F.broadcast(known.where(aside)), "doc_id"), common, rare)
             .select("doc_id", "toxic", _evidence_column(common, "text", F.col("_grams"), F.col("_ratios"))
-                    .alias("x")).orderBy("doc_id").toArrow().to_pandas())
+                    .alias("x")).toArrow().to_pandas().sort_values("doc_id"))
     if rows["toxic"].nunique() < 2:
         return ToxicityModel(common, rare, np.array([-30.0, 0.0, 0.0, 0.0, 0.0]))
     return ToxicityModel(common, rare, fit_curve(np.stack(rows["x"]), rows["toxic"].to_numpy()))
