@@ -3,6 +3,7 @@ and labels here are made up for the tests."""
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -252,6 +253,38 @@ def test_names_do_not_hide_the_main_text(page):
     assert page_text.main_text(page.format(prose(1))) == prose(1)
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<nav>" + "<a href=x>Some place</a>" * 12 + "</nav><p>Short.</p>", "Short."),
+    ("<article><p>Text.</p><section class=comments>" + "<p>A reader's long reply.</p>" * 9
+     + "</section></article>", "Text."),
+    ("<p>We <span class=search>search</span> for<script>x</script> it.</p>", "We search for it."),
+    ("<article><p>a</p><article class=comment>b</article></article>", "a"),
+    ("<article><header><h1>T</h1></header><ul><li>a<li>b</ul></article>", "T\n\na\n\nb"),
+    ("<div class=menu><a href=x>Home</a></div>", "")])
+def test_parts_beside_the_text_go_whatever_their_length(page, text):
+    assert page_text.main_text(page) == text
+
+
+def test_deeply_nested_pages_take_time_in_proportion_to_their_length():
+    for tag in ("li", "div"):
+        start = time.perf_counter()
+        assert page_text.main_text(f"<{tag}>a" * 10_000).count("a") == 10_000
+        assert time.perf_counter() - start < 1
+
+
+def test_template_finds_articles_that_pages_do_not_mark(spark):
+    page = "<body><p>{} news</p><div class=x><h1>Title {}</h1><div class=y><p>{}</p><p>{}</p></div></div></body>"
+    links = "<body><div class=top><a href=x>Home {}</a></div><p>{}</p><div>Legal</div></body>"
+    rows = [(k, f"http://a.org/{k}", page.format(k, k, prose(k), prose(k + 50))) for k in range(3)]
+    rows += [(k, f"http://b.org/{k}", links.format(k, prose(k))) for k in range(3, 6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_text.extract_main_text(pages).collect()}
+    assert got == {k: f"Title {k}\n\n{prose(k)}\n\n{prose(k + 50)}" for k in range(3)} | {
+        k: prose(k) for k in range(3, 6)}
+    assert all(page_text.main_text(html) != got[k] for k, _, html in rows)
+    assert page_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_text_shared_by_all_articles_of_a_host_stays(spark):
     shared = [prose(k, 20) for k in (1, 2)]
     page = "<body><div>About</div>{}<p>{}</p><p>{}</p><p>{}</p>{}</body>"
