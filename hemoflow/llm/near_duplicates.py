@@ -10,11 +10,12 @@ shingles is at least 0.8.
    forest finds the target share of the pairs at the threshold.
 3. Matched texts form candidate groups (stars around a group's smallest text,
    never all pairs).
-4. Inside each group every pair of texts is verified exactly.  Large groups
-   are cut into blocks, and each pair of blocks is a task of its own, so no
-   task holds a group whole.  A task returns a row for each text: how many
-   links it has and which component of linked texts it is in.  Components
-   that span blocks are joined afterwards.
+4. Inside each group the pairs of texts are verified exactly.  Large groups are
+   cut into blocks of texts that match the same text, so no task holds a group
+   whole.  Two blocks are compared if any of their texts match; so a long chain of
+   texts, each like the next only, costs in proportion to its length.  A task
+   returns a row for each text: how many links it has and which component of
+   linked texts it is in.  Components that span blocks are joined afterwards.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ from hemoflow.operators.graph import connected_components
 from hemoflow.session import work_dir
 
 THRESHOLD = 0.8
-RECALL = 0.99
-TREES = 20
+#: Share of the pairs at the threshold that the forest must match.
+RECALL = 0.9999
+TREES = 40
 LABEL_LENGTH = 12
 #: Characters of text in a block, about; a longer text is a block of its own.
 BLOCK_CHARS = 2_000_000
@@ -118,6 +120,39 @@ def _verify(threshold: float, width: int):
     return apply
 
 
+def meeting_blocks(sized: DataFrame, prefix: DataFrame, edges: DataFrame, block_chars: int = BLOCK_CHARS,
+                   block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """(text_id, component, block, first, second): the blocks of texts that must be
+    compared, and a row for each text in them.  ``sized`` has text_id, component and
+    chars; ``prefix`` has the label prefixes of each src; ``edges`` lead from a text to
+    the smallest ones that it matches."""
+    load = F.greatest(F.sum("chars") / F.lit(block_chars), F.count(F.lit(1)) / F.lit(block_texts))
+    large = (sized.groupBy("component").agg(F.ceil(load).alias("blocks"))
+             .where("blocks > 1"))
+    split = sized.join(large, "component")
+    nearest = edges.groupBy(F.col("src").alias("text_id")).agg(F.min("dst").alias("anchor"))
+    split = split.join(nearest, "text_id", "left").withColumn("anchor", F.least("anchor", "text_id"))
+    # texts around a busy anchor fill blocks of their own, the others share blocks
+    busy = split.groupBy("anchor").agg(load.alias("load")).where("load > 0.25")
+    part = F.pmod(F.xxhash64("text_id"), F.ceil("load"))
+    block = F.when(F.col("load").isNull(), F.pmod(F.xxhash64("anchor"), F.col("blocks"))
+                   ).otherwise(F.xxhash64("anchor", part))
+    split = split.join(busy, "anchor", "left").select("text_id", "component", block.alias("block")).checkpoint()
+
+    shared = (prefix.join(split, F.col("src") == F.col("text_id"))
+              .select("component", "prefix", "block").distinct())
+    met = (shared.join(shared.withColumnRenamed("block", "other"), ["component", "prefix"])
+           .select("component", "block", "other").distinct())
+    own = split.select("component", "block", F.col("block").alias("other")).distinct()
+    placed = split.join(met.union(own).distinct(), ["component", "block"])
+    whole = (sized.join(large, "component", "left_anti")
+             .select("component", F.lit(0).cast("long").alias("block"), "text_id",
+                     F.lit(0).cast("long").alias("other")))
+    return placed.select("component", "block", "text_id", "other").unionByName(whole).select(
+        "text_id", "component", "block", F.least("block", "other").alias("first"),
+        F.greatest("block", "other").alias("second"))
+
+
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL,
                       width: int = SHINGLE_WORDS, block_chars: int = BLOCK_CHARS,
                       block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -154,17 +189,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
     edges = prefix.join(hubs, "prefix").where("src <> dst").select("src", "dst")
     groups = connected_components(edges).withColumnRenamed("node", "text_id")
 
-    # Texts of a group are dealt to as many blocks as its size asks for.
-    sized = groups.join(one.select(F.col("doc_id").alias("text_id"), "chars"), "text_id")
-    blocks = sized.groupBy("component").agg(
-        F.greatest(F.ceil(F.sum("chars") / F.lit(block_chars)),
-                   F.ceil(F.count(F.lit(1)) / F.lit(block_texts))).cast("int").alias("blocks"))
-    placed = (sized.join(blocks, "component")
-              .withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int"))
-              .select("text_id", "component", "block",
-                      F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("_other"))
-              .select("text_id", "component", "block", F.least("block", "_other").alias("first"),
-                      F.greatest("block", "_other").alias("second")))
+    sized = groups.join(one.select(F.col("doc_id").alias("text_id"), "chars"), "text_id").checkpoint()
+    placed = meeting_blocks(sized, prefix, edges, block_chars, block_texts)
     found = (placed.join(texts.withColumnRenamed("doc_id", "text_id"), "text_id")
              .groupBy("component", "first", "second")
              .applyInPandas(_verify(threshold, width), "text_id long, links long, hub long")

@@ -7,6 +7,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hemoflow.llm import (chat, decontamination, fingerprints, mixing, near_duplicates, page_text,
                           quality, sharding, toxicity, url_filter)
@@ -51,15 +52,41 @@ def test_similarity_join_finds_what_brute_force_finds(spark):
             texts.append(" ".join(words))
     sets = [set(shingle_hashes(t).tolist()) for t in texts]
     alike = lambda a, b: len(a & b) >= 0.8 * len(a | b)
-    expected = [sum(alike(a, b) for b, t in zip(sets, texts) if t != own) for a, own in zip(sets, texts)]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     # small blocks, so that groups span several
     found = {r["doc_id"]: r["n_links"] for r in
              near_duplicates.similar_documents(df, block_chars=3000).collect()}
-    distinct = {t: k for k, t in reversed(list(enumerate(texts)))}
-    if len(distinct) == len(texts):
-        assert sum(found.values()) >= 0.97 * sum(expected)
-    assert all(found[k] <= expected[k] for k in found)
+    # an equal text is a copy, not a link
+    expected = [len({t for b, t in zip(sets, texts) if t != own and alike(a, b)}) for a, own in zip(sets, texts)]
+    assert [found[k] for k in range(len(texts))] == expected
+
+
+def test_no_isolated_pair_at_the_threshold_is_lost(spark):
+    rows = []
+    for k in range(400):
+        words = [f"{k}w{n}" for n in range(104)]
+        # two changed words far apart change 10 of 100 shingles: 90 of 110 are shared
+        other = [w if n not in (30, 70) else f"new{n}" for n, w in enumerate(words)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(other))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.similar_documents(df).collect()
+    assert {(r["doc_id"], r["class_id"], r["n_links"]) for r in found} == {
+        (k, k - k % 2, 1) for k in range(800)}
+
+
+def test_a_chain_of_similar_texts_is_not_compared_all_with_all(spark):
+    texts = 600
+    sized = spark.range(texts).select(F.col("id").alias("text_id"), F.lit(0).alias("component"),
+                                      F.lit(100).alias("chars"))
+    # text k shares one prefix with the text before it and one with the text after it
+    prefix = spark.range(texts).select(F.col("id").alias("src"), F.explode(F.array("id", F.expr("id + 1")))
+                                       .alias("prefix"))
+    edges = spark.range(1, texts).select(F.col("id").alias("src"), (F.col("id") - 1).alias("dst"))
+    met = near_duplicates.meeting_blocks(sized, prefix, edges, block_texts=10)
+    tasks = met.groupBy("first", "second").agg(F.collect_set("text_id").alias("ids")).collect()
+    together = {(a, a + 1) for t in tasks for a in t["ids"] if a + 1 in t["ids"]}
+    assert len(together) == texts - 1
+    assert met.count() < texts * 60 / 2  # a row for each of the 60 blocks would be all with all
 
 
 def test_many_short_similar_texts_are_verified_in_bounded_tasks(spark, monkeypatch):
