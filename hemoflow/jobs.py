@@ -7,12 +7,14 @@ DataFrames and can be composed freely.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hemoflow.operators import (analytics, curation, distribution, graph, late_results, lookups, marts,
                                 quality, ranges, report_texts, reports, results, staging, suggest)
-from hemoflow.plans import (feeds, learned_mappings, lookup_store, nightly, refresh, validated_load,
-                            views)
+from hemoflow.plans import (feeds, learned_mappings, lookup_store, nightly, period_summaries, refresh,
+                            validated_load, views)
 from hemoflow.sources.store import dataset_store
 from hemoflow.streaming import jobs as streams
 from hemoflow.streaming.runner import stream_table
@@ -21,6 +23,10 @@ from hemoflow.sources.tables import read_tables
 # Run time used by jobs that stamp rows, so reruns are reproducible.
 RUN_TIME = "2027-01-10 00:00:00"
 
+# First and last months of the spans that are reported: all years, some, and one month.
+REPORTED_SPANS = [(date(2016, 1, 1), date(2026, 12, 1)), (date(2018, 11, 1), date(2023, 2, 1)),
+                  (date(2020, 3, 1), date(2020, 3, 1))]
+
 
 def stg_users(spark: SparkSession, path: str) -> DataFrame:
     """Active accounts without the password hash and deletion time."""
@@ -489,6 +495,11 @@ def report_version_history(spark: SparkSession, path: str) -> DataFrame:
     return reports.report_version_history(read_tables(spark, path))
 
 
+def results_as_first_reported(spark: SparkSession, path: str) -> DataFrame:
+    """Every result with its report's state when it was stored, and whether it shows now."""
+    return reports.results_as_first_reported(read_tables(spark, path))
+
+
 def mapping_suggestion_accuracy(spark: SparkSession, path: str) -> DataFrame:
     """How often suggestions are right for verified names that they have not seen."""
     return suggest.mapping_suggestion_accuracy(read_tables(spark, path))
@@ -526,3 +537,9 @@ def nightly_update(spark: SparkSession, path: str) -> DataFrame:
     """Bring all tables and marts up to date in one run; returns the trends mart."""
     store = dataset_store(spark, path, "nightly_update")
     return nightly.nightly_update(read_tables(spark, path), store, RUN_TIME)
+
+
+def statistics_over_any_period(spark: SparkSession, path: str) -> DataFrame:
+    """Statistics per type and unit over three spans of months, from stored monthly summaries."""
+    store = dataset_store(spark, path, "statistics_over_any_period")
+    return period_summaries.statistics_over_any_period(read_tables(spark, path), store, REPORTED_SPANS)

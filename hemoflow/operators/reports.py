@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hemoflow.operators.as_of import as_of_join
 from hemoflow.sources.tables import Tables
 
 # microseconds since 1970 on the clock of the upload, whatever the session's zone
@@ -79,3 +80,22 @@ def report_version_history(t: Tables) -> DataFrame:
     return (steps.withColumn("_same", same & (F.col("_change") == 1)).where(~F.col("_same"))
             .select("test_id", F.row_number().over(in_time).cast("long").alias("version"), *state,
                     "valid_from", F.lead("valid_from").over(in_time).alias("valid_to")))
+
+
+def results_as_first_reported(t: Tables) -> DataFrame:
+    """Every result with the state of its report at the time the result was stored.
+
+    ``visible_then`` and ``visible_now`` tell whether the report showed its results
+    then and whether it does now, so results that have appeared or vanished since
+    stand out.  Results of unknown reports are left out.
+    """
+    visible = F.coalesce((F.col("status") == "processed") & F.col("deleted_at").isNull(), F.lit(False))
+    every = (Window.partitionBy("test_id").orderBy("version")
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    states = report_version_history(t).select(
+        "test_id", "version", "status", "lab_name", "valid_from", visible.alias("visible_then"),
+        F.last(visible).over(every).alias("visible_now"))
+    stored = t.biomarkers.select("biomarker_id", "test_id", "created_at").distinct()
+    return as_of_join(stored, states, "test_id", "created_at", "valid_from").select(
+        "biomarker_id", "test_id", "created_at",
+        *[f"state.{c}" for c in ("version", "status", "lab_name", "visible_then", "visible_now")])
