@@ -1,8 +1,8 @@
 """Preparation of a training corpus in stages.
 
 Every stage takes the documents that the stage before it kept, is written as
-Parquet and read again, so a stopped run loses one stage at most and no stage
-depends on executors that held an earlier one.
+Parquet and read again, so no stage depends on executors that held an earlier one,
+and a stopped run can go on in its folder with the stage that it was in.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hemoflow.llm import decontamination, mixing, near_duplicates, quality, sharding
 from hemoflow.llm.jobs import SHARDS
 from hemoflow.session import work_dir
+from hemoflow.sources.store import TableStore
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,13 +54,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``.  Stages are written under
-    the session's checkpoint folder."""
-    folder = f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``.  Stages are written to
+    ``folder``, by default a new one under the session's checkpoint folder; given the
+    folder of a stopped run, the stages that it finished are not run again."""
+    stages = TableStore(spark, folder or f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for number, (name, stage) in enumerate(STAGES):
-        at = f"{folder}/{number}-{name}"
-        stage(spark, docs, sf_dir).write.parquet(at)
-        docs = spark.read.parquet(at)
+    for name, stage in STAGES:
+        docs = stages.read(name) if stages.exists(name) else stages.write(name, stage(spark, docs, sf_dir))
     return docs
