@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hemoflow.operators import (analytics, curation, distribution, graph, late_results, lookups, marts,
-                                quality, ranges, report_texts, reports, results, staging, suggest)
+                                patterns, quality, ranges, report_texts, reports, results, staging, suggest)
 from hemoflow.plans import (feeds, learned_mappings, lookup_store, nightly, period_summaries, refresh,
                             validated_load, views)
 from hemoflow.sources.store import dataset_store
@@ -543,3 +543,8 @@ def statistics_over_any_period(spark: SparkSession, path: str) -> DataFrame:
     """Statistics per type and unit over three spans of months, from stored monthly summaries."""
     store = dataset_store(spark, path, "statistics_over_any_period")
     return period_summaries.statistics_over_any_period(read_tables(spark, path), store, REPORTED_SPANS)
+
+
+def abnormal_patterns(spark: SparkSession, path: str) -> DataFrame:
+    """Biomarkers that are often abnormal together on one report."""
+    return patterns.abnormal_patterns(read_tables(spark, path))
