@@ -110,9 +110,14 @@ class Ratios(NamedTuple):
     def of(cls, keys: np.ndarray, ratios: np.ndarray) -> Ratios:
         hashes = keys.view(np.uint64) * _ODD
         order, bits = np.argsort(hashes), max(len(keys).bit_length(), 1)
-        hashes = hashes[order]
-        starts = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
-        return cls(hashes, ratios[order], starts.astype(np.int32))
+        hashes, ratios = hashes[order], ratios[order]
+        del order
+        # some at a time: the driver builds this for millions of keys
+        starts, step = np.full(2**bits + 1, len(hashes), np.int32), 1 << 18
+        for k in range(0, 2**bits, step):
+            first = np.arange(k, min(k + step, 2**bits), dtype=np.uint64) << np.uint64(64 - bits)
+            starts[k:k + len(first)] = np.searchsorted(hashes, first)
+        return cls(hashes, ratios, starts)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Where each key is, or -1."""
@@ -287,6 +292,7 @@ def split_table(table: DataFrame, max_table: int) -> tuple[Broadcast, DataFrame
         table = table.where(F.col("weight") > int(below))
     rows = table.select("gram", F.col("ratio").cast("float")).toArrow()
     known, ratios = (rows[c].to_numpy() for c in ("gram", "ratio"))
+    del rows
     return table.sparkSession.sparkContext.broadcast(Ratios.of(known, ratios)), rare
 
 
