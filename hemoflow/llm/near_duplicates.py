@@ -1,13 +1,13 @@
-"""Similarity join of documents on word shingles by a MinHash LSH forest.
+"""Similarity join of documents on word shingles by MinHash label prefixes.
 
 Two documents are linked if the Jaccard similarity of their sets of five-word
 shingles is at least 0.8.
 
 1. Documents with equal text become one text with a list of copies.
-2. Each text has a MinHash label in every tree of the forest.  In a tree,
-   texts are matched by a prefix of their labels.  A long prefix makes few
-   false matches but misses true ones, so prefixes are shortened until the
-   forest finds the target share of the pairs at the threshold.
+2. Each text has a MinHash label in every tree.  In a tree, texts are matched
+   by a prefix of their labels.  A long prefix makes few false matches but misses
+   true ones, so all trees use the longest one by which they are expected to match
+   the target share of the pairs at the threshold.
 3. Matched texts form candidate groups (stars around a group's smallest text,
    never all pairs).
 4. Inside each group the pairs of texts are verified exactly.  Large groups are
