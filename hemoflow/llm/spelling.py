@@ -14,10 +14,9 @@ words share is divided again by half of what remains, so no list is long.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from os.path import commonprefix
+from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,24 +30,18 @@ MIN_COUNT = 5
 DOMINANCE = 5
 #: Words in a list, at most, unless they have all but one character in common.
 LIST_WORDS = 1_000
+#: Pairs that a task hands over together, about.
+PAIRS_AT_ONCE = 10_000
 
 
 def count_words(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
     """word and n, its occurrences in column text of ``docs``, of every run of
     letters (A to Z and U+00C0 to U+00FF) that is long and frequent enough.  Only
     A to Z are lower-cased.  Null texts have no words."""
-    run = re.compile(rb"[a-z\xc0-\xff]{%d,}" % min_length)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            seen = Counter()
-            for text in batch["text"].dropna():
-                seen.update(run.findall(text.encode("latin-1", "replace").lower()))
-            if seen:
-                yield pd.DataFrame({"word": [w.decode("latin-1") for w in seen], "n": list(seen.values())})
-
-    return (docs.select("text").mapInPandas(count, "word string, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+    runs = F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase),
+                                F.lit("[a-z\u00c0-\u00ff]{%d,}" % min_length), F.lit(0))
+    return (docs.select(F.explode(runs).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") >= min_count))
 
 
 def near_in_list(words: list[str]) -> list[tuple[str, str]]:
@@ -99,14 +92,20 @@ def near_words(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame:
                 .withColumn("head", F.substring("word", F.lit(1), F.col("left")))
                 .withColumn("tail", F.right("word", F.col("right"))).distinct())
 
-    @F.pandas_udf("array<struct<word:string,other:string>>")
-    def scan(lists: pd.Series, from_end: pd.Series) -> pd.Series:
-        out = []
-        for listed, end in zip(lists, from_end):
-            turn = slice(None, None, -1 if end else 1)
-            out.append([{"word": a[turn], "other": b[turn]} for a, b in near_in_list([w[turn] for w in listed])])
-        return pd.Series(out)
-
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = []
+        for batch in batches:
+            for listed, end in zip(batch["words"], batch["from_end"]):
+                turn = slice(None, None, -1 if end else 1)
+                found += [(a[turn], b[turn]) for a, b in near_in_list([w[turn] for w in listed])]
+                if len(found) >= PAIRS_AT_ONCE:
+                    yield pd.DataFrame(found, columns=["word", "other"])
+                    found = []
+        if found:
+            yield pd.DataFrame(found, columns=["word", "other"])
+
+    # lists are small but take long to scan, so they stay spread over all tasks
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # size is the length of the shorter word of a pair
     length, none = F.length("word"), F.lit(0)
     rows = divided(words.where(length > 0).select(
@@ -116,9 +115,10 @@ def near_words(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame:
         sizes = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("words"))
         long = (F.col("words") > list_words) & (F.col("size") - F.col("left") - F.col("right") > 1)
         many = sizes.where(long).drop("words").checkpoint()
-        short = rows.join(many, key, "left_anti").groupBy(*key).agg(F.collect_list("word").alias("words"))
-        found = (short.where(F.size("words") > 1)
-                 .select(F.explode(scan("words", F.col("right") > F.col("left"))).alias("p")).select("p.*"))
+        short = (rows.join(many, key, "left_anti").repartition(tasks, *key)
+                 .groupBy(*key).agg(F.collect_list("word").alias("words")))
+        found = (short.where(F.size("words") > 1).select("words", (F.col("right") > F.col("left")).alias("from_end"))
+                 .mapInPandas(scan, "word string, other string"))
         pairs = found if pairs is None else pairs.unionByName(found)
         if many.isEmpty():
             break

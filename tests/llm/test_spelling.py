@@ -50,3 +50,9 @@ def test_counting(spark):
     got = {r["word"]: r["n"] for r in count_words(df, min_count=1).collect()}
     assert got == {"Étalon": 2, "étalon": 1, "planets": 4}
     assert group_variants(count_words(df.limit(0))).count() == 0
+
+
+def test_words_are_counted_without_python_workers(spark, capsys):
+    count_words(spark.createDataFrame([("planets",)], "text string")).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Python" not in plan and "Pandas" not in plan
