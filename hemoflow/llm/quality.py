@@ -1,16 +1,17 @@
 """Document quality by Bradley-Terry pairwise ranking.
 
-Each labelled good document is preferred to labelled bad ones.  The chance of
-a preference is a logistic function of the difference between the documents'
+Every labelled good document is preferred to every labelled bad one.  The chance
+of a preference is a logistic function of the difference between the documents'
 scores, and a score is a weighted sum of features of the text, so the weights
 are learnt by logistic loss on feature differences.  The threshold is the
 quantile of the scores that cuts off the share of bad documents among the
 labelled ones.
 
 Features describe the whole text and hold in any language: shares of kinds of
-characters, and how often words and lines repeat.  Training uses a bounded
-sample of labelled documents (``max_labelled``), picked by hash; scoring runs
-in one pass over the documents without a shuffle.
+characters, and how often words and lines repeat.  Training uses all labelled
+documents.  Their pairs aren't made: documents of nearly equal scores are summed
+up first, and each step compares the sums.  Scoring runs in one pass over the
+documents without a shuffle.
 """
 
 from __future__ import annotations
@@ -23,8 +24,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LABELLED = 20_000
-PAIRS_PER_DOCUMENT = 8
+from hemoflow.session import work_dir
+
+#: Documents whose scores differ by less than one part of this are summed up together.
+STEPS_PER_UNIT = 16
+#: Scores further out than this are summed up together.
+FURTHEST = 40
+#: The threshold's rank among the scores is off by one part of this at most.
+RANKS = 100_000
 #: The score of a document at the quantile threshold.
 ACCEPT = 0.7
 
@@ -76,47 +83,71 @@ class QualityModel:
         return apply(text)
 
 
-def fit_pairs(better: np.ndarray, worse: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Weights under which ``better`` rows outscore the ``worse`` rows beside
-    them: logistic loss on their differences, minimised by Newton steps."""
-    diff = better - worse
-    weights = np.zeros(diff.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(diff @ weights, -30, 30)))
-        gradient = diff.T @ (p - 1) + ridge * weights
-        step = np.linalg.solve((diff * (p * (1 - p))[:, None]).T @ diff
-                               + ridge * np.eye(len(weights)), gradient)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
-            break
-    return weights
-
-
-def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:
+def newton_step(good: np.ndarray, bad: np.ndarray, weights: np.ndarray, ridge: float) -> np.ndarray:
+    """Change of ``weights`` that lowers the logistic loss over all pairs of a good
+    and a bad document.  Each row sums up documents of nearly equal scores: their
+    number, the sum of their features and the sum of the products of these."""
+    width = len(weights)
+    (n, x, xx), (m, y, yy) = [(r[:, 0], r[:, 1:width + 1], r[:, width + 1:].reshape(-1, width, width))
+                              for r in (good, bad)]
+    gap = (x @ weights / n)[:, None] - (y @ weights / m)
+    p = 1 / (1 + np.exp(-np.clip(gap, -30, 30)))
+    miss, curve = 1 - p, p * (1 - p)
+    # every document weighs as much as if it had one opponent
+    share = (n.sum() + m.sum()) / (n.sum() * m.sum())
+    gradient = ridge * weights - share * ((miss @ m) @ x - (n @ miss) @ y)
+    cross = x.T @ curve @ y
+    hessian = ridge * np.eye(width) + share * (
+        np.tensordot(curve @ m, xx, 1) + np.tensordot(n @ curve, yy, 1) - cross - cross.T)
+    return -np.linalg.solve(hessian, gradient)
+
+
+def fit(docs: DataFrame, labels: DataFrame, ridge: float = 1.0, steps: int = 30) -> QualityModel:
     """Learn from ``labels`` (doc_id, quality 1 or 0; other labels are ignored)
-    and the texts of ``docs``.  At most about ``max_labelled`` labelled
-    documents are used.  Without labels of both kinds every document is
+    and the texts of ``docs``.  Without labels of both kinds every document is
     accepted."""
-    known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int"))
-    share = min(1.0, max_labelled / max(known.count(), 1))
-    picked = known.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1 << 30))
-                         < int(share * (1 << 30)))
-
     @F.pandas_udf("array<double>")
     def vector(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t) for t in texts], dtype=object)
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-            .select("doc_id", "quality", vector("text").alias("x"))
-            .orderBy("doc_id", "quality").toArrow().to_pandas())
-    if rows["quality"].nunique() < 2:
-        width = len(features(""))
+    work_dir(docs.sparkSession)
+    width = len(features(""))
+    known = labels.where("quality in (0, 1)").select("doc_id", (F.col("quality") == 1).alias("good"))
+    # features are far smaller than texts, so they are what meets the labels
+    rows = (docs.select("doc_id", vector("text").alias("x")).join(known, "doc_id")
+            .select("good", *[F.col("x")[k].alias(f"x{k}") for k in range(width)]).checkpoint())
+    columns = [F.col(f"x{k}") for k in range(width)]
+    found = rows.agg(F.count(F.lit(1)), F.count_if("good"), *[F.avg(c) for c in columns],
+                     *[F.stddev_pop(c) for c in columns]).first()
+    total, good = found[:2]
+    if good in (0, total):
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    x, good = np.stack(rows["x"]), rows["quality"].to_numpy() == 1
-    mean, scale = x.mean(0), x.std(0) + 1e-3
-    z, rng = (x - mean) / scale, np.random.default_rng(0)
-    pairs = PAIRS_PER_DOCUMENT * len(z)
-    weights = fit_pairs(z[good][rng.integers(good.sum(), size=pairs)],
-                        z[~good][rng.integers((~good).sum(), size=pairs)])
-    return QualityModel(mean, scale, weights,
-                        float(np.quantile(z @ weights, (~good).mean())))
+    mean, scale = np.array(found[2:width + 2]), np.array(found[width + 2:]) + 1e-3
+    z = [(c - float(m)) / float(s) for c, m, s in zip(columns, mean, scale)]
+
+    def rank(weights: np.ndarray) -> Column:
+        return sum((c * float(w) for c, w in zip(z, weights)), F.lit(0.0))
+
+    weights = np.zeros(width)
+    upper = [(j, k) for j in range(width) for k in range(j, width)]
+    place = np.zeros((width, width), int)
+    for at, (j, k) in enumerate(upper):
+        place[j, k] = place[k, j] = at
+    for _ in range(steps):
+        near = F.floor(F.greatest(F.lit(-FURTHEST), F.least(F.lit(FURTHEST), rank(weights))) * STEPS_PER_UNIT)
+        scaled = rows.select("good", near.alias("near"), *[c.alias(f"z{k}") for k, c in enumerate(z)])
+        sums = scaled.groupBy("good", "near").agg(
+            F.count(F.lit(1)).cast("double").alias("n"), *[F.sum(f"z{k}").alias(f"s{k}") for k in range(width)],
+            *[F.sum(F.col(f"z{j}") * F.col(f"z{k}")).alias(f"p{j}_{k}") for j, k in upper]).toPandas()
+        table = sums.sort_values(["good", "near"]).drop(columns="near").to_numpy(np.float64)
+        is_good, table = table[:, 0] == 1, table[:, 1:]
+        table = np.hstack([table[:, :width + 1], table[:, width + 1:][:, place.ravel()]])
+        step = newton_step(table[is_good], table[~is_good], weights, ridge)
+        weights = weights + step
+        if np.abs(step).max() < 1e-3:
+            break
+    # the threshold lies between the last score that is cut off and the next one
+    last = rows.agg(F.percentile_approx(rank(weights), (total - good - 0.5) / total, RANKS)).first()[0]
+    following = rows.agg(F.min(F.when(rank(weights) > last, rank(weights)))).first()[0]
+    gap = 0.0 if following is None else following - last
+    return QualityModel(mean, scale, weights, last + gap * good / total)
