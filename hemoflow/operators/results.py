@@ -1,10 +1,10 @@
 """Joined result views and per-user report ordering.
 
 ``enriched_results`` is the workhorse: results joined to their report, the
-report's account and the catalog.  Joins run results -> reports (shuffle on
-``test_id``) -> accounts (shuffle on ``user_id``, or broadcast when Spark
-measures a side as small) -> catalog (broadcast, the catalog is a bounded
-dimension), so that no shuffle carries the catalog's texts.  Views that keep
+report's account and the catalog.  Joins run results -> catalog (broadcast,
+the catalog is a bounded dimension) -> reports (shuffle on ``test_id``) ->
+accounts (shuffle on ``user_id``, or broadcast when Spark measures a side as
+small); without the account join the catalog comes last.  Views that keep
 single results join accounts to the reports first, which are far fewer.  Repeated copies of a result are removed first, with a map-side
 combine: whatever the number of copies of one result, each task ships at
 most one of them, so even a result copied into a large share of all rows
@@ -59,10 +59,13 @@ def enriched_results(t: Tables, *, numeric_only: bool = False, any_status: bool
     rep = rep.select("test_id", "user_id", "test_date", "lab_name", *test_cols)
     types = t.catalog("biomarker_type_id", "loinc_code",
                       F.col("display_name").alias(catalog_name), "category", *catalog_cols)
-    joined = res.join(rep, "test_id")
     if with_accounts:
-        joined = joined.join(live_users(t.users).select("user_id", *user_cols), "user_id")
-    return joined.join(types, "biomarker_type_id").withColumn("result_status", result_status())
+        # the catalog comes first, so that a skewed account join can be split
+        joined = (res.join(types, "biomarker_type_id").join(rep, "test_id")
+                  .join(live_users(t.users).select("user_id", *user_cols), "user_id"))
+    else:
+        joined = res.join(rep, "test_id").join(types, "biomarker_type_id")
+    return joined.withColumn("result_status", result_status())
 
 
 def single_results(t: Tables) -> DataFrame:
