@@ -68,13 +68,13 @@ def enriched_results(t: Tables, *, numeric_only: bool = False, any_status: bool
     return joined.withColumn("result_status", result_status())
 
 
-def single_results(t: Tables) -> DataFrame:
+def single_results(t: Tables, *, numeric_only: bool = False,
+                   details: tuple[str, ...] = ("email", "first_name", "last_name")) -> DataFrame:
     """The same rows as :func:`enriched_results`, for callers that don't group them by
-    account: results meet reports that already have their account's details, so they
+    account: results meet reports that already have their account's ``details``, so they
     aren't shuffled by account."""
-    details = ("email", "first_name", "last_name")
     reports = t.blood_tests.join(live_users(t.users).select("user_id", *details), "user_id")
-    return enriched_results(t, tests=reports, test_cols=details, with_accounts=False)
+    return enriched_results(t, numeric_only=numeric_only, tests=reports, test_cols=details, with_accounts=False)
 
 
 def int_biomarker_results(t: Tables) -> DataFrame:

@@ -10,7 +10,9 @@ readers switch to it only once it is complete.
 ``incremental_trends_refresh`` keeps a fingerprint of every series (row
 count and a sum of row hashes over everything a trend row depends on).  A
 run recomputes the trend window only for series whose fingerprint changed,
-appeared or vanished, and rewrites only the hash buckets holding them.
+appeared or vanished, and rewrites only the hash buckets holding them.  The first
+run deals the joined readings out by series once, one bucket to a partition, for the
+trend window and for the buckets' files.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from hemoflow.operators.marts import (STATISTICS_COLUMNS, SUMMARY_COLUMNS, TRENDS_COLUMNS,
                                       statistics_of, summary_of, with_trend_columns)
-from hemoflow.operators.results import enriched_results
+from hemoflow.operators.results import enriched_results, single_results
 from hemoflow.session import work_dir
 from hemoflow.sources.store import BucketedTable, TableStore
 from hemoflow.sources.tables import Tables
@@ -65,6 +67,9 @@ def refresh_marts(t: Tables, store: TableStore) -> DataFrame:
 
 
 SERIES_KEYS = ["user_id", "biomarker_type_id"]
+#: What a trend row is computed from.
+READING_COLUMNS = [*SERIES_KEYS, "test_id", "biomarker_id", "test_date", "value_numeric", "unit", "flag",
+                   "biomarker_name", "loinc_code", "category", "result_status"]
 FINGERPRINT_SCHEMA = StructType([StructField("user_id", LongType()),
                                  StructField("biomarker_type_id", LongType()),
                                  StructField("rows", LongType()),
@@ -107,10 +112,12 @@ def incremental_trends_refresh(t: Tables, store: TableStore, buckets: int = 32)
     mart = BucketedTable(store, f"incremental_trends_{buckets}", buckets)
     prints = BucketedTable(store, f"incremental_trends_{buckets}_fingerprints", buckets)
     bucket = mart.bucket_of(*SERIES_KEYS)
-    numeric = enriched_results(t, numeric_only=True).checkpoint()
-    trend_schema = with_trend_columns(numeric).select(*TRENDS_COLUMNS).schema
+    readings = single_results(t, numeric_only=True, details=()).select(*READING_COLUMNS)
+    trend_schema = with_trend_columns(readings).select(*TRENDS_COLUMNS).schema
+    begun = mart.exists() and prints.exists()
+    numeric = (readings if begun else with_trend_columns(mart.clustered(readings, *SERIES_KEYS))).checkpoint()
     now_prints = series_fingerprints(numeric).withColumn("_bucket", bucket).checkpoint()
-    if mart.exists() and prints.exists():
+    if begun:
         cur = now_prints.alias("c")
         prev = prints.read(FINGERPRINT_SCHEMA).withColumn("_bucket", bucket).alias("p")
         affected = (cur.join(prev, SERIES_KEYS, "full_outer")
@@ -127,7 +134,7 @@ def incremental_trends_refresh(t: Tables, store: TableStore, buckets: int = 32)
         rows = kept.select(*TRENDS_COLUMNS).unionByName(fresh)
     else:
         covered = set(range(buckets))
-        rows = with_trend_columns(numeric).select(*TRENDS_COLUMNS)
-    mart.write(rows.withColumn("_bucket", bucket), "_bucket", covered)
+        rows = numeric.select(*TRENDS_COLUMNS)
+    mart.write(rows.withColumn("_bucket", bucket), "_bucket", covered, clustered=not begun)
     prints.write(now_prints.where(F.col("_bucket").isin(sorted(covered))), "_bucket", covered)
     return mart.read(trend_schema)

@@ -108,7 +108,7 @@ class TableStore:
 
 # Bump when the layout or meaning of stored job state changes, so state
 # written by an older release is never read back by a newer one.
-STATE_FORMAT = 7
+STATE_FORMAT = 8
 
 
 def dataset_store(spark: SparkSession, dataset_path: str, job: str,
@@ -147,7 +147,15 @@ class BucketedTable:
     def bucket_of(self, *cols: str):
         """The bucket of a row, from the given key columns."""
         from pyspark.sql import functions as F
-        return F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.hash(*cols), F.lit(self.buckets)).cast("int")
+
+    def clustered(self, df: DataFrame, *cols: str) -> DataFrame:
+        """``df`` dealt out by the key columns, with one bucket in each partition.
+
+        ``repartition`` places a row by the hash that ``bucket_of`` takes, so with a
+        multiple of ``buckets`` partitions none holds rows of two buckets."""
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(self.buckets * -(-partitions // self.buckets), *cols)
 
     def _latest_runs(self) -> dict[int, int]:
         """bucket -> newest committed run covering it (at most one entry per
@@ -177,15 +185,17 @@ class BucketedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def write(self, df: DataFrame, bucket_col: str, covered: set[int]) -> None:
+    def write(self, df: DataFrame, bucket_col: str, covered: set[int], clustered: bool = False) -> None:
         """Write ``df`` (its bucket in ``bucket_col``) as the next run, covering
-        the ``covered`` buckets."""
+        the ``covered`` buckets.  Rows that are ``clustered`` already aren't
+        shuffled again."""
         fs, path, _ = _fs(self.spark, self.path)
         names = [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
         taken = [int(m.group(1)) for m in (_RUN.match(n) for n in names) if m]
         taken += [r for r, _ in self._dirs._versions("manifest", _RUN)]
         run = max(taken + [0]) + 1
-        (df.withColumnRenamed(bucket_col, "bucket").repartition("bucket")
+        rows = df.withColumnRenamed(bucket_col, "bucket")
+        ((rows if clustered else rows.repartition("bucket"))
          .write.partitionBy("bucket").mode("errorifexists").parquet(f"{self.path}/run={run}"))
         (self.spark.createDataFrame([(int(b),) for b in sorted(covered)], "bucket int")
          .coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/manifest/run={run}"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hemoflow import jobs
 from hemoflow.operators import marts
 from hemoflow.plans import feeds, refresh, views
-from hemoflow.sources.store import TableStore
+from hemoflow.sources.store import BucketedTable, TableStore
 from hemoflow.sources.tables import Tables, read_tables
 from tests.compare import same_rows
 
@@ -174,3 +174,21 @@ def test_views_equal_the_jobs_of_the_same_name(spark, folder, name):
     via_frames = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
     assert spark.table(name).columns == getattr(jobs, name)(spark, folder).columns
     assert same_rows(via_sql, via_frames)
+
+
+def test_a_partition_dealt_by_series_holds_one_bucket(spark, scratch):
+    table = BucketedTable(TableStore(spark, scratch), "series", buckets=6)
+    keys = spark.range(2000).selectExpr("id % 50 AS user_id", "id AS biomarker_type_id")
+    dealt = table.clustered(keys, "user_id", "biomarker_type_id").select(
+        F.spark_partition_id().alias("part"), table.bucket_of("user_id", "biomarker_type_id").alias("bucket"))
+    assert dealt.groupBy("part").agg(F.count_distinct("bucket").alias("n")).where("n > 1").count() == 0
+    assert dealt.select("bucket").distinct().count() == 6
+
+
+def test_first_refresh_deals_joined_readings_out_once(spark, folder, scratch, monkeypatch):
+    dealt = []
+    write = BucketedTable.write
+    monkeypatch.setattr(BucketedTable, "write", lambda self, df, *a, **k: (
+        dealt.append(df._jdf.queryExecution().executedPlan().toString()), write(self, df, *a, **k))[1])
+    refresh.incremental_trends_refresh(read_tables(spark, folder), TableStore(spark, os.path.join(scratch, "once")))
+    assert "Exchange" not in dealt[0] and "Window" not in dealt[0]
