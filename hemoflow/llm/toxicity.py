@@ -123,14 +123,15 @@ class Ratios(NamedTuple):
         """Where each key is, or -1."""
         hashes = keys.view(np.uint64) * _ODD
         first = (hashes >> np.uint64(65 - len(self.starts).bit_length())).view(np.int64)
-        at, end, out = self.starts[first], self.starts[first + 1], np.full(len(keys), -1)
+        at, end, out = self.starts.take(first), self.starts.take(first + 1), np.full(len(keys), -1)
         left = np.flatnonzero(at < end)
+        at, end, hashes = at.take(left), end.take(left), hashes.take(left)
         while len(left):
-            hit = self.hashes[at[left]] == hashes[left]
-            out[left[hit]] = at[left[hit]]
-            left = left[~hit]
-            at[left] += 1
-            left = left[at[left] < end[left]]
+            hit = self.hashes.take(at) == hashes
+            out[left[hit]] = at[hit]
+            at += 1
+            more = np.flatnonzero(~hit & (at < end))
+            left, at, end, hashes = left.take(more), at.take(more), end.take(more), hashes.take(more)
         return out
 
 
