@@ -56,23 +56,24 @@ def assign_ids(batch: DataFrame, order_by: list[str], last_id: int | Column,
                id_col: str) -> DataFrame:
     """Give rows consecutive ids ``last_id + 1 ...`` in ``order_by`` order.
 
-    The rows are range-partitioned on the order and checkpointed, so the
-    partitioning is fixed; each partition numbers its rows locally, and an
-    offset per partition (one small row per partition) makes the numbers
-    global.  No step gathers the rows in one task.
+    The rows are range-partitioned and sorted on the order, numbered within their
+    partition and checkpointed, so those numbers are fixed; an offset per partition
+    (one small row per partition) makes them global.  No step gathers the rows in
+    one task, and they are shuffled once.
     """
     spark = batch.sparkSession
     work_dir(spark)
-    ordered = (batch.repartitionByRange(*order_by)
-               .withColumn("_part", F.spark_partition_id()).checkpoint())
-    local = ordered.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)))
+    # Spark's increasing ids hold the partition above the lowest 33 bits and the row in them
+    ordered = (batch.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+               .withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+               .withColumn("_part", F.shiftright("_id", 33))
+               .withColumn("_local", F.col("_id").bitwiseAND((1 << 33) - 1) + 1).drop("_id"))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part", (F.sum("_size").over(Window.orderBy("_part").rowsBetween(
             Window.unboundedPreceding, -1))).alias("_before"))
     start = F.lit(last_id) if isinstance(last_id, int) else last_id
-    return (local.join(F.broadcast(offsets), "_part")
+    return (ordered.join(F.broadcast(offsets), "_part")
             .withColumn(id_col, (start + F.coalesce("_before", F.lit(0)) + F.col("_local"))
                         .cast("long"))
             .drop("_part", "_local", "_before"))
@@ -197,14 +198,18 @@ def soft_delete(tables: dict[str, DataFrame], table: str, keys: DataFrame,
                        .withColumn("deleted_at", _now(now)), now)
 
 
-def cascade_delete(tables: dict[str, DataFrame], table: str,
-                   keys: DataFrame) -> dict[str, DataFrame]:
+def cascade_delete(tables: dict[str, DataFrame], table: str, keys: DataFrame,
+                   tests: DataFrame | None = None) -> dict[str, DataFrame]:
     """Remove users with their reports and results, or reports with their
-    results (soft-deleted reports included)."""
+    results (soft-deleted reports included).  ``tests`` are the reports of the users, if
+    the caller has stored them: Spark then knows their size, and when they are few it
+    doesn't shuffle the results."""
     out = dict(tables)
     if table == "users":
         ids = keys.select("user_id").distinct()
-        tests = out["blood_tests"].join(ids, "user_id", "left_semi").select("test_id")
+        if tests is None:
+            tests = out["blood_tests"].join(ids, "user_id", "left_semi")
+        tests = tests.select("test_id")
         out["users"] = out["users"].join(ids, "user_id", "left_anti")
         out["blood_tests"] = out["blood_tests"].join(ids, "user_id", "left_anti")
     elif table == "blood_tests":

@@ -100,8 +100,10 @@ def apply_erasure_requests(t: Tables, store: TableStore) -> DataFrame:
         F.min(F.struct("requested_at", "request_id")).alias("_first"), F.first("email").alias("_email"))
              .select("user_id", F.col("_first.request_id").alias("_eraser"),
                      F.sha2("_email", 256).alias("email_sha256")).checkpoint())
-    tests = (t.blood_tests.select("test_id", "user_id")
-             .join(first.select("user_id"), "user_id", "left_semi"))
+    leaving = first.select("user_id").unionByName(erased_before.select("user_id"))
+    reports = store.write("erased_reports", t.blood_tests.select("test_id", "user_id")
+                          .join(leaving, "user_id", "left_semi"))
+    tests = reports.join(first.select("user_id"), "user_id", "left_semi")
     test_counts = tests.groupBy("user_id").agg(F.count(F.lit(1)).alias("_tests"))
     result_counts = (t.biomarkers.select("biomarker_id", "test_id").join(tests, "test_id")
                      .distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("_results")))
@@ -127,7 +129,7 @@ def apply_erasure_requests(t: Tables, store: TableStore) -> DataFrame:
     ledger = store.write("erasure_outcomes", ledger.unionByName(outcomes))
     erased = ledger.select(F.explode("erased").alias("e")).select("e.user_id")
     left = cascade_delete({name: t.table(name) for name in ("biomarkers", "blood_tests", "users")},
-                          "users", erased)
+                          "users", erased, reports)
     for name, rows in left.items():
         store.write(name, rows)
     return ledger.select(*OUTCOME_SCHEMA.fieldNames())
@@ -221,6 +223,7 @@ def loaded_results(store: TableStore) -> DataFrame:
 
 def with_loaded_results(t: Tables, store: TableStore) -> Tables:
     """``t`` with the ingested results among its ``biomarkers``, for the marts
-    and every other job to read."""
+    and every other job to read.  They are stored as ``loaded_results``, so that readers
+    don't search for each line's latest reading again."""
     return t.replace(biomarkers=t.biomarkers.select(*BIOMARKERS.columns)
-                     .unionByName(loaded_results(store)))
+                     .unionByName(store.write("loaded_results", loaded_results(store))))

@@ -18,7 +18,7 @@ def complete_pending(t: Tables, store: TableStore) -> DataFrame:
     """Reports with those that wait for their results, and now have some, processed.
     A report keeps the time at which it was first completed."""
     done = store.read_or("completed_reports", t.spark.createDataFrame([], COMPLETED))
-    loaded = feeds.loaded_results(store).groupBy("test_id").agg(F.min("created_at").alias("completed_at"))
+    loaded = store.read("loaded_results").groupBy("test_id").agg(F.min("created_at").alias("completed_at"))
     pending = t.blood_tests.where("status = 'pending'").select("test_id")
     done = store.write("completed_reports", done.unionByName(
         loaded.join(pending, "test_id", "left_semi").join(done, "test_id", "left_anti")))
@@ -39,7 +39,7 @@ def nightly_update(t: Tables, store: TableStore, now: str) -> DataFrame:
     t = t.replace(blood_tests=feeds.apply_test_updates(t, store, now))
     feeds.ingest_extracted_results(t, store, now)
     t = feeds.with_loaded_results(t, store)
-    t = t.replace(blood_tests=store.write("blood_tests", complete_pending(t, store)))
+    t = t.replace(blood_tests=complete_pending(t, store))
     feeds.apply_erasure_requests(t, store)
     kept = {name: store.read(name) for name in ("users", "blood_tests", "biomarkers")}
     refresh_marts(t.replace(**kept), store)

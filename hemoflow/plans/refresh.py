@@ -1,7 +1,8 @@
 """Rebuilding the analytics marts.
 
 ``refresh_marts`` computes the joined visible results once and persists
-them (memory, spilling to disk; a lost block is recomputed from lineage).
+them (memory, spilling to disk; a lost block is recomputed from lineage).  They meet
+the catalog afterwards, so that its texts aren't shuffled with every result.
 Adaptive execution may split the account join while it fills the cache, so an
 account with a large share of all results isn't one task; statistics and
 summary then combine rows before they shuffle them.  Each mart is written as a new committed version;
@@ -24,9 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from hemoflow.operators.marts import (STATISTICS_COLUMNS, SUMMARY_COLUMNS, TRENDS_COLUMNS,
+from hemoflow.functions.expressions import result_status
+from hemoflow.operators.marts import (ACCOUNT, STATISTICS_COLUMNS, SUMMARY_COLUMNS, TRENDS_COLUMNS,
                                       statistics_of, summary_of, with_trend_columns)
-from hemoflow.operators.results import enriched_results, single_results
+from hemoflow.operators.results import RESULT_COLUMNS, single_results
+from hemoflow.operators.staging import live_users, visible_tests
 from hemoflow.session import work_dir
 from hemoflow.sources.store import BucketedTable, TableStore
 from hemoflow.sources.tables import Tables
@@ -44,16 +47,25 @@ def marts_from(enriched: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def account_results(t: Tables) -> DataFrame:
+    """Distinct results on visible reports of live accounts, with what the marts need
+    of both."""
+    reports = visible_tests(t.blood_tests).select("test_id", "user_id", "test_date")
+    return (t.biomarkers.select(*RESULT_COLUMNS).distinct().drop("value_operator", "value_text")
+            .join(reports, "test_id").join(live_users(t.users).select(*ACCOUNT), "user_id"))
+
+
 @contextmanager
 def shared_join(t: Tables):
     """The joined visible results, computed once and cached for the duration of
-    the block."""
-    enriched = enriched_results(t).persist(StorageLevel.MEMORY_AND_DISK)
+    the block; the catalog joins what is cached."""
+    cached = account_results(t).persist(StorageLevel.MEMORY_AND_DISK)
+    types = t.catalog("biomarker_type_id", "loinc_code", F.col("display_name").alias("biomarker_name"), "category")
     try:
-        enriched.count()
-        yield enriched
+        cached.count()
+        yield cached.join(types, "biomarker_type_id").withColumn("result_status", result_status())
     finally:
-        enriched.unpersist()
+        cached.unpersist()
 
 
 def refresh_marts(t: Tables, store: TableStore) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hemoflow.operators import marts
 from hemoflow.operators.results import enriched_results
-from hemoflow.plans.refresh import marts_from
+from hemoflow.plans.refresh import account_results, marts_from
 from hemoflow.sources.tables import Tables, read_tables
 from tests.compare import same_rows
 
@@ -58,3 +58,14 @@ def test_results_are_combined_before_they_meet_by_account(spark, crowded, mart,
     plan = [line for line in plan if "Project" not in line]
     below = [after for line, after in zip(plan, plan[1:]) if "Exchange hashpartitioning(user_id" in line]
     assert below and all("Aggregate" in line or "Filter" in line for line in below), below
+
+
+def test_marts_split_the_account_join_they_share(spark, crowded, monkeypatch):
+    # a skewed partition is split by the tasks that wrote it, so there must be several
+    monkeypatch.setitem(SMALL_PARTITIONS, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "20000")
+    columns = ["biomarker_id", "user_id", "test_date", "value_numeric", "flag", "email"]
+    rows, plan = run(spark, account_results, crowded)
+    known = {r[0] for r in crowded.biomarker_types.select("biomarker_type_id").collect()}
+    assert same_rows([tuple(r[c] for c in columns) for r in rows if r["biomarker_type_id"] in known],
+                     enriched_results(crowded).select(*columns).collect())
+    assert any("SortMergeJoin(skew=true) [user_id" in line for line in plan)
